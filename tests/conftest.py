@@ -1,10 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tests.awkward import awkward_tables, write_warehouse
 from tillroll.session import build_session
+from tillroll.sources import folders
 
 settings.register_profile(
     "spark", deadline=None, max_examples=12, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -69,3 +72,33 @@ def either_size(request):
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def awkward_warehouse(tmp_path_factory) -> Path:
+    return write_warehouse(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_warehouse(tmp_path_factory) -> Path:
+    return write_warehouse(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def stopped_before(monkeypatch):
+    """A block whose job must stop just before it publishes a folder with the given text in its path."""
+
+    @contextmanager
+    def block(text: str):
+        move = folders.move
+
+        def move_or_stop(spark, source, target):
+            if text in target:
+                raise OSError("stopped by the test")
+            move(spark, source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(folders, "move", move_or_stop)
+            yield
+
+    return block

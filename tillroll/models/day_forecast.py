@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import DAYS_PER_WEEK
 from tillroll.measures import DAY_PROFIT
+from tillroll.models.damping import damped
 from tillroll.operators.totals import join_totals
 from tillroll.plans.totals import range_totals
 from tillroll.schemas import DAY
@@ -26,8 +27,7 @@ _EXTREME_SHARE = 0.005
 def forecast_day_profit(sales: DataFrame, start: int, end: int, days_ahead: int = 365) -> DataFrame:
     """Learn from the days `start` to `end`, and put a forecast beside the actual profit of each day after.
 
-    The regression is on the inverse hyperbolic sine of profit. Like a logarithm, that makes weekday,
-    season and growth multiply; unlike one, it is defined for losses and days without sales.
+    The regression is on `damped` profit, which makes the effects of weekday, season and growth multiply.
     """
     calendar = sales.sparkSession.range(start, end + days_ahead + 1).toDF(DAY)
     profits = range_totals(sales, DAY_PROFIT, start, end + days_ahead)
@@ -38,7 +38,7 @@ def forecast_day_profit(sales: DataFrame, start: int, end: int, days_ahead: int
         F.percentile("profit", [_EXTREME_SHARE, 1 - _EXTREME_SHARE]), F.median(F.nullifzero(F.abs("profit")))
     ).first()
     scale = (typical or 1.0) / 2
-    label = F.asinh(F.least(F.greatest("profit", F.lit(low)), F.lit(high)) / scale)
+    label = damped(F.least(F.greatest("profit", F.lit(low)), F.lit(high)) / scale)
     model = LinearRegression(solver="normal", regParam=1e-4).fit(history.withColumn("label", label))
 
     return model.transform(days.where(F.col(DAY) > end)).select(

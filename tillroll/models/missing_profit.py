@@ -7,6 +7,7 @@ The model learns that share per item, drawn toward the chain's own where an item
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.damping import damped
 from tillroll.operators.joins import lookup_join
 from tillroll.schemas import DAY, ITEM, PROFIT, QUANTITY, STORE, TICKET
 from tillroll.workspace import pin
@@ -58,7 +59,7 @@ def _item_sums(training: DataFrame) -> DataFrame:
     observed = {
         "cost_share": share_of_list(F.col("paid") - F.col(PROFIT)),
         "paid_share": share_of_list(F.col("paid")),
-        "damped_profit": F.asinh(PROFIT),
+        "damped_profit": damped(F.col(PROFIT)),
     }
     observations = _with_amounts(training).select(ITEM, *(value.alias(name) for name, value in observed.items()))
     return observations.groupBy(ITEM).agg(

@@ -17,13 +17,14 @@ def store_day_profits(sales: DataFrame) -> DataFrame:
 
 def store_running_profit(sales: DataFrame, trailing_days: int = 28) -> DataFrame:
     """Each store's profit on a day, up to that day, and over the `trailing_days` that end with it."""
-    by_day = Window.partitionBy(STORE).orderBy(DAY)
+    # As a decimal, even the lowest possible date key has days before it.
+    by_day = Window.partitionBy(STORE).orderBy("day")
     frames = {
         "running_profit": by_day.rowsBetween(Window.unboundedPreceding, 0),
         "trailing_profit": by_day.rangeBetween(1 - trailing_days, 0),
     }
     sums = {name: F.sum("day_profit").over(frame).cast(TOTAL) for name, frame in frames.items()}
-    return store_day_profits(sales).withColumns(sums)
+    return store_day_profits(sales).withColumn("day", F.col(DAY).cast("decimal(20,0)")).withColumns(sums).drop("day")
 
 
 def unusual_store_days(sales: DataFrame, start: int, end: int, spreads: int = 6, min_days: int = 10) -> DataFrame:

@@ -9,13 +9,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType
 
 from tillroll.functions.conditions import names_that_apply
 from tillroll.functions.fields import read_as, words
 from tillroll.operators.totals import round_cents
-from tillroll.schemas import KEY, MONEY, TOTAL
+from tillroll.schemas import KEY, MONEY, TEXT, TOTAL, columns
+from tillroll.sources.folders import exists, names_in
 from tillroll.sources.records import REASON, RECORD
+from tillroll.sources.tables import empty_table
 from tillroll.sources.text import LINE_END, read_lines, restored_as_files, write_lines
 
 RUN = ("run_id", "kind")
@@ -30,8 +32,7 @@ def write_totals(totals: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def read_totals(spark: SparkSession, path: str, total_type: DataType = TOTAL) -> DataFrame:
     """The exact `group_key` and `total` that `write_totals` wrote. Reading fails on a damaged line."""
-    schema = StructType([StructField("group_key", KEY), StructField("total", total_type)])
-    return spark.read.csv(path, schema, sep="\t", mode="FAILFAST")
+    return spark.read.csv(path, columns(group_key=KEY, total=total_type), sep="\t", mode="FAILFAST")
 
 
 def parse_totals(lines: DataFrame) -> DataFrame:
@@ -54,6 +55,8 @@ def parse_totals(lines: DataFrame) -> DataFrame:
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every `line` of an archive, with its `run_id`, `kind` and `file_name`."""
+    if exists(spark, archive) and not names_in(spark, archive, "run_id="):
+        return empty_table(spark, columns(run_id=KEY, kind=TEXT, file_name=TEXT, line=TEXT))
     text = spark.read.schema("value string, run_id bigint, kind string").text(archive, lineSep=LINE_END)
     return text.select(
         "run_id",
@@ -80,5 +83,9 @@ def with_folder_safe_kind(df: DataFrame) -> DataFrame:
 
 
 def restored_as_archive(lines: DataFrame) -> AbstractContextManager[str]:
-    """Lay a table of saved totals lines out as an archive again, for the length of a block."""
-    return restored_as_files(with_folder_safe_kind(lines).hint("rebalance", *RUN), RUN)
+    """Lay a table of saved totals lines out as an archive again, for the length of a block.
+
+    A line feed within a line is white space, and is written as a space so that the line stays whole.
+    """
+    whole_lines = lines.withColumn("line", F.replace("line", F.lit(LINE_END), F.lit(" ")))
+    return restored_as_files(with_folder_safe_kind(whole_lines).hint("rebalance", *RUN), RUN)

@@ -21,7 +21,7 @@ _KEYS = [None, -3, 0, 1, 2, 7, 10, 11, 100, 4000000017, LONG_MAX, -LONG_MAX - 1]
 _DAYS = [None, -LONG_MAX - 1, -5, 0, 2440588, START - 1, END, END + 1, END + 200, LONG_MAX, *range(START, END, 41)]
 _QUANTITIES = [None, -INT_MAX - 1, -2, 0, 1, 1, 2, 2, 3, 5, INT_MAX]
 _AMOUNTS = [None, "0", "0.01", "-0.01", "0.25", "1", "-1", "15.5", "-20", "10000000", "-12345678.9"]
-_JUNK = ["S13", "NaN", "12,50", "3.5", "7 ", "٧", "7 ", "\x0b7", "1e16", "-", ".", "9" * 30, '"7"']
+_JUNK = ["S13", "NaN", "12,50", "3.5", "7\xa0", "٧", "7\u2028", "\x0b7", "1e16", "-", ".", "9" * 30, '"7"']
 _SPELLINGS = ["007", "+2", "-0", "1.5E2", "2e-3", ".5", "1.", "0.005", "-0.005"]
 _SPACES = [" ", "\t", "\r", "\n", "\f", "  \t"]
 _NAMES = [None, "", " ", "ab", "AB", "ab ", "Süd", "Ａ", "\U0001f600", 'a "b", c']

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType
+from pyspark.sql.types import BooleanType, DateType, IntegerType
 
 from tests.builders import frame
 from tillroll.functions import dates, money
@@ -75,7 +75,7 @@ def test_text_and_dates(spark):
     expected = {"1998-02-28": date(1998, 2, 28), "1998-02-30": None, "1998": None}
     check(spark, F.expr(read_as("x", DateType())), "string", expected)
     with pytest.raises(TypeError):
-        read_as("x", DoubleType())
+        read_as("x", BooleanType())
 
 
 def test_halves_round_toward_positive_infinity(spark):

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,17 +111,24 @@ def test_recorded_inputs_count_only_once_their_version_is_published(spark, outpu
     assert rows_of(table.recorded_inputs(schema)) == [(0,), (1,)]
 
 
-def test_a_date_range_opens_only_its_months(spark, output):
+def test_a_date_range_opens_only_its_years(spark, output):
     days = [None, -(2**63), 2450814, 2450815, 2450845, 2450846, 2450900, 2**63 - 1]
     add_sales(sales_of(spark, *(sale(day=day) for day in days)), output, "first")
     assert read_sales(spark, output).count() == len(days)
     in_range = read_sales_between(spark, output, 2450815, 2450846)
     assert rows_of(in_range.select(DAY)) == [(2450815,), (2450845,), (2450846,)]
     (pruning,) = (line for line in plan_of(in_range).splitlines() if line.startswith("PartitionFilters"))
-    assert ">= 199801" in pruning and "<= 199802" in pruning
+    assert ">= 1998" in pruning and "<= 1998" in pruning
     assert read_sales_between(spark, output, -(2**63), 2**63 - 1).count() == len(days) - 1
 
 
+def test_sales_files_are_sorted_by_day(spark, test_data, output):
+    add_sales(read_table(spark, str(test_data / "sf0.01"), "store_sales"), output, "first")
+    (part,) = Path(output).glob("batch=first/sold_year=1999/part-*")
+    days = pq.ParquetFile(part).read([DAY])[DAY].to_pylist()
+    assert len(days) > 1000 and days == sorted(days)
+
+
 def test_notes_and_fingerprints(spark, tmp_path):
     assert folders.read_note(spark, f"{tmp_path}/_note") is None
     folders.write_note(spark, f"{tmp_path}/_note", json.dumps("Süd", ensure_ascii=False))

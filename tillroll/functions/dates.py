@@ -37,7 +37,7 @@ def to_calendar_day(key: Column) -> Column:
 
 
 def month_number(key: Column) -> Column:
-    """The month of a date key as a number such as 199801. It never falls as the key rises."""
+    """The month of a date key as a number such as 199801."""
     day = to_calendar_day(key)
     return F.year(day) * 100 + F.month(day)
 

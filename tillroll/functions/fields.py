@@ -9,7 +9,7 @@ hundreds of calls from Python.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType
 
 # White space is space, tab, carriage return, line feed and form feed, and nothing else.
 _WORD = r"[^ \t\r\n\f]+"
@@ -37,6 +37,8 @@ def read_as(text: str, data_type: DataType) -> str:
         return f"CASE WHEN {_matches(text, _INTEGER)} THEN {value} END"
     if isinstance(data_type, DateType):
         return f"CASE WHEN {_matches(text, _ISO_DATE)} THEN {value} END"
+    if isinstance(data_type, DoubleType):
+        return f"CASE WHEN {_matches(text, _FRACTION)} OR {_matches(text, _SCIENTIFIC)} THEN {value} END"
     if isinstance(data_type, DecimalType):
         # Rescaling 1e-999999999 as a decimal would stall the task, so negligible values are caught as doubles.
         negligible = f"abs(try_cast({text} AS double)) < 1e-{data_type.scale + 1}"

@@ -87,13 +87,12 @@ class _Run:
         basis = {**self.sales_basis, "k": self.k}
         if name == STORE_REPORT:
             store_basis = {"stores": folders.fingerprint(self.spark, self.store_path)}
-            stores = parse_head_counts(read_lines(self.spark, self.store_path))
+            stores = pin(parse_head_counts(read_lines(self.spark, self.store_path)))
             self._ensure(f"{name}/store_{QUARANTINE}", store_basis, write_table, rejected(stores))
             report = format_store_report(store_report(totals, accepted(stores), self.k))
             basis.update(store_basis)
         else:
             report = printed_ranking(totals, measure, self.k).withColumn("employees", F.lit(None).cast("bigint"))
-        report = pin(report)
         self._ensure(f"{name}/{REPORT}", basis, write_report, report)
 
         return report.select(

@@ -10,7 +10,7 @@ from tillroll.plans.stores import employees_by_store, merge_head_counts
 from tillroll.schemas import LISTED_STORE, SALES, STORES
 from tillroll.sources import folders
 from tillroll.sources.records import REASON, RECORD, accepted, rejected
-from tillroll.sources.sales_table import MONTH, add_sales, arrange_by_month, read_sales
+from tillroll.sources.sales_table import YEAR, add_sales, in_filing_order, read_sales
 from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales
 from tillroll.sources.store_text import parse_head_counts, parse_stores
 from tillroll.sources.tables import add_batch, batch_path, read_if_written, write_table
@@ -48,7 +48,7 @@ def _load_lines(lines: DataFrame, output: str, batch: str) -> None:
         F.col(REASON).isNull().alias("accepted"),
     )
     with folders.scratch_in(spark, output) as draft:
-        arrange_by_month(rows, "accepted").write.partitionBy("accepted", MONTH).parquet(draft)
+        in_filing_order(rows, "accepted").write.partitionBy("accepted", YEAR).parquet(draft)
         refused = read_if_written(spark, f"{draft}/accepted=false", rows.select("file_name", RECORD).schema)
         reasons = SALES_LAYOUT.judge(SALES_LAYOUT.parse(refused, REPORT_FIELDS), REPORT_FIELDS)
         add_batch(rejected(reasons), f"{output}/quarantine", batch)

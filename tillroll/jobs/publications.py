@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.dates import day_of
 from tillroll.measures import STORE_PROFIT, Measure
+from tillroll.operators.ranking import in_place_order
 from tillroll.plans import requests as request_plans
 from tillroll.plans.rankings import full_ranking, top_stores_per_month
 from tillroll.plans.report_lines import format_ranking
@@ -56,4 +57,4 @@ def answer_store_requests(requests: DataFrame, sales: DataFrame, store: DataFram
 
 
 def _write_answers(answers: DataFrame, output: str) -> DataFrame:
-    return write_table(answers.hint("rebalance", "request_id"), f"{output}/answers", ["request_id"])
+    return write_table(in_place_order(answers, ["request_id"]), f"{output}/answers", ["request_id"])

@@ -56,7 +56,7 @@ def run_store_report(
 ) -> DataFrame:
     """List the first `k` stores with profit and head count from raw text. It fails as the rankings do."""
     _refuse_earlier_results(spark, output)
-    stores = parse_head_counts(read_lines(spark, store_path))
+    stores = pin(parse_head_counts(read_lines(spark, store_path)))
     tally = pin(tally_text(read_lines(spark, sales_path), [STORE_PROFIT], start, end))
     _settle(rejected(tally, "records").union(rejected(stores).withColumn("records", F.lit(1))), output, quarantine)
     totals = tallied_totals(tally, STORE_PROFIT)
@@ -75,7 +75,6 @@ def _settle(unreadable: DataFrame, output: str, quarantine: bool) -> None:
 
 
 def _publish(totals: DataFrame, report: DataFrame, output: str) -> DataFrame:
-    report = pin(report)
     write_totals(totals, f"{output}/{TOTALS}")
     write_report(report, f"{output}/{REPORT}")
     return report

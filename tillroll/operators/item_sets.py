@@ -24,6 +24,7 @@ from tillroll.workspace import pin
 # Candidates are broadcast in pages of about this many; more of them mean more passes, never fewer results.
 CANDIDATES_PER_PASS = 2_000_000
 
+_SETS_PER_FETCH = 1_000_000
 _BATCHES_PER_BITMAP = 8
 
 # A frequent set, and the items of which any one may extend it.
@@ -64,6 +65,7 @@ def _candidate_pages(level: DataFrame) -> Iterator[list[Stem]]:
         level.groupBy(F.slice("items", 1, F.size("items") - 1).alias("start"))
         .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
         .where(F.size("endings") > 1)
+        .coalesce(level.count() // _SETS_PER_FETCH + 1)
     )
     page, candidates = [], 0
     for family in families.toLocalIterator():

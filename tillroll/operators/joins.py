@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from tillroll.functions.conditions import all_present
+from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.workspace import pin
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -76,7 +77,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     The sample only decides how the work is spread, never what matches. A row's salt comes from its
     input partition, so that exact copies are spread too and a retried task salts its rows as before.
     """
-    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = _SALTS_PER_PARTITION * shuffle_tasks(rows)
     hot_keys = F.broadcast(_hot_keys(rows, keys, all_salts))
     # Null keys match nothing, but would all meet in one task unless they were spread as well.
     salts = F.when(all_present(*keys), F.coalesce("_salts", F.lit(1))).otherwise(all_salts)

@@ -1,12 +1,12 @@
 """Exact medians of decimals. Spark's own `median` and `percentile` work in floating point."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import PLACE, with_places
 
-ONE_TASK_ROWS = 1_000_000
+ONE_TASK_ROWS = 100_000
 
 
 def largest_group(df: DataFrame, key: str) -> int:
@@ -21,19 +21,18 @@ def with_lower_median(df: DataFrame, key: str, value: Column, name: str, group_b
     small, each key is sorted by one task; otherwise the values are ranked in slices.
     """
     valued = df.withColumn("_value", value).drop(name)
-    with_median = _by_window if group_bound <= ONE_TASK_ROWS else _by_slices
+    with_median = _in_one_task if group_bound <= ONE_TASK_ROWS else _in_slices
     return with_median(valued, key, name).drop("_value")
 
 
-def _by_window(df: DataFrame, key: str, name: str) -> DataFrame:
-    ascending = Window.partitionBy(key).orderBy("_value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Of two tiles the first gets the odd row, so it ends on the lower median.
-    halves = df.withColumn("_half", F.ntile(2).over(ascending))
-    return halves.withColumn(name, F.max(F.when(F.col("_half") == 1, F.col("_value"))).over(whole)).drop("_half")
+def _in_one_task(df: DataFrame, key: str, name: str) -> DataFrame:
+    others = F.struct(*(column for column in df.columns if column not in (key, "_value")))
+    median = F.expr("sort_array(collect_list(_value))[int((count(*) - 1) div 2)]")
+    groups = df.groupBy(key).agg(F.collect_list(others).alias("_rows"), median.alias(name))
+    return groups.select(key, F.inline("_rows"), name)
 
 
-def _by_slices(df: DataFrame, key: str, name: str) -> DataFrame:
+def _in_slices(df: DataFrame, key: str, name: str) -> DataFrame:
     placed = with_places(df, [F.col("_value").asc()], [key])
     middles = placed.groupBy(key).agg(F.expr("(count(*) + 1) div 2").alias(PLACE))
     medians = lookup_join(placed, middles, [key, PLACE], "semi").select(key, F.col("_value").alias(name))

@@ -9,6 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup_join
+from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.workspace import pin
 
 PLACE = "place"
@@ -18,6 +20,9 @@ PLACE = "place"
 SHORT_LIST = 10_000
 SHORT_LIST_PER_GROUP = 1_000
 
+_BANDS_PER_DOUBLING = 8
+_PLACES_KEPT_TOGETHER = 100_000
+
 
 def by_total(key: str, total: str) -> list[Column]:
     """The order of every ranking: highest total first, and ties by the key as text, so 10 before 2."""
@@ -43,6 +48,24 @@ def first_places(df: DataFrame, order: Sequence[Column], k: int, groups: Sequenc
     return _place_in_front(placed.where(F.col(PLACE) <= k), groups, df.columns)
 
 
+def contenders(df: DataFrame, total: str, limit: str, groups: Sequence[str]) -> DataFrame:
+    """Drop rows that cannot be among their group's highest totals, where each group has its own `limit`.
+
+    Totals are counted in bands of like size, of which there are at most a few thousand. A band goes
+    only if the bands above it fill the limit, so ranking what is left gives the same places, sooner.
+    """
+    magnitude = F.ceil(F.log2(F.abs(total) + 1) * _BANDS_PER_DOUBLING)
+    banded = pin(df.withColumn("_band", F.signum(total).cast("bigint") * magnitude))
+    above = Window.partitionBy(*groups).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (
+        banded.groupBy(*groups, limit, "_band")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_above", F.zeroifnull(F.sum("_rows").over(above)))
+        .where(F.col("_above") < F.col(limit))
+    )
+    return lookup_join(banded, wanted.select(*groups, "_band"), [*groups, "_band"], "semi").drop("_band")
+
+
 def with_places(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
     """Every row with its place in `order`, within its group or the whole.
 
@@ -63,6 +86,14 @@ def with_running_total(df: DataFrame, order: Sequence[Column], measure: str) ->
     )
 
 
+def in_place_order(df: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Sort ranked rows for writing. Short lists stay whole but go to different tasks, and long ones are split."""
+    if not groups:
+        return df.orderBy(PLACE)
+    stretch = F.floor(F.col(PLACE) / _PLACES_KEPT_TOGETHER)
+    return df.repartitionByRange(shuffle_tasks(df), *groups, stretch).sortWithinPartitions(*groups, PLACE)
+
+
 def _placed_slices(
     df: DataFrame, order: Sequence[Column], groups: Sequence[str], sums: Mapping[str, Column]
 ) -> DataFrame:
@@ -88,8 +119,8 @@ def _placed_slices(
         *(F.coalesce(F.sum(name).over(ahead), F.lit(0)).alias(f"{name}_ahead") for name in sums),
         *(F.sum(name).over(overall).alias(f"{name}_overall") for name in sums),
     )
-    # Without groups there is one offset per partition. With groups, Spark goes by the size it finds.
-    joined = rows.join(offsets if groups else F.broadcast(offsets), "_slice")
+    # Without groups there is just one offset per partition, and nothing to measure.
+    joined = lookup_join(rows, offsets, ["_slice"]) if groups else rows.join(F.broadcast(offsets), "_slice")
     return joined.withColumn(PLACE, F.col("_rows_ahead") + F.col("_position") - F.col("_first_position") + 1)
 
 

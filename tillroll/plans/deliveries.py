@@ -9,7 +9,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import require_present
 from tillroll.schemas import KEY, PROFIT, QUANTITY, SALE_KEY, SALE_SUMMARY, SALES
 from tillroll.sources.records import RECORD
-from tillroll.sources.sales_text import SALES_LAYOUT, parse_sales
+from tillroll.sources.sales_text import FIRST_FIELD, SALES_LAYOUT, parse_sales
 
 AGREEMENTS = ("agree", "differ", "only_in_text", "only_in_table")
 
@@ -65,7 +65,7 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     counted before the shuffle, so a text has one row per delivery however often it is repeated.
     """
     records = lines.select("file_name", "delivered_at", F.posexplode_outer(words("line")).alias("index", RECORD))
-    day = F.expr(read_as(f"substring_index({RECORD}, '|', 1)", KEY))
+    day = F.expr(read_as(FIRST_FIELD, KEY))
     sent = records.groupBy("file_name", "delivered_at", F.unhex(F.sha2(RECORD, 256)).alias("digest")).agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("lines"),
         F.count(RECORD).alias("records"),

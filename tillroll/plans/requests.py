@@ -1,7 +1,6 @@
 """Whole batches of report requests, answered from one scan of the sales.
 
-The sales are summed per day first, and only those sums meet the requested ranges. Requests that ask
-about the same range share its totals.
+The sales are summed per day first, and only those sums meet the requested ranges.
 """
 
 from collections.abc import Sequence
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import all_present, names_that_apply
 from tillroll.measures import MEASURES, STORE_REPORT
-from tillroll.operators.joins import lookup_join, range_join
-from tillroll.operators.ranking import PLACE, by_total, with_places
+from tillroll.operators.joins import range_join
+from tillroll.operators.ranking import PLACE, by_total, contenders, with_places
 from tillroll.operators.totals import drop_zero_totals, sum_by
 from tillroll.plans.stores import with_employees
 from tillroll.plans.totals import totals_of_all_kinds
@@ -25,19 +24,18 @@ RANGE = ("start_date_sk", "end_date_sk")
 def requested_rankings(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """For each request of a ranking, its first `row_limit` keys with their places and totals."""
     kind = F.coalesce(*(F.when(F.col("report") == measure.report, measure.kind) for measure in MEASURES))
-    asked = _with_rows_to_give(requests.withColumn("kind", kind).where(F.col("kind").isNotNull()))
-    question = ["kind", *RANGE]
-    totals = _totals_per_range(totals_of_all_kinds(sales, DAY), asked, ["kind"], "group_key", "total")
-    answers = _answers(totals, by_total("group_key", "total"), asked, question)
-    return answers.select("request_id", PLACE, "group_key", "total")
+    asked = _with_rows_to_give(requests.withColumn("kind", kind).where(F.col("kind").isNotNull()), "kind")
+    totals = _totals_per_request(totals_of_all_kinds(sales, DAY), asked, "group_key", "total", shared=["kind"])
+    leading = contenders(totals, "total", "row_limit", ["request_id"])
+    return _within_limit(leading, by_total("group_key", "total"))
 
 
 def requested_store_reports(requests: DataFrame, sales: DataFrame, store: DataFrame) -> DataFrame:
     """For each request of the store report, its `row_limit` lowest stores that did not break even."""
     asked = _with_rows_to_give(requests.where(F.col("report") == STORE_REPORT))
     daily = sum_by(sales, [DAY, STORE], PROFIT, "net_profit")
-    profits = drop_zero_totals(_totals_per_range(daily, asked, [], STORE, "net_profit"), "net_profit")
-    answers = _answers(with_employees(profits, store), [F.col(STORE)], asked, RANGE)
+    profits = drop_zero_totals(_totals_per_request(daily, asked, STORE, "net_profit"), "net_profit")
+    answers = with_employees(_within_limit(profits, [F.col(STORE)]), store)
     return answers.select("request_id", PLACE, STORE, "net_profit", "employees")
 
 
@@ -50,18 +48,16 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn(REASON, names_that_apply(faults)).where(F.col(REASON).isNotNull())
 
 
-def _with_rows_to_give(requests: DataFrame) -> DataFrame:
-    start, end = map(F.col, RANGE)
-    return requests.where((F.col("row_limit") > 0) & (start <= end))
+def _with_rows_to_give(requests: DataFrame, *details: str) -> DataFrame:
+    return requests.where(F.col("row_limit") > 0).select("request_id", "row_limit", *RANGE, *details)
 
 
-def _totals_per_range(daily: DataFrame, asked: DataFrame, shared: Sequence[str], key: str, total: str) -> DataFrame:
-    ranges = asked.select(*shared, *RANGE).distinct()
-    covered = range_join(daily, DAY, ranges, *RANGE, keys=shared)
-    return covered.groupBy(*shared, *RANGE, key).agg(F.sum(total).cast(TOTAL).alias(total))
+def _totals_per_request(
+    daily: DataFrame, asked: DataFrame, key: str, total: str, shared: Sequence[str] = ()
+) -> DataFrame:
+    covered = range_join(daily, DAY, asked, *RANGE, keys=shared)
+    return covered.groupBy("request_id", "row_limit", key).agg(F.sum(total).cast(TOTAL).alias(total))
 
 
-def _answers(totals: DataFrame, order: Sequence[Column], asked: DataFrame, question: Sequence[str]) -> DataFrame:
-    askers = asked.select("request_id", "row_limit", *question)
-    placed = with_places(totals, order, question)
-    return lookup_join(placed, askers, question).where(F.col(PLACE) <= F.col("row_limit"))
+def _within_limit(totals: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return with_places(totals, order, ["request_id"]).where(F.col(PLACE) <= F.col("row_limit")).drop("row_limit")

@@ -10,7 +10,7 @@ from tillroll.measures import MEASURES, Measure
 from tillroll.operators.totals import in_date_range, project_measure, require_present, sum_by
 from tillroll.schemas import DAY, MONEY
 from tillroll.sources.records import REASON, RECORD, accepted
-from tillroll.sources.sales_text import SALES_LAYOUT, parse_sales
+from tillroll.sources.sales_text import SALES_LAYOUT, parse_sales_between
 
 
 def counted_sales(sales: DataFrame, start: int, end: int, *needed: str) -> DataFrame:
@@ -40,13 +40,11 @@ def tally_text(lines: DataFrame, measures: Sequence[Measure], start: int, end: i
     A row without a `reason` is the `total` and number of `records` of a `kind` and `group_key`.
     A row with one is a `record_text` that this kind cannot read, and how often `file_name` holds it.
     """
-    fields = dict.fromkeys([DAY, *(name for measure in measures for name in (measure.key, measure.value))])
-    in_range = F.col(DAY).between(start, end)
-    entries = [_entry(measure, _reason_to_reject(measure, in_range).alias(REASON)) for measure in measures]
+    fields = dict.fromkeys(name for measure in measures for name in (measure.key, measure.value))
+    entries = [_entry(measure, _reason_to_reject(measure).alias(REASON)) for measure in measures]
     is_rejected = F.col(REASON).isNotNull()
     return (
-        parse_sales(lines, list(fields))
-        .where(in_range | SALES_LAYOUT.unreadable(DAY))
+        parse_sales_between(lines, list(fields), start, end)
         .select("file_name", RECORD, F.inline(F.array(*entries)))
         .where(is_rejected | all_present("group_key", "value"))
         .groupBy(
@@ -80,13 +78,9 @@ def _entry(measure: Measure, *details: Column) -> Column:
     )
 
 
-def _reason_to_reject(measure: Measure, in_range: Column) -> Column:
-    """The unreadable fields that a report needs: the date, then in range the value, then with one the key."""
-    needed = {
-        measure.key: in_range & F.col(measure.value).isNotNull(),
-        measure.value: in_range,
-        DAY: F.lit(True),
-    }
+def _reason_to_reject(measure: Measure) -> Column:
+    """The unreadable fields that a report needs: the date, given that the value, and given both the key."""
+    needed = {measure.key: all_present(DAY, measure.value), measure.value: all_present(DAY), DAY: F.lit(True)}
     return names_that_apply(
         {SALES_LAYOUT.labels[name]: when & SALES_LAYOUT.unreadable(name) for name, when in needed.items()}
     )

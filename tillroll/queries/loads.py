@@ -14,7 +14,7 @@ from tillroll.workspace import fresh_folder
 
 
 def load_store_sales(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
-    """Load the raw sales files into a typed table by month, so that reports need not parse text again."""
+    """Load the raw sales files into a typed table filed by date, so that reports need not parse text again."""
     with restored_as_files(read_table(spark, data_dir, "store_sales_text")) as files:
         return loads.load_sales(spark, files, output or fresh_folder(spark, "loaded_sales"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import saved_totals as jobs
+from tillroll.measures import STORE_PROFIT
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
 from tillroll.sources.tables import read_table
@@ -53,8 +54,9 @@ FROM {_RUN_TOTALS} QUALIFY place <= {K}
 def store_report_from_saved_totals(spark: SparkSession, data_dir: str, *, k: int = K, output: str = "") -> DataFrame:
     """Print the store report of every earlier run from its saved profits and the store file."""
     output = output or fresh_folder(spark, "saved_store_reports")
+    profits = read_table(spark, data_dir, "totals_archive").where(F.col("kind") == STORE_PROFIT.kind)
     with (
-        restored_as_archive(read_table(spark, data_dir, "totals_archive")) as archive,
+        restored_as_archive(profits) as archive,
         restored_as_files(read_table(spark, data_dir, "store_text")) as stores,
     ):
         return jobs.store_reports_from_saved_totals(read_archive(spark, archive), read_lines(spark, stores), k, output)

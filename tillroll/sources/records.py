@@ -14,6 +14,9 @@ RECORD = "record_text"
 REASON = "reason"
 QUARANTINE_COLUMNS = ("file_name", RECORD, REASON)
 
+# The code generated for a whole record at once would be too long for the JVM to compile, and run at half speed.
+_FIELDS_PER_STEP = 5
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -29,10 +32,11 @@ class Layout:
 
     def parse(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the raw `fields` of `record_text`, and `columns` as typed values: null unless readable."""
-        values = (f"{read_as(self._raw(name), self.schema[name].dataType)} AS {name}" for name in columns)
-        split = records.withColumn("fields", F.split(RECORD, r"\|"))
-        # Behind a generator, the parsing is not copied into every filter that is applied later.
-        return split.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
+        values = [f"{read_as(self._raw(name), self.schema[name].dataType)} AS {name}" for name in columns]
+        parsed = records.withColumn("fields", F.split(RECORD, r"\|"))
+        for first in range(0, len(values), _FIELDS_PER_STEP):
+            parsed = with_computed_once(parsed, *values[first : first + _FIELDS_PER_STEP])
+        return parsed
 
     def unreadable(self, *columns: str) -> Column:
         """True if one of these parsed fields is junk, or lies beyond the end of a short record."""
@@ -65,6 +69,11 @@ class UnreadableInput(ValueError):
     """Raw text holds a record that the job needs and cannot read."""
 
 
+def with_computed_once(df: DataFrame, *named_expressions: str) -> DataFrame:
+    """Add columns through a generator, so that Spark does not copy their SQL into every later filter."""
+    return df.selectExpr("*", f"inline(array(struct({', '.join(named_expressions)})))")
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The records that there is no reason to reject."""
     return judged.where(F.col(REASON).isNull())

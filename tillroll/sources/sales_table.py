@@ -1,33 +1,37 @@
-"""The typed sales table. It grows by batches, and each batch has a folder per month, sorted by day."""
+"""The typed sales table. It grows by batches; a batch has a folder per year, and its files are sorted by day.
+
+A date range skips other years by their folders and other days by Parquet's statistics. With so few
+folders, each task can write the rows it has without leaving many small files. So loading needs no
+shuffle, and a day with a third of all sales makes no task larger.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillroll.functions.dates import month_number
+from tillroll.functions.dates import day_of, to_calendar_day
 from tillroll.operators.totals import in_date_range
 from tillroll.schemas import DAY, SALES
 from tillroll.sources.tables import add_batch, read_if_written
 
-MONTH = "sold_month"
+YEAR = "sold_year"
 
-_STORED = StructType([*SALES, StructField(MONTH, IntegerType())])
+_STORED = StructType([*SALES, StructField(YEAR, IntegerType())])
 
 
-def with_month(sales: DataFrame) -> DataFrame:
-    """Add the month by which sales are filed."""
-    return sales.withColumn(MONTH, month_number(F.col(DAY)))
+def with_year(sales: DataFrame) -> DataFrame:
+    """Add the year by which sales are filed."""
+    return sales.withColumn(YEAR, F.year(to_calendar_day(F.col(DAY))))
 
 
-def arrange_by_month(sales: DataFrame, *outer_folders: str) -> DataFrame:
-    """Arrange sales for writing by month. Spark splits busy months and merges quiet ones into even tasks."""
-    partitions = [*outer_folders, MONTH]
-    return with_month(sales).hint("rebalance", *partitions).sortWithinPartitions(*partitions, DAY)
+def in_filing_order(sales: DataFrame, *outer_folders: str) -> DataFrame:
+    """Add the year, and sort each task's rows as they are to be written."""
+    return with_year(sales).sortWithinPartitions(*outer_folders, YEAR, DAY)
 
 
 def add_sales(sales: DataFrame, table: str, batch: str | int) -> None:
     """Add dated rows to the table, unless it has this batch already."""
-    add_batch(arrange_by_month(sales), table, batch, [MONTH])
+    add_batch(in_filing_order(sales), table, batch, [YEAR])
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -36,6 +40,6 @@ def read_sales(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_sales_between(spark: SparkSession, table: str, start: int, end: int) -> DataFrame:
-    """The sales dated `start` to `end`. Only the folders of those months are opened."""
-    months = F.col(MONTH).between(month_number(F.lit(start)), month_number(F.lit(end)))
-    return in_date_range(read_if_written(spark, table, _STORED).where(months), DAY, start, end).drop(MONTH)
+    """The sales dated `start` to `end`. Only the folders of those years are opened."""
+    years = F.col(YEAR).between(day_of(start).year, day_of(end).year)
+    return in_date_range(read_if_written(spark, table, _STORED).where(years), DAY, start, end).drop(YEAR)

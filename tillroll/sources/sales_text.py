@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.fields import words
-from tillroll.schemas import DAY, ITEM, PROFIT, QUANTITY, SALES, STORE, TICKET
-from tillroll.sources.records import RECORD, Layout, accepted_or_fail
+from tillroll.functions.fields import read_as, words
+from tillroll.schemas import DAY, ITEM, KEY, PROFIT, QUANTITY, SALES, STORE, TICKET
+from tillroll.sources.records import RECORD, Layout, accepted_or_fail, with_computed_once
 from tillroll.sources.text import read_lines, write_lines
 
 SALES_LAYOUT = Layout(
@@ -17,6 +17,8 @@ SALES_LAYOUT = Layout(
 # The fields that some report reads. A record is fit to load if each of them is empty or readable.
 REPORT_FIELDS = (DAY, ITEM, STORE, QUANTITY, PROFIT)
 
+FIRST_FIELD = f"substring_index({RECORD}, '|', 1)"
+
 
 def split_records(lines: DataFrame) -> DataFrame:
     """One row per record: its `record_text`, its `record_no` within the line, and the line's other columns."""
@@ -29,6 +31,17 @@ def parse_sales(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return SALES_LAYOUT.parse(split_records(lines), columns)
 
 
+def parse_sales_between(lines: DataFrame, columns: Sequence[str], start: int, end: int) -> DataFrame:
+    """The same for the records dated `start` to `end`, and those whose date is unreadable.
+
+    The date is read first, so that other records are not even split into fields.
+    """
+    day = read_as(FIRST_FIELD, KEY)
+    dated = with_computed_once(split_records(lines), f"{day} AS {DAY}")
+    wanted = F.coalesce(F.col(DAY).between(start, end), F.expr(FIRST_FIELD) != "")
+    return SALES_LAYOUT.parse(dated.where(wanted), [name for name in columns if name != DAY])
+
+
 def read_store_sales(spark: SparkSession, path: str, columns: Sequence[str] = tuple(SALES.names)) -> DataFrame:
     """The sales in a file or folder of raw text, for ad hoc work.
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ranking import PLACE
+from tillroll.operators.ranking import in_place_order
 from tillroll.sources import folders
 from tillroll.sources.tables import STREAM_BATCH_BYTES
 from tillroll.workspace import shared_folder
@@ -38,7 +38,7 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = (), r
 
 def write_report(report: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
     """Publish each `report_line` so that the files of a folder, read in name order, follow `place`."""
-    lines = report.orderBy(*partition_by, PLACE).select(*partition_by, REPORT_LINE)
+    lines = in_place_order(report, partition_by).select(*partition_by, REPORT_LINE)
     write_lines(lines, path, partition_by, replace)
 
 

@@ -9,14 +9,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DoubleType
 
 from tillroll.functions.conditions import names_that_apply
 from tillroll.functions.fields import read_as, words
+from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.operators.totals import round_cents
 from tillroll.schemas import KEY, MONEY, TEXT, TOTAL, columns
 from tillroll.sources.folders import exists, names_in
-from tillroll.sources.records import REASON, RECORD
+from tillroll.sources.records import REASON, RECORD, with_computed_once
 from tillroll.sources.tables import empty_table
 from tillroll.sources.text import LINE_END, read_lines, restored_as_files, write_lines
 
@@ -36,21 +37,27 @@ def read_totals(spark: SparkSession, path: str, total_type: DataType = TOTAL) ->
 
 
 def parse_totals(lines: DataFrame) -> DataFrame:
-    """Each line that is not blank, with its `group_key` and `total` or the `reason` it cannot be read.
+    """Each line that is not blank, with its `group_key` and `total` or its text and why it is unreadable.
 
     Old runs summed in floating point and left totals such as `15.500000000000002` and `-3.6E-12`,
     so a total is read as a float and then rounded to cents. Words after the second are ignored.
     """
-    key = read_as("get(words, 0)", KEY)
-    total = f"CASE WHEN {read_as('get(words, 1)', MONEY)} IS NOT NULL THEN try_cast(get(words, 1) AS double) END"
-    parsed = (
-        lines.withColumnRenamed("line", RECORD)
-        .withColumn("words", words(RECORD))
-        .selectExpr("*", f"inline(if(size(words) > 0, array(struct({key} AS group_key, {total} AS total)), NULL))")
-        .drop("words")
+    key, total = "get(words, 0)", "get(words, 1)"
+    parsed = with_computed_once(
+        lines.withColumn("words", words("line")),
+        "size(words) = 0 AS blank",
+        f"{read_as(key, KEY)} AS group_key",
+        f"{read_as(total, DoubleType())} AS total",
     )
-    faults = {"key": F.col("group_key").isNull(), "total": F.col("total").isNull()}
-    return round_cents(parsed.withColumn(REASON, names_that_apply(faults)), "total")
+    # Money is below 10^16 in size. Only at that very limit is the float too coarse to tell.
+    fits = F.expr(f"abs(total) < 1e16 OR {read_as(total, MONEY)} IS NOT NULL")
+    reason = names_that_apply({"key": F.col("group_key").isNull(), "total": F.col("total").isNull()})
+    judged = (
+        parsed.where(~F.col("blank"))
+        .withColumn("total", F.when(fits, F.col("total")))
+        .withColumns({REASON: reason, RECORD: F.when(reason.isNotNull(), F.col("line"))})
+    )
+    return round_cents(judged.drop("line", "words", "blank"), "total")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -88,4 +95,5 @@ def restored_as_archive(lines: DataFrame) -> AbstractContextManager[str]:
     A line feed within a line is white space, and is written as a space so that the line stays whole.
     """
     whole_lines = lines.withColumn("line", F.replace("line", F.lit(LINE_END), F.lit(" ")))
-    return restored_as_files(with_folder_safe_kind(whole_lines).hint("rebalance", *RUN), RUN)
+    spread = whole_lines.repartition(shuffle_tasks(lines), *RUN, F.spark_partition_id())
+    return restored_as_files(with_folder_safe_kind(spread), RUN)

@@ -10,11 +10,13 @@ from pyspark.sql.types import StructType
 from tillroll.functions.dates import to_date_key
 from tillroll.measures import STORE_PROFIT
 from tillroll.operators.joins import lookup_join
-from tillroll.plans.totals import counted_sales, tallied_totals, tally_text
+from tillroll.operators.totals import require_present
+from tillroll.plans.totals import tallied_totals, tally_text
 from tillroll.schemas import COUNT, DAY, KEY, PROFIT, SALES, STORE, TEXT, TOTAL, columns
+from tillroll.sources import folders
 from tillroll.sources.records import QUARANTINE_COLUMNS, RECORD, accepted, rejected
-from tillroll.sources.sales_table import MONTH, add_sales, with_month
-from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales
+from tillroll.sources.sales_table import YEAR, add_sales, with_year
+from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales, parse_sales_between
 from tillroll.sources.tables import add_batch, read_if_written
 from tillroll.sources.versions import VersionedTable
 from tillroll.streaming.batches import StreamingJob, add_once
@@ -51,7 +53,7 @@ def keep_day_profit(lines: DataFrame, start: int, end: int, output: str, days_op
     is_late = F.col("days_taken") > days_open
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        counted = counted_sales(parse_sales(batch, [DAY, PROFIT]), start, end, PROFIT)
+        counted = require_present(parse_sales_between(batch, [PROFIT], start, end), DAY, PROFIT)
         with cached(counted.select("file_name", "delivered_at", RECORD, DAY, PROFIT, days_taken)) as records:
             add_batch(records.where(is_late), f"{output}/late_records", batch_id)
             sums = records.groupBy(DAY).agg(
@@ -77,21 +79,24 @@ def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
         judged = SALES_LAYOUT.judge(parse_sales(batch, REPORT_FIELDS), REPORT_FIELDS)
         with cached(judged.select(*QUARANTINE_COLUMNS, *REPORT_FIELDS)) as records:
             add_batch(rejected(records), f"{output}/quarantine", batch_id)
-            add_sales(_not_stored(accepted(records).select(RECORD, *REPORT_FIELDS), table), table, batch_id)
+            offered = accepted(records).select(RECORD, *REPORT_FIELDS)
+            first_seen = offered.distinct()
+            if folders.exists(batch.sparkSession, table):
+                first_seen = first_seen.join(_stored_lookalikes(offered, table), RECORD, "anti")
+            add_sales(first_seen, table, batch_id)
 
     return StreamingJob(lines, add_lines, lambda: read_if_written(lines.sparkSession, table, _DISTINCT_RECORDS), output)
 
 
-def _not_stored(offered: DataFrame, table: str) -> DataFrame:
-    """The different records of `offered` that the table lacks.
+def _stored_lookalikes(offered: DataFrame, table: str) -> DataFrame:
+    """The stored records with the hash of an offered one, which are all that it could be a repeat of.
 
-    A repeat has the date of its original, so only the months on offer are read. A hash narrows those
-    rows down where they lie, and the text itself decides.
+    A repeat has the date of its original, so only the years on offer are read.
     """
-    dated = with_month(offered)
-    months = dated.agg(F.collect_set(MONTH)).first()[0]
-    stored = read_if_written(offered.sparkSession, table, dated.select(RECORD, MONTH).schema)
-    same_months = stored.where(F.col(MONTH).isin(months) | F.col(MONTH).isNull())
+    dated = with_year(offered)
+    years = dated.agg(F.collect_set(YEAR)).first()[0]
+    stored = read_if_written(offered.sparkSession, table, dated.select(RECORD, YEAR).schema)
+    same_years = stored.where(F.col(YEAR).isin(years) | F.col(YEAR).isNull())
     text_hash = F.xxhash64(RECORD).alias("text_hash")
-    alike = lookup_join(same_months.select(RECORD, text_hash), offered.select(text_hash).distinct(), ["text_hash"], "semi")
-    return offered.distinct().join(alike, RECORD, "anti")
+    hashes = offered.select(text_hash).distinct()
+    return lookup_join(same_years.select(RECORD, text_hash), hashes, ["text_hash"], "semi")

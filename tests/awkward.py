@@ -114,7 +114,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "store_text": numbered("line_id", [{"line": store_line()} for _ in range(60)]),
         "totals_archive": numbered(
-            "line_id", [{"run_id": pick([-1, 2, LONG_MAX]), "kind": pick(kinds), "line": totals_line()} for _ in range(1500)]
+            "line_id",
+            [{"run_id": pick([-1, 2, LONG_MAX]), "kind": pick(kinds), "line": totals_line()} for _ in range(1500)],
         ),
         "report_requests": numbered(
             "request_id",

@@ -32,7 +32,14 @@ STORE_LINES = [
     "|||||no key|5|",
 ]
 
-TOP_STORES = [(1, 5, "12345678.90"), (2, 10, "15.50"), (3, 2, "15.50"), (4, 7, "0.30"), (5, 3, "0.00"), (6, 4, "-20.00")]
+TOP_STORES = [
+    (1, 5, "12345678.90"),
+    (2, 10, "15.50"),
+    (3, 2, "15.50"),
+    (4, 7, "0.30"),
+    (5, 3, "0.00"),
+    (6, 4, "-20.00"),
+]
 TOP_ITEMS = [(1, 1, 11), (2, 10, 7), (3, 2, 7), (4, 3, 3), (5, 4, 2), (6, 5, 1)]
 TOP_DAYS = [(1, 2451001, "12345677.15"), (2, 2451000, "18.25"), (3, 2451002, "-4.20")]
 STORE_EMPLOYEES = [

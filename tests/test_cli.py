@@ -24,7 +24,8 @@ def test_rankings(sales, output, report):
 
 
 def test_store_report_and_a_new_k_for_its_totals(tmp_path, sales, output):
-    assert main(["store-employees", *ARGUMENTS, sales, land(tmp_path / "stores", "s.dat", golden.STORE_LINES), output]) == 0
+    stores = land(tmp_path / "stores", "s.dat", golden.STORE_LINES)
+    assert main(["store-employees", *ARGUMENTS, sales, stores, output]) == 0
     assert lines_in(f"{output}/out2") == golden.PRINTED["store_employees"]
     assert main(["rank-totals", "2", "store_profit", f"{output}/out1", f"{tmp_path}/again"]) == 0
     assert lines_in(tmp_path / "again/reports/run_id=1/kind=store_profit") == golden.PRINTED["top_stores"][:2]
@@ -38,6 +39,33 @@ def test_failures_give_a_failure_status(tmp_path, sales, output):
     assert main(["all-reports", *ARGUMENTS, sales, f"{tmp_path}/missing", f"{tmp_path}/all"]) == 1
 
 
+@pytest.mark.parametrize(
+    "command, rows",
+    [
+        (["validate-sales"], 0),
+        (["load-sales"], 14),
+        (["load-distinct"], 14),
+        (["follow-stores", *ARGUMENTS[1:]], 6),
+        (["follow-days", *ARGUMENTS[1:]], 3),
+    ],
+)
+def test_jobs_over_a_landing_folder(spark, tmp_path, sales, output, command, rows):
+    assert main([*command, sales, output, "--save", f"{tmp_path}/result"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").count() == rows
+
+
+def test_jobs_over_an_archive(tmp_path, capsys):
+    land(tmp_path / "archive/run_id=1/kind=store_profit", "part-0", ["2\t15.500000000000002"])
+    archive, stores = f"{tmp_path}/archive", land(tmp_path / "stores", "s.dat", golden.STORE_LINES)
+    for command in (
+        ["rank-archive", "1", archive],
+        ["store-employees-archive", "1", archive, stores],
+        ["merge-archive", archive],
+    ):
+        assert main([*command, f"{tmp_path}/{command[0]}"]) == 0
+        assert "15.50" in capsys.readouterr().out
+
+
 def test_a_query_takes_its_arguments_as_options(spark, test_data, output, capsys):
     assert main(["query", "top_items_by_quantity", str(test_data / "sf0.001"), "--k", "3", "--save", output]) == 0
     assert spark.read.parquet(output).count() == 3

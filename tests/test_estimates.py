@@ -74,7 +74,8 @@ def test_a_summary_stays_within_its_size_and_error(spark, configure):
 def test_customers_and_tickets(spark, data_dir):
     exact = f"""SELECT ss_store_sk, sum(ss_net_profit), count(DISTINCT ss_customer_sk),
                        count(DISTINCT ss_ticket_number) FROM {COUNTED} GROUP BY ALL"""
-    truth, result = keyed(fetch(data_dir, exact)), keyed(estimates.approx_customers_per_store(spark, data_dir).collect())
+    truth = keyed(fetch(data_dir, exact))
+    result = keyed(estimates.approx_customers_per_store(spark, data_dir).collect())
     assert result.keys() == truth.keys()
     for store, (profit, *counts) in result.items():
         assert profit == truth[store][0]
@@ -113,7 +114,8 @@ def test_items_sold_come_from_the_saved_summaries(spark, data_dir, output):
 
 
 def test_the_sample_is_a_tenth_even_of_exact_copies(spark, data_dir):
-    exact = f"SELECT ss_store_sk, count(*), sum(ss_net_profit), sqrt(sum(ss_net_profit::DOUBLE ** 2)) FROM {COUNTED} GROUP BY 1"
+    exact = f"""SELECT ss_store_sk, count(*), sum(ss_net_profit), sqrt(sum(ss_net_profit::DOUBLE ** 2))
+                FROM {COUNTED} GROUP BY ALL"""
     truth, result = keyed(fetch(data_dir, exact)), keyed(estimates.sampled_store_profit(spark, data_dir).collect())
     assert result.keys() == truth.keys()
     all_rows = sum(row[0] for row in truth.values())

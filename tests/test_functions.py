@@ -80,8 +80,10 @@ def test_text_and_dates(spark):
 
 def test_halves_round_toward_positive_infinity(spark):
     expected = {0.125: 13, -0.125: -12, 15.500000000000002: 1550, -3.6e-12: 0, 1.005: 100, 9e15: 9 * 10**17}
-    check(spark, money.round_float(F.col("x")), "double", {amount: cents(number) for amount, number in expected.items()})
-    check(spark, money.round_decimal(F.col("x")), "decimal(20,4)", {"1.005": cents(101), "-0.125": cents(-12), "-0.1251": cents(-13)})
+    totals = {amount: cents(number) for amount, number in expected.items()}
+    check(spark, money.round_float(F.col("x")), "double", totals)
+    totals = {"1.005": cents(101), "-0.125": cents(-12), "-0.1251": cents(-13)}
+    check(spark, money.round_decimal(F.col("x")), "decimal(20,4)", totals)
 
 
 @given(st.lists(st.tuples(st.integers(1 - 10**28, 10**28 - 1), st.integers(1, 2**61)), max_size=100))

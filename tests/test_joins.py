@@ -14,7 +14,8 @@ POINTS = st.one_of(st.none(), st.integers(-40, 300), st.integers(-(2**63), 2**63
 def test_lookup_join_equals_a_plain_join(spark, either_size, how):
     keys = [(1, "x")] * 60 + [(None, "x"), (None, None), (1, None), (2, "x"), (2, "y"), (3, "z")] * 3
     rows = frame(spark, "a int, b string", keys).repartition(6)
-    lookup = frame(spark, "a int, b string, c int", [(1, "x", 1), (2, "x", 2), (2, "x", 3), (None, None, 4), (9, "q", 5)])
+    entries = [(1, "x", 1), (2, "x", 2), (2, "x", 3), (None, None, 4), (9, "q", 5)]
+    lookup = frame(spark, "a int, b string, c int", entries)
     assert rows_of(lookup_join(rows, lookup, ["a", "b"], how)) == rows_of(rows.join(lookup, ["a", "b"], how))
 
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tests.builders import frame, listed, rows_of, sale, sales_of
 from tests.warehouse import fetch
 from tillroll.models.day_forecast import forecast_day_profit
 from tillroll.models.item_forecast import forecast_item_quantity
-from tillroll.models.missing_profit import estimate_missing_profit
+from tillroll.models.missing_profit import estimate_missing_profit, store_ranking_with_estimated_profit
 from tillroll.models.recommendations import recommend_items
 from tillroll.models.stores import profit_on_employees_regression, store_segments
 from tillroll.queries import models
@@ -83,6 +84,16 @@ class TestSegments:
         rows = [sale(day=START + day, store=store) for store, day in weekday_of.items() for _ in range(1 + store % 3)]
         self.assert_stable_grouping(rows_of(store_segments(sales_of(spark, *rows), START, END)))
 
+    def test_stores_are_ranked_within_their_segment(self, spark, sample):
+        segment_of = {store: segment for store, _, segment in models.store_segments(spark, sample).collect()}
+        profits = sorted(fetch(sample, sql.profits(STORE)), key=lambda row: (-row[1], str(row[0])))
+        expected = [
+            (segment, place, store, str(profit))
+            for segment in (1, 2, 3, 4)
+            for place, (store, profit, _) in enumerate((row for row in profits if segment_of[row[0]] == segment), 1)
+        ]
+        assert rows_of(models.store_ranking_within_segments(spark, sample)) == expected
+
 
 class TestForecasts:
     def test_days_beat_the_median(self, spark, sample):
@@ -100,7 +111,7 @@ class TestForecasts:
                         FROM store_sales)"""
         sold = fetch(sample, sql.quantities(f"{ITEM}, sold_quarter", quarters, f"{DAY} > {END}"))
         sold = {(item, quarter): units for item, quarter, units, _ in sold}
-        expected = [(item, quarter, sold.get((item, quarter), 0)) for item in sorted(totals) for quarter in (1, 2, 3, 4)]
+        expected = [(*key, sold.get(key, 0)) for key in product(sorted(totals), (1, 2, 3, 4))]
         assert [row[:3] for row in rows] == expected
         actual, forecast, average = column(rows, 2), column(rows, 3), np.array([totals[row[0]] / 16 for row in rows])
         assert forecast.min() >= 0
@@ -128,15 +139,30 @@ class TestMissingProfit:
 
     def test_an_estimate_ignores_its_own_profit_and_costs(self, sales):
         is_training = (F.col(DAY) <= END) & F.col(PROFIT).isNotNull()
-        hidden = {name: F.when(is_training, F.col(name)) for name in (PROFIT, "ss_wholesale_cost", "ss_ext_wholesale_cost")}
-        seeing, blind = (rows_of(estimate_missing_profit(rows, END).drop(PROFIT)) for rows in (sales, sales.withColumns(hidden)))
+        withheld = (PROFIT, "ss_wholesale_cost", "ss_ext_wholesale_cost")
+        hidden = sales.withColumns({name: F.when(is_training, F.col(name)) for name in withheld})
+        seeing, blind = (rows_of(estimate_missing_profit(rows, END).drop(PROFIT)) for rows in (sales, hidden))
         assert seeing == blind
 
     def test_unseen_items_and_missing_prices_fall_back_on_the_chain(self, spark, either_size):
         known = sale(day=START, item=1, ss_ext_list_price=100, ss_net_paid=80, profit=30)
-        others = [sale(ticket=1, item=2, ss_ext_list_price=10, ss_net_paid=9), sale(ticket=2, ss_net_paid=8), sale(ticket=3)]
+        others = [
+            sale(ticket=1, item=2, ss_ext_list_price=10, ss_net_paid=9),
+            sale(ticket=2, ss_net_paid=8),
+            sale(ticket=3),
+        ]
         assert list(column(rows_of(estimate_missing_profit(sales_of(spark, known, *others), END)), 5)) == [4, 3, 30]
 
+    def test_a_store_that_reports_no_profit_gets_close_to_its_true_total(self, sales, sample):
+        hidden = sales.withColumn(PROFIT, F.when(F.col(STORE) != 9, F.col(PROFIT)))
+        ranking = {row[STORE]: row for row in store_ranking_with_estimated_profit(hidden, START, END).collect()}
+        known = {store: profit for store, profit, _ in fetch(sample, sql.profits(STORE)) if store != 9}
+        assert all(row.known_profit == known.get(store, 0) for store, row in ranking.items())
+        whole = f"SELECT count(*), avg(ss_net_profit) * count(*) FROM store_sales WHERE {sql.IN_RANGE} AND {STORE} = 9"
+        [(rows, profit)] = fetch(sample, whole)
+        assert ranking[9].estimated_rows == rows
+        assert float(ranking[9].completed_profit) == pytest.approx(profit, rel=0.03)
+
 
 class TestRecommendations:
     def test_stores_get_what_their_peers_sell(self, spark, either_size):
@@ -149,7 +175,8 @@ class TestRecommendations:
             for item in set(items) - lacking[store]
         ]
         advice = recommend_items(sales_of(spark, *rows, sale(), sale(store=1)), k=3, peer_groups=3).collect()
-        assert {(row[STORE], row[ITEM]) for row in advice} == {(s, item) for s, items in lacking.items() for item in items}
+        gaps = {(store, item) for store, items in lacking.items() for item in items}
+        assert {(row[STORE], row[ITEM]) for row in advice} == gaps
 
     def test_the_only_unsold_item_is_found_behind_a_vast_range(self, spark):
         rows = [sale(store=1, item=item, quantity=5) for item in range(9000)]
@@ -162,7 +189,7 @@ class TestRecommendations:
             return {tuple(row) for row in rows.select(STORE, ITEM).dropna().distinct().collect()}
 
         history = sales.where(F.col(DAY) <= END)
-        advised, sold, sold_later = pairs(recommend_items(history)), pairs(history), pairs(sales.where(F.col(DAY) > END))
+        advised, sold, sold_later = map(pairs, (recommend_items(history), history, sales.where(F.col(DAY) > END)))
         assert not advised & sold
         assert set(Counter(store for store, _ in advised).values()) == {10}
         stores, items = map(set, zip(*sold))

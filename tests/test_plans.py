@@ -49,7 +49,9 @@ def test_raw_text_is_scanned_and_split_once_for_all_measures(spark, test_data):
     assert "Python" not in text
 
 
-@pytest.mark.parametrize("name", ["report_input_accounting", "delivery_audit", "repeated_sales_audit", "unusual_store_days"])
+@pytest.mark.parametrize(
+    "name", ["report_input_accounting", "delivery_audit", "repeated_sales_audit", "unusual_store_days"]
+)
 def test_audits_scan_once_and_join_nothing(plan, name):
     order = steps(plan(name))
     assert order.count("Scan") == 1 and not any("Join" in step for step in order)

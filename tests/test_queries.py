@@ -7,6 +7,15 @@ from tillroll.queries.catalog import QUERIES, statement_of
 
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
+RESUMABLE = [
+    "all_reports_restartable_job",
+    "load_store_sales",
+    "merge_saved_totals",
+    "apply_sales_changes",
+    "top_stores_per_month",
+    *(name for name in QUERIES if name.startswith("stream_")),
+]
+
 # Those that choose a strategy by the size of their input.
 SIZE_DEPENDENT = [
     "top_items_by_quantity",
@@ -46,3 +55,10 @@ def test_strategies_for_large_inputs_give_the_same_rows(spark, awkward_warehouse
 def test_empty_warehouse(spark, empty_warehouse, name):
     rows = QUERIES[name](spark, str(empty_warehouse)).collect()
     assert len(rows) == (365 if name == "forecast_day_profit" else 0)
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_second_run_on_the_same_output_counts_nothing_twice(spark, test_data, output, name):
+    data_dir = str(test_data / "sf0.001")
+    QUERIES[name](spark, data_dir, output=output)
+    assert_matches_sql(QUERIES[name](spark, data_dir, output=output), data_dir, statement_of(name))

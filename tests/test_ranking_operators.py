@@ -71,7 +71,8 @@ def test_a_ranking_that_is_one_long_tie_is_still_spread(spark, as_if_large):
 
 def test_lower_medians_are_exact(spark, either_size):
     groups = {1: [5], 2: [4, 9], 3: [7, 7, 1], 4: [10**25 + n for n in range(100)], 5: [3] * 50 + [8] * 50}
-    values = frame(spark, "key int, value decimal(28,0)", [(key, n) for key, numbers in groups.items() for n in numbers])
+    rows = sorted((key, number) for key, numbers in groups.items() for number in numbers)
+    values = frame(spark, "key int, value decimal(28,0)", rows)
     assert largest_group(values, "key") == 100
     result = rows_of(with_lower_median(values, "key", F.col("value"), "median", 100))
-    assert result == [(key, str(n), str(median_low(numbers))) for key, numbers in groups.items() for n in sorted(numbers)]
+    assert result == [(key, str(number), str(median_low(groups[key]))) for key, number in rows]

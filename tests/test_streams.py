@@ -63,7 +63,7 @@ def forget_commit(output, batch_id):
 
 
 @pytest.mark.parametrize("name", SOURCE_TABLES)
-def test_batches_and_restarts_do_not_change_the_result(spark, awkward_warehouse, tmp_path, output, stopped_before, name):
+def test_batches_and_restarts_change_nothing(spark, awkward_warehouse, tmp_path, output, stopped_before, name):
     table, feed = SOURCE_TABLES[name], tmp_path / "feed"
 
     def deliver(part):

@@ -8,8 +8,10 @@ from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs.all_reports import ReportsFailed, run_all_reports
+from tillroll.jobs.checks import validate_sales_records
 from tillroll.jobs.loads import load_sales, load_stores
 from tillroll.jobs.reports import run_ranking_report, run_store_report
 from tillroll.jobs.saved_totals import merge_saved_totals, rank_saved_totals, store_reports_from_saved_totals
@@ -18,8 +20,9 @@ from tillroll.queries.catalog import QUERIES
 from tillroll.session import build_session
 from tillroll.sources.records import UnreadableInput
 from tillroll.sources.tables import write_table
-from tillroll.sources.text import read_lines
+from tillroll.sources.text import read_lines, stream_lines
 from tillroll.sources.totals_text import read_archive, read_runs
+from tillroll.streaming import landing
 
 _log = logging.getLogger(__name__)
 
@@ -44,6 +47,27 @@ def _merge_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
     return merge_saved_totals(read_archive(spark, archive), output)
 
 
+def _validate(spark: SparkSession, sales_path: str, output: str) -> DataFrame:
+    """List and count the records of raw sales files that could make a report fail."""
+    lines = read_lines(spark, sales_path).withColumn("line_id", F.monotonically_increasing_id())
+    return validate_sales_records(lines, output).rows
+
+
+def _follow_stores(spark: SparkSession, start: int, end: int, folder: str, output: str) -> DataFrame:
+    """Add the files that have landed since the last call to each store's profit."""
+    return landing.keep_store_profit_totals(stream_lines(spark, folder), start, end, output).catch_up()
+
+
+def _follow_days(spark: SparkSession, start: int, end: int, folder: str, output: str) -> DataFrame:
+    """Add the files that have landed since the last call to each day's profit, and list late records."""
+    return landing.keep_day_profit(stream_lines(spark, folder), start, end, output).catch_up()
+
+
+def _load_distinct(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store those records of newly landed files that have not been seen before."""
+    return landing.load_distinct_records(stream_lines(spark, folder), output).catch_up()
+
+
 FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
     "top-stores": partial(run_ranking_report, measure=STORE_PROFIT),
     "top-items": partial(run_ranking_report, measure=ITEM_QUANTITY),
@@ -54,8 +78,12 @@ FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
     "rank-archive": _rank_archive,
     "store-employees-archive": _list_archive,
     "merge-archive": _merge_archive,
+    "validate-sales": _validate,
     "load-sales": load_sales,
     "load-stores": load_stores,
+    "load-distinct": _load_distinct,
+    "follow-stores": _follow_stores,
+    "follow-days": _follow_days,
 }
 
 

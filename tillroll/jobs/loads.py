@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.deliveries import judge_for_merge, new_sales
+from tillroll.plans.deliveries import screen_for_merge, new_sales
 from tillroll.plans.stores import employees_by_store, merge_head_counts
 from tillroll.schemas import LISTED_STORE, SALES, STORES
 from tillroll.sources import folders
@@ -41,7 +41,7 @@ def _load_lines(lines: DataFrame, output: str, batch: str) -> None:
     Rows keep the name of their file, and their raw text if any field of it could not be read.
     """
     spark = lines.sparkSession
-    rows = SALES_LAYOUT.judge(parse_sales(lines, SALES.names), REPORT_FIELDS).select(
+    rows = SALES_LAYOUT.screen(parse_sales(lines, SALES.names), REPORT_FIELDS).select(
         *SALES.names,
         "file_name",
         F.when(SALES_LAYOUT.unreadable(*SALES.names), F.col(RECORD)).alias(RECORD),
@@ -50,7 +50,7 @@ def _load_lines(lines: DataFrame, output: str, batch: str) -> None:
     with folders.scratch_in(spark, output) as draft:
         in_filing_order(rows, "accepted").write.partitionBy("accepted", YEAR).parquet(draft)
         refused = read_if_written(spark, f"{draft}/accepted=false", rows.select("file_name", RECORD).schema)
-        reasons = SALES_LAYOUT.judge(SALES_LAYOUT.parse(refused, REPORT_FIELDS), REPORT_FIELDS)
+        reasons = SALES_LAYOUT.screen(SALES_LAYOUT.parse(refused, REPORT_FIELDS), REPORT_FIELDS)
         add_batch(rejected(reasons), f"{output}/quarantine", batch)
         if folders.exists(spark, f"{draft}/accepted=true"):
             folders.move(spark, f"{draft}/accepted=true", batch_path(f"{output}/sales", batch))
@@ -76,7 +76,7 @@ def append_new_sales(lines: DataFrame, output: str) -> DataFrame:
     The unusable records of the latest delivery are the versioned table `<output>/unusable`.
     """
     spark, table, batch = lines.sparkSession, f"{output}/sales", f"merge-{uuid4().hex}"
-    with cached(judge_for_merge(lines)) as records:
+    with cached(screen_for_merge(lines)) as records:
         VersionedTable(spark, f"{output}/unusable").publish(rejected(records, "line_id", "record_no"))
         add_sales(new_sales(accepted(records), read_sales(spark, table)), table, batch)
     return read_sales(spark, batch_path(table, batch))

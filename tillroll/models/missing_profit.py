@@ -7,9 +7,13 @@ The model learns that share per item, drawn toward the chain's own where an item
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.conditions import all_present
 from tillroll.models.damping import damped
 from tillroll.operators.joins import lookup_join
-from tillroll.schemas import DAY, ITEM, PROFIT, QUANTITY, STORE, TICKET
+from tillroll.operators.ranking import by_total, with_places
+from tillroll.operators.totals import join_totals, sum_by
+from tillroll.plans.totals import counted_sales
+from tillroll.schemas import DAY, ITEM, PROFIT, QUANTITY, STORE, TICKET, TOTAL
 from tillroll.workspace import pin
 
 # Paying or costing over this many times the list price is a keying error, and is not learned from.
@@ -24,11 +28,25 @@ _UNTRAINED = {"cost_share": 1.0, "paid_share": 1.0, "damped_profit": 0.0}
 
 def estimate_missing_profit(sales: DataFrame, trained_through: int) -> DataFrame:
     """Learn from the sales with a profit dated up to `trained_through`, and estimate that of all others."""
-    is_training = F.col(PROFIT).isNotNull() & F.col(DAY).isNotNull() & (F.col(DAY) <= trained_through)
+    is_training = _is_training(trained_through)
     estimated = with_estimated_profit(sales.where(~is_training), training=sales.where(is_training))
     return estimated.select(TICKET, ITEM, DAY, STORE, PROFIT, "estimated_profit")
 
 
+def store_ranking_with_estimated_profit(sales: DataFrame, start: int, end: int) -> DataFrame:
+    """All stores ranked by `completed_profit`: their `known_profit` plus estimates for the sales without one."""
+    counted = counted_sales(sales, start, end, STORE)
+    estimated = with_estimated_profit(counted.where(F.col(PROFIT).isNull()), sales.where(_is_training(end)))
+    gaps = estimated.withColumn("gap", F.col("estimated_profit").cast(TOTAL))
+    stores = join_totals(
+        sum_by(counted, STORE, PROFIT, "known_profit"),
+        sum_by(gaps, STORE, "gap", "gap", "estimated_rows"),
+        STORE,
+    )
+    completed = stores.withColumn("completed_profit", (F.col("known_profit") + F.col("gap")).cast(TOTAL))
+    return with_places(completed.drop("gap"), by_total(STORE, "completed_profit"))
+
+
 def with_estimated_profit(sales: DataFrame, training: DataFrame) -> DataFrame:
     """Add an `estimated_profit`, which is never null. With no price at all, it is the item's typical profit."""
     items = pin(_item_sums(training))
@@ -49,6 +67,10 @@ def with_estimated_profit(sales: DataFrame, training: DataFrame) -> DataFrame:
     return with_model.select(*sales.columns, (F.rint(estimate * 100) / 100).alias("estimated_profit"))
 
 
+def _is_training(trained_through: int) -> Column:
+    return all_present(PROFIT, DAY) & (F.col(DAY) <= trained_through)
+
+
 def _item_sums(training: DataFrame) -> DataFrame:
     """Per item, the sum and the number of the observations of each thing that the model learns."""
 

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.item_sets import frequent_sets
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import in_date_range
 from tillroll.schemas import DAY, ITEM, TICKET
+from tillroll.workspace import pin
 
 MIN_BASKETS = 5
 MIN_SHARE = Fraction(1, 1000)
+MIN_CONFIDENCE = Fraction(1, 2)
 
 
 def frequent_item_sets(
@@ -21,5 +24,31 @@ def frequent_item_sets(
     return sets.select(_listed("items").alias("item_keys"), F.size("items").alias("set_size"), "baskets")
 
 
+def association_rules(sales: DataFrame, start: int, end: int, min_confidence: Fraction = MIN_CONFIDENCE) -> DataFrame:
+    """Rules that split a frequent set into `if_items` and one `then_item`.
+
+    `confidence` is the share of the baskets with the former that hold the latter too, and `lift` is
+    how many times that exceeds the item's share of all baskets.
+    """
+    sets = pin(frequent_sets(in_date_range(sales, DAY, start, end), TICKET, ITEM, MIN_BASKETS, MIN_SHARE))
+    splits = sets.withColumn("then_item", F.explode("items"))
+    splits = splits.withColumn("if_items", F.array_remove("items", F.col("then_item")))
+    given = sets.select("items", "baskets").toDF("if_items", "given")
+    alone = sets.where(F.size("items") == 1).select(F.get("items", 0), "baskets").toDF("then_item", "alone")
+
+    confidence = F.col("baskets") / F.col("given")
+    return (
+        lookup_join(lookup_join(splits, given, ["if_items"]), alone, ["then_item"])
+        .where(F.col("baskets") * min_confidence.denominator >= F.col("given") * min_confidence.numerator)
+        .select(
+            _listed("if_items").alias("if_items"),
+            "then_item",
+            "baskets",
+            confidence.alias("confidence"),
+            (confidence * F.col("all_baskets") / F.col("alone")).alias("lift"),
+        )
+    )
+
+
 def _listed(items: str) -> Column:
     return F.array_join(F.col(items).cast("array<string>"), ",")

@@ -14,10 +14,10 @@ from tillroll.sources.sales_text import FIRST_FIELD, SALES_LAYOUT, parse_sales
 AGREEMENTS = ("agree", "differ", "only_in_text", "only_in_table")
 
 
-def judge_for_merge(lines: DataFrame) -> DataFrame:
+def screen_for_merge(lines: DataFrame) -> DataFrame:
     """Each record's position, text and sale key, and the `reason` if it is not fit to be merged."""
-    judged = SALES_LAYOUT.judge(parse_sales(lines, SALE_SUMMARY), SALE_SUMMARY, required=SALE_KEY)
-    return judged.select("file_name", "line_id", "record_no", RECORD, *SALE_KEY, "reason")
+    screened = SALES_LAYOUT.screen(parse_sales(lines, SALE_SUMMARY), SALE_SUMMARY, required=SALE_KEY)
+    return screened.select("file_name", "line_id", "record_no", RECORD, *SALE_KEY, "reason")
 
 
 def new_sales(usable: DataFrame, sales: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tillroll.functions.dates import month_label, month_number
 from tillroll.measures import DAY_PROFIT, ITEM_QUANTITY, STORE_PROFIT, Measure
 from tillroll.operators.ranking import PLACE, by_total, first_places, top_k, with_places, with_running_total
 from tillroll.operators.totals import in_date_range, sum_by
+from tillroll.plans.changes import apply_changes
 from tillroll.plans.totals import range_totals
 from tillroll.schemas import DAY, ITEM, PROFIT, QUANTITY, STORE
 
@@ -65,17 +66,18 @@ def item_rank_changes(sales: DataFrame, before: tuple[int, int], after: tuple[in
     within = {"before": F.col(DAY).between(*before), "after": F.col(DAY).between(*after)}
     periods = F.explode(F.array(*(F.when(condition, name) for name, condition in within.items())))
     dated = sales.where(within["before"] | within["after"]).withColumn("period", periods)
-    totals = sum_by(dated, ["period", ITEM], QUANTITY, "quantity")
-    placed = with_places(totals, by_total(ITEM, "quantity"), groups=["period"])
+    return _rank_changes(sum_by(dated, ["period", ITEM], QUANTITY, "quantity"), ITEM_QUANTITY)
 
-    def of_period(column: str, period: str) -> Column:
-        return F.max(F.when(F.col("period") == period, F.col(column)))
 
-    side_by_side = placed.groupBy(ITEM).agg(
-        *(F.coalesce(of_period("quantity", period), F.lit(0)).alias(f"quantity_{period}") for period in within),
-        *(of_period(PLACE, period).alias(f"place_{period}") for period in within),
+def rank_changes_from_corrections(
+    sales: DataFrame, changes: DataFrame, measure: Measure, start: int, end: int
+) -> DataFrame:
+    """Every key's total and place before and after `changes` are applied, and the places it gained."""
+    versions = {"before": sales, "after": apply_changes(sales, changes)}
+    before, after = (
+        range_totals(rows, measure, start, end).withColumn("period", F.lit(period)) for period, rows in versions.items()
     )
-    return side_by_side.withColumn("places_gained", F.col("place_before") - F.col("place_after"))
+    return _rank_changes(before.union(after), measure)
 
 
 def item_share_classes(sales: DataFrame, start: int, end: int) -> DataFrame:
@@ -91,3 +93,18 @@ def item_share_classes(sales: DataFrame, start: int, end: int) -> DataFrame:
         F.col("running_total").alias("running_quantity"),
         F.coalesce(*classes).alias("share_class"),
     )
+
+
+def _rank_changes(totals: DataFrame, measure: Measure) -> DataFrame:
+    """Rank the totals of each `period`, before and after, and put them side by side."""
+    placed = with_places(totals, by_total(measure.key, measure.total), groups=["period"])
+    periods = ("before", "after")
+
+    def of_period(column: str, period: str) -> Column:
+        return F.max(F.when(F.col("period") == period, F.col(column)))
+
+    side_by_side = placed.groupBy(measure.key).agg(
+        *(F.zeroifnull(of_period(measure.total, period)).alias(f"{measure.total}_{period}") for period in periods),
+        *(of_period(PLACE, period).alias(f"place_{period}") for period in periods),
+    )
+    return side_by_side.withColumn("places_gained", F.col("place_before") - F.col("place_after"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_quotient
 from tillroll.measures import STORE_PROFIT
-from tillroll.operators.ranking import PLACE, by_total, first_k, with_places
+from tillroll.operators.ranking import by_total, first_k, with_places
 from tillroll.operators.totals import drop_zero_totals, join_totals, require_present, sum_by
 from tillroll.plans.totals import range_totals
 from tillroll.schemas import HEAD_COUNT, LISTED_STORE, STORE, TOTAL

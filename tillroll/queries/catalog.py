@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.queries import (
     audits,
+    baskets,
     corrections,
     estimates,
     loads,
@@ -23,6 +24,7 @@ _MODULES = (
     text_reports,
     saved_totals,
     rankings,
+    baskets,
     stores,
     requests,
     loads,

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import corrections
+from tillroll.measures import STORE_PROFIT
+from tillroll.plans.rankings import rank_changes_from_corrections
 from tillroll.queries import sql_parts as sql
+from tillroll.queries.defaults import END, START
 from tillroll.schemas import SALE_SUMMARY
 from tillroll.sources.tables import read_table
 from tillroll.workspace import fresh_folder
@@ -33,6 +36,18 @@ WHERE saved.net_profit IS DISTINCT FROM fresh.net_profit
 """
 
 
+def store_rank_changes_after_corrections(
+    spark: SparkSession, data_dir: str, *, start: int = START, end: int = END
+) -> DataFrame:
+    """How the corrections move the store ranking, to tell whether a published report must be issued again."""
+    return rank_changes_from_corrections(*_sales_and_changes(spark, data_dir), STORE_PROFIT, start, end)
+
+
+STORE_RANK_CHANGES_AFTER_CORRECTIONS_SQL = sql.rank_changes(
+    sql.profits("ss_store_sk"), sql.profits("ss_store_sk", sql.CORRECTED_SALES), "ss_store_sk", "net_profit"
+)
+
+
 def repair_missing_sales_fields(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Fill missing dates, stores and profits from the same ticket or row, and list the rows repaired."""
     output = output or fresh_folder(spark, "repaired_sales")

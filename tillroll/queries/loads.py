@@ -8,15 +8,16 @@ from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
 from tillroll.schemas import HEAD_COUNT, LISTED_STORE, MONEY, PROFIT, SALE_SUMMARY, SALES, STORE
 from tillroll.sources.sales_text import write_store_sales
-from tillroll.sources.tables import read_table, write_table
-from tillroll.sources.text import read_lines, restored_as_files
+from tillroll.sources.tables import read_table, stream_table, write_table
+from tillroll.sources.text import mirror_as_files, read_lines, restored_as_files
 from tillroll.workspace import fresh_folder
 
 
 def load_store_sales(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Load the raw sales files into a typed table filed by date, so that reports need not parse text again."""
-    with restored_as_files(read_table(spark, data_dir, "store_sales_text")) as files:
-        return loads.load_sales(spark, files, output or fresh_folder(spark, "loaded_sales"))
+    output = output or fresh_folder(spark, "loaded_sales")
+    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    return loads.load_sales(spark, files, output)
 
 
 _TYPED_FIELDS = ", ".join(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publications import print_full_ranking, print_monthly_store_rankings
 from tillroll.measures import ITEM_QUANTITY
-from tillroll.plans import baskets, rankings
+from tillroll.plans import rankings
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, LAST_YEAR, START, K, years
 from tillroll.sources.tables import read_table
@@ -116,15 +116,12 @@ def item_rank_changes(
     return rankings.item_rank_changes(sales, years(year_before, year_before), years(year_after, year_after))
 
 
-ITEM_RANK_CHANGES_SQL = f"""
-WITH earlier AS (SELECT *, {sql.place("quantity", "ss_item_sk")} AS place
-                 FROM {sql.quantities("ss_item_sk", dated="ss_sold_date_sk BETWEEN 2451180 AND 2451544")}),
-     later AS (SELECT *, {sql.place("quantity", "ss_item_sk")} AS place
-               FROM {sql.quantities("ss_item_sk", dated="ss_sold_date_sk BETWEEN 2451545 AND 2451910")})
-SELECT ss_item_sk, coalesce(earlier.quantity, 0) AS quantity_before, coalesce(later.quantity, 0) AS quantity_after,
-       earlier.place AS place_before, later.place AS place_after, earlier.place - later.place AS places_gained
-FROM earlier FULL JOIN later USING (ss_item_sk)
-"""
+ITEM_RANK_CHANGES_SQL = sql.rank_changes(
+    sql.quantities("ss_item_sk", dated="ss_sold_date_sk BETWEEN 2451180 AND 2451544"),
+    sql.quantities("ss_item_sk", dated="ss_sold_date_sk BETWEEN 2451545 AND 2451910"),
+    "ss_item_sk",
+    "quantity",
+)
 
 
 def item_share_classes(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
@@ -140,24 +137,3 @@ FROM (SELECT *, sum(quantity) OVER (ORDER BY place) AS running, sum(quantity) OV
       FROM (SELECT {sql.place("quantity", "ss_item_sk")} AS place, *
             FROM {sql.quantities("ss_item_sk")} WHERE quantity > 0))
 """
-
-
-def frequent_item_sets(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
-    """Sets of items of any size that share at least five tickets, and one in a thousand."""
-    return baskets.frequent_item_sets(read_table(spark, data_dir, "store_sales"), start, end)
-
-
-FREQUENT_ITEM_SETS_SQL = f"""
-WITH RECURSIVE contents AS (
-    SELECT DISTINCT ss_ticket_number AS ticket, ss_item_sk AS item FROM store_sales
-    WHERE {sql.IN_RANGE} AND ss_ticket_number IS NOT NULL AND ss_item_sk IS NOT NULL),
-needed AS (SELECT greatest(5, (count(DISTINCT ticket) + 999) // 1000) AS baskets FROM contents),
-held AS (
-    (SELECT ticket, [item] AS items FROM contents
-     QUALIFY count(*) OVER (PARTITION BY item) >= (SELECT baskets FROM needed))
-    UNION ALL
-    (SELECT ticket, list_append(items, item) FROM held JOIN contents USING (ticket) WHERE item > items[-1]
-     QUALIFY count(*) OVER (PARTITION BY items, item) >= (SELECT baskets FROM needed)))
-SELECT array_to_string(items, ',') AS item_keys, len(items)::INTEGER AS set_size, count(*) AS baskets
-FROM held GROUP BY items
-"""

@@ -109,5 +109,14 @@ def entries(sales: str = "store_sales") -> str:
         UNION ALL SELECT 'top_days', 'day_profit', ss_sold_date_sk, ss_sold_date_sk, ss_net_profit FROM {sales})"""
 
 
+def rank_changes(before: str, after: str, key: str, total: str) -> str:
+    """Two sets of totals side by side, with each key's place in both."""
+    return f"""
+        SELECT {key}, coalesce(earlier.{total}, 0) AS {total}_before, coalesce(later.{total}, 0) AS {total}_after,
+               earlier.place AS place_before, later.place AS place_after, earlier.place - later.place AS places_gained
+        FROM (SELECT *, {place(total, key)} AS place FROM {before}) AS earlier
+        FULL JOIN (SELECT *, {place(total, key)} AS place FROM {after}) AS later USING ({key})"""
+
+
 def _present(keys: str) -> str:
     return " AND ".join(f"{key} IS NOT NULL" for key in keys.split(", "))

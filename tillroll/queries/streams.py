@@ -7,7 +7,7 @@ from tillroll.queries.defaults import END, START, K
 from tillroll.queries.rankings import TOP_ITEMS_BY_QUANTITY_SQL
 from tillroll.queries.stores import STORE_PROFIT_WITH_EMPLOYEES_SQL
 from tillroll.sources.tables import read_table, stream_table
-from tillroll.sources.text import restored_as_files, stream_lines
+from tillroll.sources.text import mirror_as_files, stream_lines
 from tillroll.streaming import boards, landing
 from tillroll.workspace import fresh_folder
 
@@ -17,8 +17,8 @@ def stream_store_profit_totals(
 ) -> DataFrame:
     """Keep every store's profit current while raw files land."""
     output = output or fresh_folder(spark, "live_store_profit")
-    with restored_as_files(read_table(spark, data_dir, "store_sales_text")) as files:
-        return landing.keep_store_profit_totals(stream_lines(spark, files), start, end, output).catch_up()
+    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    return landing.keep_store_profit_totals(stream_lines(spark, files), start, end, output).catch_up()
 
 
 STREAM_STORE_PROFIT_TOTALS_SQL = f"""
@@ -47,8 +47,8 @@ WHERE {sql.IN_RANGE} AND ss_net_profit IS NOT NULL GROUP BY ALL
 def stream_deduplicated_sales(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Load landing files, storing each record once even if it or its whole file is sent again."""
     output = output or fresh_folder(spark, "distinct_sales")
-    with restored_as_files(read_table(spark, data_dir, "store_sales_text")) as files:
-        return landing.load_distinct_records(stream_lines(spark, files), output).catch_up()
+    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    return landing.load_distinct_records(stream_lines(spark, files), output).catch_up()
 
 
 STREAM_DEDUPLICATED_SALES_SQL = f"""

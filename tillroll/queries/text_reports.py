@@ -7,8 +7,8 @@ from tillroll.jobs.reports import run_ranking_report, run_store_report
 from tillroll.measures import DAY_PROFIT, ITEM_QUANTITY, STORE_PROFIT, STORE_REPORT, Measure
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_table
-from tillroll.sources.text import restored_as_files
+from tillroll.sources.tables import read_table, stream_table
+from tillroll.sources.text import mirror_as_files, restored_as_files
 from tillroll.workspace import fresh_folder
 
 
@@ -80,11 +80,9 @@ def all_reports_restartable_job(
 ) -> DataFrame:
     """Produce all four reports from one scan of the text, and return their rows together."""
     output = output or fresh_folder(spark, "all_reports")
-    with (
-        restored_as_files(read_table(spark, data_dir, "store_sales_text")) as sales,
-        restored_as_files(read_table(spark, data_dir, "store_text")) as stores,
-    ):
-        return run_all_reports(spark, k, start, end, sales, stores, output)
+    sales = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed_sales")
+    stores = mirror_as_files(stream_table(spark, data_dir, "store_text"), f"{output}/landed_stores")
+    return run_all_reports(spark, k, start, end, sales, stores, output)
 
 
 ALL_REPORTS_RESTARTABLE_JOB_SQL = f"""

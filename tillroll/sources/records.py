@@ -53,7 +53,7 @@ class Layout:
             faults[self.labels[name]] = F.expr(f"{name} IS NULL AND ({self._raw(name)} {spoiled}) IS TRUE")
         return faults
 
-    def judge(self, parsed: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    def screen(self, parsed: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
         """Add the `reason` to reject each record for its `faults`; null if it has none."""
         return parsed.withColumn(REASON, names_that_apply(self.faults(columns, required)))
 
@@ -74,20 +74,20 @@ def with_computed_once(df: DataFrame, *named_expressions: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(struct({', '.join(named_expressions)})))")
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The records that there is no reason to reject."""
-    return judged.where(F.col(REASON).isNull())
+    return screened.where(F.col(REASON).isNull())
 
 
-def rejected(judged: DataFrame, *details: str) -> DataFrame:
+def rejected(screened: DataFrame, *details: str) -> DataFrame:
     """The other records as rows of a quarantine table: their file, text and reason, and any `details`."""
-    return judged.where(F.col(REASON).isNotNull()).select(*QUARANTINE_COLUMNS, *details)
+    return screened.where(F.col(REASON).isNotNull()).select(*QUARANTINE_COLUMNS, *details)
 
 
-def accepted_or_fail(judged: DataFrame) -> DataFrame:
+def accepted_or_fail(screened: DataFrame) -> DataFrame:
     """All records; whatever action reads them fails at the first one with a reason to be rejected."""
     message = F.format_string("Unreadable record in %s: %s (%s)", *QUARANTINE_COLUMNS)
-    return judged.where(F.assert_true(F.col(REASON).isNull(), message).isNull())
+    return screened.where(F.assert_true(F.col(REASON).isNull(), message).isNull())
 
 
 def fail_on_any(quarantine: DataFrame) -> None:

@@ -50,7 +50,7 @@ def read_store_sales(spark: SparkSession, path: str, columns: Sequence[str] = tu
     sales = parse_sales(read_lines(spark, path), columns)
     checked = [name for name in REPORT_FIELDS if name in columns]
     if checked:
-        sales = accepted_or_fail(SALES_LAYOUT.judge(sales, checked))
+        sales = accepted_or_fail(SALES_LAYOUT.screen(sales, checked))
     return sales.select(*columns)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillroll.schemas import TABLES
@@ -19,9 +20,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream: first the files it has, then those that are added."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
     # A plain path would have to be a folder, whereas a pattern may match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream_reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file. Spark's default skips one that is dated a week before the newest."""
+    return spark.readStream.options(maxBytesPerTrigger=STREAM_BATCH_BYTES, maxFileAge="36500d")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:

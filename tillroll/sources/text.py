@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import in_place_order
 from tillroll.sources import folders
-from tillroll.sources.tables import STREAM_BATCH_BYTES
+from tillroll.sources.tables import file_stream_reader
 from tillroll.workspace import shared_folder
 
 # Only a line feed ends a line; a carriage return is white space or part of a field.
@@ -22,12 +22,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_origin(spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True))
 
 
-def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same as a stream, which takes in files as they appear."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    # By default Spark would skip a file that lands over a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return _with_origin(reader.text(folder, lineSep=LINE_END, recursiveFileLookup=True))
+    return _with_origin(file_stream_reader(spark).text(folder, lineSep=LINE_END, recursiveFileLookup=True))
 
 
 def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
@@ -54,6 +51,16 @@ def restored_as_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Ite
         yield folder
 
 
+def mirror_as_files(lines: DataFrame, folder: str) -> str:
+    """Keep the `line` column of a streamed table as text files under `folder`, and return where they are.
+
+    This is for jobs that remember which files they have read: another call adds only the table's new lines.
+    """
+    writer = lines.select("line").writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/files", "text", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/files"
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),

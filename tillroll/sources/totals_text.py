@@ -52,12 +52,12 @@ def parse_totals(lines: DataFrame) -> DataFrame:
     # Money is below 10^16 in size. Only at that very limit is the float too coarse to tell.
     fits = F.expr(f"abs(total) < 1e16 OR {read_as(total, MONEY)} IS NOT NULL")
     reason = names_that_apply({"key": F.col("group_key").isNull(), "total": F.col("total").isNull()})
-    judged = (
+    screened = (
         parsed.where(~F.col("blank"))
         .withColumn("total", F.when(fits, F.col("total")))
         .withColumns({REASON: reason, RECORD: F.when(reason.isNotNull(), F.col("line"))})
     )
-    return round_cents(judged.drop("line", "words", "blank"), "total")
+    return round_cents(screened.drop("line", "words", "blank"), "total")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

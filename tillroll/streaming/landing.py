@@ -76,8 +76,8 @@ def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
     table = f"{output}/sales"
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        judged = SALES_LAYOUT.judge(parse_sales(batch, REPORT_FIELDS), REPORT_FIELDS)
-        with cached(judged.select(*QUARANTINE_COLUMNS, *REPORT_FIELDS)) as records:
+        screened = SALES_LAYOUT.screen(parse_sales(batch, REPORT_FIELDS), REPORT_FIELDS)
+        with cached(screened.select(*QUARANTINE_COLUMNS, *REPORT_FIELDS)) as records:
             add_batch(rejected(records), f"{output}/quarantine", batch_id)
             offered = accepted(records).select(RECORD, *REPORT_FIELDS)
             first_seen = offered.distinct()

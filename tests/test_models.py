@@ -104,6 +104,24 @@ class TestForecasts:
         actual = column(rows, 1)
         assert np.abs(column(rows, 2) - actual).mean() <= FORECAST_ERROR * np.abs(typical - actual).mean()
 
+    def test_many_wild_days_do_not_bend_the_forecast(self, spark):
+        def usual(day):
+            return 300 if day % 7 == 5 else 100
+
+        days = range(FIRST_DAY, END + 1)
+        rows = [sale(day=day, profit=10**7 if day % 20 == 0 else usual(day)) for day in days]
+        forecast = rows_of(forecast_day_profit(sales_of(spark, *rows), FIRST_DAY, END))
+        assert column(forecast, 2) == pytest.approx([usual(row[0]) for row in forecast], rel=0.01)
+
+    def test_an_item_that_keeps_gaining_share_is_expected_to_gain_more(self, spark):
+        rows = [
+            sale(day=FIRST_DAY + 40 + 91 * quarter, item=item, quantity=500 + step * quarter)
+            for quarter in range(16)
+            for item, step in [(1, 20), (2, -20)]
+        ]
+        forecast = rows_of(forecast_item_quantity(sales_of(spark, *rows), 1997, 2000))
+        assert column(forecast, 3) == pytest.approx([850] * 4 + [150] * 4)
+
     def test_items_beat_their_average_quarter(self, spark, sample):
         rows = rows_of(models.forecast_item_quantity(spark, sample))
         totals = {item: units for item, units, _ in fetch(sample, sql.quantities(ITEM, dated=TRAINING))}

@@ -2,8 +2,12 @@
 
 import pytest
 
+from tests.builders import rows_of
 from tests.warehouse import assert_matches_sql
+from tillroll.plans.store_days import store_profit_adjusted_for_days
 from tillroll.queries.catalog import QUERIES, statement_of
+from tillroll.queries.defaults import END, START
+from tillroll.sources.tables import read_table
 
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
@@ -51,6 +55,13 @@ def test_strategies_for_large_inputs_give_the_same_rows(spark, awkward_warehouse
     assert_matches_sql(QUERIES[name](spark, str(awkward_warehouse)), awkward_warehouse, statement_of(name))
 
 
+def test_median_polish_in_slices_gives_the_same_rows(spark, awkward_warehouse, request):
+    sales = read_table(spark, str(awkward_warehouse), "store_sales")
+    in_one_task = rows_of(store_profit_adjusted_for_days(sales, START, END, sweeps=3))
+    request.getfixturevalue("as_if_large")
+    assert rows_of(store_profit_adjusted_for_days(sales, START, END, sweeps=3)) == in_one_task
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_warehouse(spark, empty_warehouse, name):
     rows = QUERIES[name](spark, str(empty_warehouse)).collect()

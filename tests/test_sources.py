@@ -122,6 +122,11 @@ def test_a_date_range_opens_only_its_years(spark, output):
     assert read_sales_between(spark, output, -(2**63), 2**63 - 1).count() == len(days) - 1
 
 
+def test_a_mistyped_sales_table_is_an_error(spark, output):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_sales(spark, output)
+
+
 def test_sales_files_are_sorted_by_day(spark, test_data, output):
     add_sales(read_table(spark, str(test_data / "sf0.01"), "store_sales"), output, "first")
     (part,) = Path(output).glob("batch=first/sold_year=1999/part-*")

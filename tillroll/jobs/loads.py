@@ -32,7 +32,8 @@ def load_sales(spark: SparkSession, folder: str, output: str) -> DataFrame:
         if not folders.exists(spark, batch_path(table, batch)):
             _load_lines(lines, output, batch)
 
-    return StreamingJob(stream_lines(spark, folder), load_batch, lambda: read_sales(spark, table), output).catch_up()
+    job = StreamingJob(stream_lines(spark, folder), load_batch, lambda: read_if_written(spark, table, SALES), output)
+    return job.catch_up()
 
 
 def _load_lines(lines: DataFrame, output: str, batch: str) -> None:

@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +20,8 @@ _DAYS_PER_YEAR = 365.25
 # Enough yearly waves to follow a peak of a few weeks.
 _HARMONICS = 10
 
-# The rarest days at either end are pulled in, so that a mis-keyed price does not bend the fit.
-_EXTREME_SHARE = 0.005
+# A day that misses the first fit by this many times the median miss is left out of the second.
+_WILD_MISS = 6
 
 
 def forecast_day_profit(sales: DataFrame, start: int, end: int, days_ahead: int = 365) -> DataFrame:
@@ -32,15 +32,9 @@ def forecast_day_profit(sales: DataFrame, start: int, end: int, days_ahead: int
     calendar = sales.sparkSession.range(start, end + days_ahead + 1).toDF(DAY)
     profits = range_totals(sales, DAY_PROFIT, start, end + days_ahead)
     days = pin(join_totals(calendar, profits, DAY, "left").withColumn("features", _calendar_features(end)))
-    history = days.where(F.col(DAY) <= end).withColumn("profit", F.col("net_profit").cast("double"))
-
-    (low, high), typical = history.agg(
-        F.percentile("profit", [_EXTREME_SHARE, 1 - _EXTREME_SHARE]), F.median(F.nullifzero(F.abs("profit")))
-    ).first()
-    scale = (typical or 1.0) / 2
-    label = damped(F.least(F.greatest("profit", F.lit(low)), F.lit(high)) / scale)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(history.withColumn("label", label))
-
+    history = days.where(F.col(DAY) <= end)
+    scale = (history.agg(F.median(F.nullifzero(F.abs("net_profit")))).first()[0] or 1.0) / 2
+    model = _fit_without_wild_days(history.withColumn("label", damped(F.col("net_profit") / scale)))
     return model.transform(days.where(F.col(DAY) > end)).select(
         DAY,
         F.col("net_profit").alias("actual_profit"),
@@ -48,6 +42,15 @@ def forecast_day_profit(sales: DataFrame, start: int, end: int, days_ahead: int
     )
 
 
+def _fit_without_wild_days(history: DataFrame) -> LinearRegressionModel:
+    """Fit twice, so that mis-keyed prices and days the tills were shut do not bend the result."""
+    regression = LinearRegression(solver="normal", regParam=1e-4)
+    first_fit = regression.fit(history).transform(history)
+    days = first_fit.withColumn("miss", F.abs(F.col("label") - F.col("prediction"))).drop("prediction")
+    usual_miss = days.agg(F.median("miss")).first()[0]
+    return regression.fit(days.where(F.col("miss") <= _WILD_MISS * usual_miss))
+
+
 def _calendar_features(origin: int) -> Column:
     years = f"double({DAY} - {origin}) / {_DAYS_PER_YEAR}"
     weekdays = [f"double(pmod({DAY}, {DAYS_PER_WEEK}) = {number})" for number in range(1, DAYS_PER_WEEK)]

@@ -1,13 +1,15 @@
 """A top-down forecast of every item's units per quarter.
 
 Most items sell too seldom to show a season of their own. So growth and season are learned for the
-whole chain, and each item gets its recent share of that. One plan serves any number of items.
+whole chain, and each item gets a share of that from the level and trend of its past shares.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import product
 from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from tillroll.workspace import pin
 
 _QUARTERS = 4
 
-# Candidates for how much a quarter's weight in an item's share fades with each quarter of age.
-_DECAYS = (0.6, 0.7, 0.8, 0.9, 1.0)
+# Candidates for how a quarter's weight fades with each quarter of age, and for how much of a trend goes on.
+_DECAYS = (0.6, 0.75, 0.9)
+_MOMENTA = (0.0, 0.5, 1.0)
 
 
 def forecast_item_quantity(sales: DataFrame, first_year: int, last_year: int) -> DataFrame:
@@ -29,7 +32,7 @@ def forecast_item_quantity(sales: DataFrame, first_year: int, last_year: int) ->
     totals = items.selectExpr(*(f"greatest(sum(units[{quarter}]), 0)" for quarter in range(known))).first()
     chain = list(totals)
 
-    shares = items.withColumn("share", _share(chain, _best_decay(items, chain)))
+    shares = items.withColumn("share", _share(chain, *_best_settings(items, chain)))
     quarters = shares.select("*", F.posexplode(F.lit(_next_year(chain))).alias("quarter", "chain_units"))
     return quarters.select(
         ITEM,
@@ -65,20 +68,31 @@ def _next_year(chain: Sequence[int]) -> list[float]:
     return forecasts
 
 
-def _share(chain: Sequence[int], decay: float) -> Column:
-    """An item's share of the units in the quarters of `chain`, with older quarters fading by `decay`."""
-    weights = [decay**age for age in reversed(range(len(chain)))]
-    all_units = sum(weight * units for weight, units in zip(weights, chain))
-    if all_units == 0:
+def _share(chain: Sequence[int], decay: float, momentum: float) -> Column:
+    """An item's share of all units in the year after the quarters of `chain`.
+
+    A line is fitted to its past shares by weighted least squares, and followed for `momentum` of the
+    way to the middle of that year. The result is a weighted sum of the item's units, with the same
+    weights for all items.
+    """
+    ages = np.arange(len(chain))[::-1]
+    evidence = decay**ages * chain
+    if not evidence.any():
         return F.lit(0.0)
-    own_units = " + ".join(f"units[{quarter}] * {weight:e}" for quarter, weight in enumerate(weights))
-    return F.expr(f"greatest({own_units}, 0)") / all_units
+    weights = decay**ages / evidence.sum()
+    if np.count_nonzero(evidence) > _QUARTERS:
+        mean_age = np.average(ages, weights=evidence)
+        slope_weights = (mean_age - ages) / np.average((ages - mean_age) ** 2, weights=evidence)
+        weights *= 1 + momentum * slope_weights * (mean_age + (_QUARTERS + 1) / 2)
+    share = " + ".join(f"units[{quarter}] * {weight:.17e}" for quarter, weight in enumerate(weights))
+    return F.expr(f"greatest({share}, 0)")
 
 
-def _best_decay(items: DataFrame, chain: Sequence[int]) -> float:
-    """The decay that would have foretold the items' shares of the last known year best."""
+def _best_settings(items: DataFrame, chain: Sequence[int]) -> tuple[float, float]:
+    """The decay and momentum that would have foretold the items' shares of the last known year best."""
     earlier, held_out = chain[:-_QUARTERS], range(len(chain) - _QUARTERS, len(chain))
     actual = F.expr(" + ".join(f"units[{quarter}]" for quarter in held_out))
     all_units = sum(chain[-_QUARTERS:])
-    errors = items.agg(*(F.sum((_share(earlier, decay) * all_units - actual) ** 2) for decay in _DECAYS)).first()
-    return min(zip((error or 0.0 for error in errors), _DECAYS))[1]
+    candidates = list(product(_DECAYS, _MOMENTA))
+    misses = (F.sum((_share(earlier, *settings) * all_units - actual) ** 2) for settings in candidates)
+    return min(zip((miss or 0.0 for miss in items.agg(*misses).first()), candidates))[1]

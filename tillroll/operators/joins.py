@@ -87,8 +87,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         lookup.where(all_present(*keys))
         .join(hot_keys, keys, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
     )
-    return salted_rows.drop("_salts").join(salted_lookup.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.drop("_salts").join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], all_salts: int) -> DataFrame:

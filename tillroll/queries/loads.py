@@ -8,7 +8,7 @@ from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
 from tillroll.schemas import HEAD_COUNT, LISTED_STORE, MONEY, PROFIT, SALE_SUMMARY, SALES, STORE
 from tillroll.sources.sales_text import write_store_sales
-from tillroll.sources.tables import read_table, stream_table, write_table
+from tillroll.sources.tables import read_line_table, read_table, stream_table, write_table
 from tillroll.sources.text import mirror_as_files, read_lines, restored_as_files
 from tillroll.workspace import fresh_folder
 
@@ -61,9 +61,8 @@ QUALIFY row_number() OVER (PARTITION BY ss_ticket_number, ss_item_sk ORDER BY li
 
 def merge_store_export(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Upsert the head counts of the newer store export into the loaded ones, and say what changed."""
-    output = output or fresh_folder(spark, "head_counts")
-    with restored_as_files(read_table(spark, data_dir, "store_text")) as export:
-        return loads.merge_store_export(read_table(spark, data_dir, "store"), read_lines(spark, export), output)
+    store, export = read_table(spark, data_dir, "store"), read_line_table(spark, data_dir, "store_text")
+    return loads.merge_store_export(store, export, output or fresh_folder(spark, "head_counts"))
 
 
 MERGE_STORE_EXPORT_SQL = f"""

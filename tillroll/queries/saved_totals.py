@@ -7,7 +7,7 @@ from tillroll.jobs import saved_totals as jobs
 from tillroll.measures import STORE_PROFIT
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_line_table, read_table
 from tillroll.sources.text import read_lines, restored_as_files
 from tillroll.sources.totals_text import read_archive, restored_as_archive
 from tillroll.workspace import fresh_folder
@@ -32,7 +32,8 @@ WHERE {sql.IN_RANGE} AND group_key IS NOT NULL AND amount IS NOT NULL GROUP BY A
 
 def read_saved_totals(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Load old totals lines, with their floating-point noise and exponents, as exact cents."""
-    return jobs.load_saved_totals(_archived_lines(spark, data_dir), output or fresh_folder(spark, "saved_totals"))
+    lines = read_line_table(spark, data_dir, "totals_archive")
+    return jobs.load_saved_totals(lines, output or fresh_folder(spark, "saved_totals"))
 
 
 READ_SAVED_TOTALS_SQL = f"SELECT * FROM {sql.SAVED_TOTALS}"
@@ -73,14 +74,11 @@ FROM {sql.with_employees("profits", sql.STORE_RECORDS)} WHERE net_profit <> 0 QU
 
 def merge_saved_totals(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Fold the totals of earlier runs into one all-time total per store, item and day."""
-    return jobs.merge_saved_totals(_archived_lines(spark, data_dir), output or fresh_folder(spark, "all_time_totals"))
+    lines = read_line_table(spark, data_dir, "totals_archive")
+    return jobs.merge_saved_totals(lines, output or fresh_folder(spark, "all_time_totals"))
 
 
 MERGE_SAVED_TOTALS_SQL = f"""
 SELECT kind, group_key, sum(total)::DECIMAL(28,2) AS total, count(DISTINCT run_id) AS runs
 FROM {sql.SAVED_TOTALS} GROUP BY ALL
 """
-
-
-def _archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "totals_archive").withColumn("file_name", F.col("_metadata.file_name"))

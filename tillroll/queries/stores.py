@@ -102,7 +102,7 @@ SELECT ss_store_sk, ss_sold_date_sk, net_profit AS day_profit,
        (sum(net_profit) OVER by_day)::DECIMAL(28,2) AS running_profit,
        (sum(net_profit) OVER (by_day RANGE 27 PRECEDING))::DECIMAL(28,2) AS trailing_profit
 FROM {sql.profits("ss_store_sk, ss_sold_date_sk", dated="true")}
-WINDOW by_day AS (PARTITION BY ss_store_sk ORDER BY ss_sold_date_sk)
+WINDOW by_day AS (PARTITION BY ss_store_sk ORDER BY ss_sold_date_sk::HUGEINT)
 """
 
 

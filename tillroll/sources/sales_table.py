@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tillroll.functions.dates import day_of, to_calendar_day
 from tillroll.operators.totals import in_date_range
 from tillroll.schemas import DAY, SALES
-from tillroll.sources.tables import add_batch, read_if_written
+from tillroll.sources.tables import add_batch
 
 YEAR = "sold_year"
 
@@ -36,10 +36,14 @@ def add_sales(sales: DataFrame, table: str, batch: str | int) -> None:
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     """All sales of the table, or of one batch of it."""
-    return read_if_written(spark, table, SALES)
+    return _read(spark, table).drop(YEAR)
 
 
 def read_sales_between(spark: SparkSession, table: str, start: int, end: int) -> DataFrame:
     """The sales dated `start` to `end`. Only the folders of those years are opened."""
     years = F.col(YEAR).between(day_of(start).year, day_of(end).year)
-    return in_date_range(read_if_written(spark, table, _STORED).where(years), DAY, start, end).drop(YEAR)
+    return in_date_range(_read(spark, table).where(years), DAY, start, end).drop(YEAR)
+
+
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(table).select(*_STORED.names)

@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of lines that does not say which files they came from, with its own as their `file_name`."""
+    return read_table(spark, data_dir, name).select("*", "_metadata.file_name")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream: first the files it has, then those that are added."""
     # A plain path would have to be a folder, whereas a pattern may match a single file.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, plan_of, rows_of
 from tillroll.operators import joins
 from tillroll.operators.joins import lookup_join, range_join
+from tillroll.sources.tables import write_table
 
 POINTS = st.one_of(st.none(), st.integers(-40, 300), st.integers(-(2**63), 2**63 - 1))
 
@@ -28,6 +29,11 @@ def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, config
     assert "SortMergeJoin" in plan_of(lookup_join(rows, spark.range(10).withColumn("text", F.lit("x" * 5000)), ["id"]))
 
 
+def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, output):
+    matches = lookup_join(write_table(spark.range(1000), output), spark.range(40, 50), ["id"], "semi")
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan_of(matches)
+
+
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large, configure, hot_key):
     configure("spark.sql.shuffle.partitions", 16)

@@ -17,7 +17,7 @@ from tillroll.sources.sales_table import add_sales, read_sales, read_sales_betwe
 from tillroll.sources.sales_text import read_store_sales, write_store_sales
 from tillroll.sources.store_text import read_store
 from tillroll.sources.tables import read_table, write_table
-from tillroll.sources.text import restored_as_files, write_report
+from tillroll.sources.text import read_lines, restored_as_files, write_report
 from tillroll.sources.totals_text import read_totals, write_totals
 from tillroll.sources.versions import VersionedTable
 
@@ -143,10 +143,16 @@ def test_notes_and_fingerprints(spark, tmp_path):
     assert folders.fingerprint(spark, land(tmp_path, "a.dat", ["xy"])) != before
 
 
-def test_restored_files_last_only_for_their_block(spark):
-    with restored_as_files(frame(spark, "line string", [("",), (" a ",)])) as folder:
+def test_windows_line_ends_are_no_part_of_a_field(spark, tmp_path):
+    stores = read_store(spark, land(tmp_path, "a.dat", ["1|||||a\rb|68\r", "\r"]))
+    assert rows_of(stores.select("s_store_name", "s_number_employees")) == [("a\rb", 68)]
+
+
+def test_restored_files_hold_the_exact_lines_and_last_only_for_their_block(spark):
+    lines = [("",), ("\r",), (" a ",), ("b\rc\r\r",)]
+    with restored_as_files(frame(spark, "line string", lines)) as folder:
         assert folder.startswith(workspace.shared_folder(spark))
-        assert rows_of(spark.read.text(folder)) == [("",), (" a ",)]
+        assert rows_of(read_lines(spark, folder).select("line")) == lines
     assert not folders.exists(spark, folder)
 
 

@@ -1,4 +1,4 @@
-"""Checks of a delivery. Each writes its findings as a table, and counts along the way for `summary.json`."""
+"""Checks of a delivery. Each reads its input once, and writes a table of findings and a `summary.json`."""
 
 import json
 import logging
@@ -7,12 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillroll.functions.conditions import names_that_apply
-from tillroll.plans.deliveries import AGREEMENTS, compare_text_with_table
+from tillroll.plans.deliveries import AGREEMENTS, PROBLEMS, compare_text_with_table, faulty_records
 from tillroll.sources import folders
-from tillroll.sources.records import RECORD
-from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales
-from tillroll.sources.tables import read_if_written
+from tillroll.sources.sales_text import split_records
+from tillroll.sources.tables import write_table
 
 SUMMARY = "summary.json"
 
@@ -28,20 +26,12 @@ class Findings(NamedTuple):
 
 def validate_sales_records(lines: DataFrame, output: str) -> Findings:
     """Put every record that could make a report fail in `<output>/quarantine`, with its place and problems."""
-    faults = SALES_LAYOUT.faults(REPORT_FIELDS)
-    counts = Observation()
-    records = parse_sales(lines, REPORT_FIELDS).observe(
-        counts, F.count("*").alias("checked"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
-    )
-    described = records.select(
-        "line_id",
-        "record_no",
-        "file_name",
-        RECORD,
-        F.size("fields").alias("field_count"),
-        names_that_apply(faults).alias("problems"),
-    )
-    return _publish(described.where(F.col("problems").isNotNull()), counts, output, "quarantine")
+    checked = Observation()
+    records = split_records(lines).observe(checked, F.count("*").alias("checked"))
+    faulty = write_table(faulty_records(records), f"{output}/quarantine")
+    problems = F.split("problems", ",")
+    per_problem = faulty.agg(*(F.count_if(F.array_contains(problems, name)).alias(name) for name in PROBLEMS))
+    return _reported(Findings(faulty, checked.get | per_problem.first().asDict()), output)
 
 
 def reconcile_text_with_table(lines: DataFrame, sales: DataFrame, output: str) -> Findings:
@@ -50,13 +40,12 @@ def reconcile_text_with_table(lines: DataFrame, sales: DataFrame, output: str) -
     keys = compare_text_with_table(lines, sales).observe(
         counts, *(F.count_if(F.col("agreement") == name).alias(name) for name in AGREEMENTS)
     )
-    return _publish(keys.where(F.col("agreement") == "differ").drop("agreement"), counts, output, "differences")
+    differences = write_table(keys.where(F.col("agreement") == "differ").drop("agreement"), f"{output}/differences")
+    return _reported(Findings(differences, counts.get), output)
 
 
-def _publish(rows: DataFrame, counts: Observation, output: str, name: str) -> Findings:
-    spark = rows.sparkSession
-    with folders.publishing(spark, output) as draft:
-        rows.write.parquet(f"{draft}/{name}")
-        folders.write_note(spark, f"{draft}/{SUMMARY}", json.dumps(counts.get))
-    _log.info("%s: %s", output, counts.get)
-    return Findings(read_if_written(spark, f"{output}/{name}", rows.schema), counts.get)
+def _reported(findings: Findings, output: str) -> Findings:
+    summary = json.dumps(findings.counts)
+    folders.write_note(findings.rows.sparkSession, f"{output}/{SUMMARY}", summary)
+    _log.info("%s: %s", output, summary)
+    return findings

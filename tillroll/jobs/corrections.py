@@ -63,7 +63,10 @@ class CorrectedTotals:
 
 
 def apply_sales_changes(sales: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Publish the corrected sales as the next version of `<output>/sales`, and return them."""
+    """Publish the corrected sales as the next version of `<output>/sales`, and return them.
+
+    The result does not say which changes made it, so pass all changes so far and not just the new ones.
+    """
     return VersionedTable(sales.sparkSession, f"{output}/sales").publish(apply_changes(sales, changes))
 
 

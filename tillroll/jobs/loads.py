@@ -5,13 +5,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.deliveries import screen_for_merge, new_sales
+from tillroll.plans.deliveries import new_sales, screen_for_merge
 from tillroll.plans.stores import employees_by_store, merge_head_counts
 from tillroll.schemas import LISTED_STORE, SALES, STORES
 from tillroll.sources import folders
 from tillroll.sources.records import REASON, RECORD, accepted, rejected
 from tillroll.sources.sales_table import YEAR, add_sales, in_filing_order, read_sales
-from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales
+from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, split_records
 from tillroll.sources.store_text import parse_head_counts, parse_stores
 from tillroll.sources.tables import add_batch, batch_path, read_if_written, write_table
 from tillroll.sources.text import read_lines, stream_lines
@@ -42,7 +42,7 @@ def _load_lines(lines: DataFrame, output: str, batch: str) -> None:
     Rows keep the name of their file, and their raw text if any field of it could not be read.
     """
     spark = lines.sparkSession
-    rows = SALES_LAYOUT.screen(parse_sales(lines, SALES.names), REPORT_FIELDS).select(
+    rows = SALES_LAYOUT.screen(split_records(lines), REPORT_FIELDS, also=SALES.names).select(
         *SALES.names,
         "file_name",
         F.when(SALES_LAYOUT.unreadable(*SALES.names), F.col(RECORD)).alias(RECORD),
@@ -51,8 +51,7 @@ def _load_lines(lines: DataFrame, output: str, batch: str) -> None:
     with folders.scratch_in(spark, output) as draft:
         in_filing_order(rows, "accepted").write.partitionBy("accepted", YEAR).parquet(draft)
         refused = read_if_written(spark, f"{draft}/accepted=false", rows.select("file_name", RECORD).schema)
-        reasons = SALES_LAYOUT.screen(SALES_LAYOUT.parse(refused, REPORT_FIELDS), REPORT_FIELDS)
-        add_batch(rejected(reasons), f"{output}/quarantine", batch)
+        add_batch(rejected(SALES_LAYOUT.screen(refused, REPORT_FIELDS)), f"{output}/quarantine", batch)
         if folders.exists(spark, f"{draft}/accepted=true"):
             folders.move(spark, f"{draft}/accepted=true", batch_path(f"{output}/sales", batch))
 
@@ -74,11 +73,14 @@ def append_new_sales(lines: DataFrame, output: str) -> DataFrame:
     """Add the delivered sales that `<output>/sales` does not hold yet, and return those added.
 
     They appear in the table in one step, so a rerun finds either all of them there or none.
-    The unusable records of the latest delivery are the versioned table `<output>/unusable`.
+    Unusable records go to `<output>/quarantine`, unless they are there already.
     """
-    spark, table, batch = lines.sparkSession, f"{output}/sales", f"merge-{uuid4().hex}"
+    spark, batch = lines.sparkSession, f"merge-{uuid4().hex}"
+    table, quarantine = f"{output}/sales", f"{output}/quarantine"
     with cached(screen_for_merge(lines)) as records:
-        VersionedTable(spark, f"{output}/unusable").publish(rejected(records, "line_id", "record_no"))
+        unusable = rejected(records, "line_id", "record_no")
+        known = read_if_written(spark, quarantine, unusable.schema)
+        add_batch(unusable.join(known, ["file_name", "line_id", "record_no"], "anti"), quarantine, batch)
         add_sales(new_sales(accepted(records), read_sales(spark, table)), table, batch)
     return read_sales(spark, batch_path(table, batch))
 

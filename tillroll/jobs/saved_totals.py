@@ -13,7 +13,7 @@ from tillroll.operators.ranking import top_k
 from tillroll.operators.totals import add_totals, in_date_range
 from tillroll.plans.report_lines import format_rankings_by_kind, format_store_report
 from tillroll.plans.stores import store_report
-from tillroll.plans.totals import named_totals, totals_of_all_kinds
+from tillroll.plans.totals import named_totals, totals_by_kind
 from tillroll.schemas import COUNT, DAY, KEY, TEXT, TOTAL, columns
 from tillroll.sources import folders
 from tillroll.sources.records import accepted, rejected
@@ -33,7 +33,7 @@ def save_range_totals(sales: DataFrame, start: int, end: int, output: str) -> Da
     With `<archive>/run_id=<n>` as the output, this adds a run to an archive.
     """
     with folders.publishing(sales.sparkSession, output) as draft:
-        totals = pin(totals_of_all_kinds(in_date_range(sales, DAY, start, end)))
+        totals = pin(totals_by_kind(in_date_range(sales, DAY, start, end), MEASURES))
         for measure in MEASURES:
             of_kind = named_totals(totals.where(F.col("kind") == measure.kind), measure)
             write_totals(of_kind, f"{draft}/kind={measure.kind}")

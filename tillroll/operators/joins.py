@@ -25,9 +25,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     `lookup` is computed once and measured. If it is small it is broadcast, and `rows` stay where they
     are. Otherwise both sides are shuffled, with the hot keys of `rows` spread over many tasks.
+    Where only matches are wanted, the scan of `rows` skips what lies outside the range of the first key.
     """
-    lookup = pin(lookup)
-    if _size_in_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
+    lookup, first_key = pin(lookup), keys[0]
+    row_size = sum((_value_size(field) for field in lookup.schema), F.lit(8))
+    size, low, high = lookup.agg(F.zeroifnull(F.sum(row_size)), F.min(first_key), F.max(first_key)).first()
+    if how in ("inner", "semi") and isinstance(low, int):
+        rows = rows.where(F.col(first_key).between(low, high))
+    if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
@@ -60,11 +65,6 @@ def _block_of(column: str) -> Column:
     return F.call_function("shiftright", F.col(column).cast("bigint"), F.col("_bits"))
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    row_size = sum((_value_size(field) for field in df.schema), F.lit(8))
-    return df.agg(F.sum(row_size)).first()[0] or 0
-
-
 def _value_size(field: StructField) -> Column | int:
     if isinstance(field.dataType, (NumericType, BooleanType)):
         return 8

@@ -33,7 +33,6 @@ def _in_one_task(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def _in_slices(df: DataFrame, key: str, name: str) -> DataFrame:
-    placed = with_places(df, [F.col("_value").asc()], [key])
-    middles = placed.groupBy(key).agg(F.expr("(count(*) + 1) div 2").alias(PLACE))
-    medians = lookup_join(placed, middles, [key, PLACE], "semi").select(key, F.col("_value").alias(name))
-    return lookup_join(placed.drop(PLACE), medians, [key])
+    placed = with_places(df, [F.col("_value").asc()], [key], count="_count")
+    medians = placed.where(f"{PLACE} = (_count + 1) div 2").select(key, F.col("_value").alias(name))
+    return lookup_join(placed.drop(PLACE, "_count"), medians, [key])

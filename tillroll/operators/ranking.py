@@ -1,12 +1,12 @@
 """Places in a ranking, from a short top list up to a ranking of every row.
 
-Every function adds a `place` column that counts from 1 without gaps. The order given must be total
-within a group, so that places do not depend on how the rows are partitioned.
+A `place` counts from 1 without gaps. The order given must tell apart all rows of a group, so that places
+do not depend on how the rows are partitioned.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
@@ -44,7 +44,7 @@ def first_places(df: DataFrame, order: Sequence[Column], k: int, groups: Sequenc
     if k > (SHORT_LIST_PER_GROUP if groups else SHORT_LIST):
         return with_places(df, order, groups).where(F.col(PLACE) <= k)
     candidates = df if groups else df.orderBy(*order).limit(max(k, 0))
-    placed = candidates.withColumn(PLACE, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    placed = candidates.withColumn(PLACE, F.row_number().over(_window(groups).orderBy(*order)))
     return _place_in_front(placed.where(F.col(PLACE) <= k), groups, df.columns)
 
 
@@ -66,13 +66,16 @@ def contenders(df: DataFrame, total: str, limit: str, groups: Sequence[str]) ->
     return lookup_join(banded, wanted.select(*groups, "_band"), [*groups, "_band"], "semi").drop("_band")
 
 
-def with_places(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = ()) -> DataFrame:
-    """Every row with its place in `order`, within its group or the whole.
+def with_places(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), count: str = "") -> DataFrame:
+    """Every row with its place in `order`, within its group or the whole, and as `count` how many places there are.
 
     A window would send a whole group to one task. Here the rows are sorted into range slices, and a
     place is the position within the slice plus the number of rows in the slices ahead.
     """
-    return _place_in_front(_placed_slices(df, order, groups, sums={}), groups, df.columns)
+    placed = _placed_slices(df, order, groups, sums={})
+    if count:
+        return _place_in_front(placed.withColumnRenamed("_rows_overall", count), groups, [*df.columns, count])
+    return _place_in_front(placed, groups, df.columns)
 
 
 def with_running_total(df: DataFrame, order: Sequence[Column], measure: str) -> DataFrame:
@@ -110,7 +113,7 @@ def _placed_slices(
         F.min("_position").alias("_first_position"), *(total.alias(name) for name, total in sums.items())
     )
 
-    group = Window.partitionBy(*(F.col("_slice")[name] for name in groups)).orderBy("_slice._number")
+    group = _window([f"_slice.{name}" for name in groups]).orderBy("_slice._number")
     ahead = group.rowsBetween(Window.unboundedPreceding, -1)
     overall = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = slices.select(
@@ -124,6 +127,14 @@ def _placed_slices(
     return joined.withColumn(PLACE, F.col("_rows_ahead") + F.col("_position") - F.col("_first_position") + 1)
 
 
+def _window(groups: Sequence[str]) -> WindowSpec:
+    """A window per group or, for a short list or one row per slice, a single window.
+
+    The latter runs in one task. Its constant key only spares users Spark's warning about large inputs.
+    """
+    return Window.partitionBy(*groups) if groups else Window.partitionBy(F.spark_partition_id() * 0)
+
+
 def _place_in_front(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     others = [name for name in columns if name not in groups]
     return df.select(*groups, F.col(PLACE).cast("bigint"), *others)

@@ -25,9 +25,7 @@ def project_measure(df: DataFrame, key: str | Sequence[str], measure: str) -> Da
     return df.select(*dict.fromkeys([*_names(key), measure]))
 
 
-def sum_by(
-    df: DataFrame, key: str | Sequence[str], measure: str, total: str = "total", count: str | None = None
-) -> DataFrame:
+def sum_by(df: DataFrame, key: str | Sequence[str], measure: str, total: str = "total", count: str = "") -> DataFrame:
     """The exact sum of `measure` per key and, if `count` names a column, the number of rows summed.
 
     Rows that lack a key or the measure are skipped, so a key with no measure at all has no row.

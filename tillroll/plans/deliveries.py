@@ -8,16 +8,30 @@ from tillroll.functions.fields import read_as, words
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import require_present
 from tillroll.schemas import KEY, PROFIT, QUANTITY, SALE_KEY, SALE_SUMMARY, SALES
-from tillroll.sources.records import RECORD
-from tillroll.sources.sales_text import FIRST_FIELD, SALES_LAYOUT, parse_sales
+from tillroll.sources.records import REASON, RECORD, SHORT
+from tillroll.sources.sales_text import FIRST_FIELD, REPORT_FIELDS, SALES_LAYOUT, parse_sales, split_records
 
 AGREEMENTS = ("agree", "differ", "only_in_text", "only_in_table")
+PROBLEMS = (SHORT, *(SALES_LAYOUT.labels[name] for name in REPORT_FIELDS))
+
+
+def faulty_records(records: DataFrame) -> DataFrame:
+    """The records that are not fit to load, with their place, number of fields and `PROBLEMS`."""
+    screened = SALES_LAYOUT.screen(records, REPORT_FIELDS)
+    return screened.where(F.col(REASON).isNotNull()).select(
+        "line_id",
+        "record_no",
+        "file_name",
+        RECORD,
+        F.size("fields").alias("field_count"),
+        F.col(REASON).alias("problems"),
+    )
 
 
 def screen_for_merge(lines: DataFrame) -> DataFrame:
     """Each record's position, text and sale key, and the `reason` if it is not fit to be merged."""
-    screened = SALES_LAYOUT.screen(parse_sales(lines, SALE_SUMMARY), SALE_SUMMARY, required=SALE_KEY)
-    return screened.select("file_name", "line_id", "record_no", RECORD, *SALE_KEY, "reason")
+    screened = SALES_LAYOUT.screen(split_records(lines), SALE_SUMMARY, required=SALE_KEY)
+    return screened.select("file_name", "line_id", "record_no", RECORD, *SALE_KEY, REASON)
 
 
 def new_sales(usable: DataFrame, sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tillroll.functions.conditions import all_present, any_of, names_that_apply
 from tillroll.measures import MEASURES, Measure
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import require_present
-from tillroll.schemas import DAY, MONEY, PROFIT, QUANTITY, SALE_KEY, STORE, TICKET, TOTAL
+from tillroll.schemas import DAY, ITEM, MONEY, PROFIT, QUANTITY, SALE_KEY, STORE, TICKET, TOTAL
 
 # All rows of a ticket are rung up on one day in one store.
 _TICKET_FIELDS = (DAY, STORE)
@@ -15,17 +15,13 @@ _TICKET_FIELDS = (DAY, STORE)
 
 def report_input_accounting(sales: DataFrame, start: int, end: int) -> DataFrame:
     """For each ranking, the rows and amount that it counts, and those it skips for each reason."""
-    combinations = sales.groupBy(*(_outcome(measure, start, end).alias(measure.report) for measure in MEASURES)).agg(
+    gaps = [F.col(name).isNull().alias(f"no_{name}") for name in (DAY, STORE, ITEM, QUANTITY, PROFIT)]
+    in_range = F.col(DAY).between(start, end).eqNullSafe(True).alias("in_range")
+    patterns = sales.groupBy(in_range, *gaps).agg(
         F.count("*").alias("sale_rows"), *(F.sum(name).cast(TOTAL).alias(name) for name in (PROFIT, QUANTITY))
     )
-    entries = F.array(
-        *(
-            F.struct(F.lit(m.report).alias("report"), F.col(m.report).alias("outcome"), F.col(m.value).alias("amount"))
-            for m in MEASURES
-        )
-    )
     return (
-        combinations.select("sale_rows", F.inline(entries))
+        patterns.select("sale_rows", F.inline(F.array(*map(_account_of, MEASURES))))
         .groupBy("report", "outcome")
         .agg(F.sum("sale_rows").alias("sale_rows"), F.sum("amount").cast(TOTAL).alias("amount"))
     )
@@ -69,14 +65,17 @@ def repair_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def _outcome(measure: Measure, start: int, end: int) -> Column:
-    return (
-        F.when(F.col(DAY).isNull(), "no_date")
-        .when(~F.col(DAY).between(start, end), "out_of_range")
-        .when(F.col(measure.value).isNull(), "no_measure")
-        .when(F.col(measure.key).isNull(), "no_key")
+def _account_of(measure: Measure) -> Column:
+    """What a ranking does with the rows that have one pattern of gaps."""
+    outcome = (
+        F.when(F.col(f"no_{DAY}"), "no_date")
+        .when(~F.col("in_range"), "out_of_range")
+        .when(F.col(f"no_{measure.value}"), "no_measure")
+        .when(F.col(f"no_{measure.key}"), "no_key")
         .otherwise("counted")
     )
+    amount = F.col(measure.value).alias("amount")
+    return F.struct(F.lit(measure.report).alias("report"), outcome.alias("outcome"), amount)
 
 
 def _ticket_fills(sales: DataFrame) -> DataFrame:

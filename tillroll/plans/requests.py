@@ -14,7 +14,7 @@ from tillroll.operators.joins import range_join
 from tillroll.operators.ranking import PLACE, by_total, contenders, with_places
 from tillroll.operators.totals import drop_zero_totals, sum_by
 from tillroll.plans.stores import with_employees
-from tillroll.plans.totals import totals_of_all_kinds
+from tillroll.plans.totals import totals_by_kind
 from tillroll.schemas import DAY, PROFIT, STORE, TOTAL
 from tillroll.sources.records import REASON
 
@@ -25,7 +25,9 @@ def requested_rankings(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """For each request of a ranking, its first `row_limit` keys with their places and totals."""
     kind = F.coalesce(*(F.when(F.col("report") == measure.report, measure.kind) for measure in MEASURES))
     asked = _with_rows_to_give(requests.withColumn("kind", kind).where(F.col("kind").isNotNull()), "kind")
-    totals = _totals_per_request(totals_of_all_kinds(sales, DAY), asked, "group_key", "total", shared=["kind"])
+    kinds = asked.agg(F.collect_set("kind")).first()[0]
+    measures = [measure for measure in MEASURES if measure.kind in kinds] or MEASURES
+    totals = _totals_per_request(totals_by_kind(sales, measures, DAY), asked, "group_key", "total", shared=["kind"])
     leading = contenders(totals, "total", "row_limit", ["request_id"])
     return _within_limit(leading, by_total("group_key", "total"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import all_present, names_that_apply
-from tillroll.measures import MEASURES, Measure
+from tillroll.measures import Measure
 from tillroll.operators.totals import in_date_range, project_measure, require_present, sum_by
 from tillroll.schemas import DAY, MONEY
 from tillroll.sources.records import REASON, RECORD, accepted
@@ -28,9 +28,9 @@ def range_totals(sales: DataFrame, measure: Measure, start: int, end: int) -> Da
     return sum_by(in_date_range(sales, DAY, start, end), measure.key, measure.value, measure.total)
 
 
-def totals_of_all_kinds(sales: DataFrame, *also_by: str) -> DataFrame:
-    """The `total` per `kind` and `group_key` of all three measures, from one scan."""
-    entries = F.inline(F.array(*(_entry(measure) for measure in MEASURES)))
+def totals_by_kind(sales: DataFrame, measures: Sequence[Measure], *also_by: str) -> DataFrame:
+    """The `total` per `kind` and `group_key` of several measures, from one scan."""
+    entries = F.inline(F.array(*(_entry(measure) for measure in measures)))
     return sum_by(sales.select(*also_by, entries), [*also_by, "kind", "group_key"], "value")
 
 
@@ -41,7 +41,7 @@ def tally_text(lines: DataFrame, measures: Sequence[Measure], start: int, end: i
     A row with one is a `record_text` that this kind cannot read, and how often `file_name` holds it.
     """
     fields = dict.fromkeys(name for measure in measures for name in (measure.key, measure.value))
-    entries = [_entry(measure, _reason_to_reject(measure).alias(REASON)) for measure in measures]
+    entries = [_entry(measure, reason_to_reject(measure).alias(REASON)) for measure in measures]
     is_rejected = F.col(REASON).isNotNull()
     return (
         parse_sales_between(lines, list(fields), start, end)
@@ -58,6 +58,14 @@ def tally_text(lines: DataFrame, measures: Sequence[Measure], start: int, end: i
     )
 
 
+def reason_to_reject(measure: Measure) -> Column:
+    """The unreadable fields that a report needs: the date, given that the value, and given both the key."""
+    needed = {measure.key: all_present(DAY, measure.value), measure.value: all_present(DAY), DAY: F.lit(True)}
+    return names_that_apply(
+        {SALES_LAYOUT.labels[name]: when & SALES_LAYOUT.unreadable(name) for name, when in needed.items()}
+    )
+
+
 def tallied_totals(tally: DataFrame, measure: Measure, *details: Column) -> DataFrame:
     """One measure's totals out of a tally."""
     return named_totals(accepted(tally).where(F.col("kind") == measure.kind), measure, *details)
@@ -76,11 +84,3 @@ def _entry(measure: Measure, *details: Column) -> Column:
         F.col(measure.value).cast(MONEY).alias("value"),
         *details,
     )
-
-
-def _reason_to_reject(measure: Measure) -> Column:
-    """The unreadable fields that a report needs: the date, given that the value, and given both the key."""
-    needed = {measure.key: all_present(DAY, measure.value), measure.value: all_present(DAY), DAY: F.lit(True)}
-    return names_that_apply(
-        {SALES_LAYOUT.labels[name]: when & SALES_LAYOUT.unreadable(name) for name, when in needed.items()}
-    )

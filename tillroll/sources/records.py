@@ -12,6 +12,7 @@ from tillroll.functions.fields import read_as
 
 RECORD = "record_text"
 REASON = "reason"
+SHORT = "short"
 QUARANTINE_COLUMNS = ("file_name", RECORD, REASON)
 
 # The code generated for a whole record at once would be too long for the JVM to compile, and run at half speed.
@@ -42,20 +43,20 @@ class Layout:
         """True if one of these parsed fields is junk, or lies beyond the end of a short record."""
         return F.expr(" OR ".join(f"({name} IS NULL AND {self._raw(name)} IS DISTINCT FROM '')" for name in columns))
 
-    def faults(self, columns: Sequence[str], required: Sequence[str] = ()) -> dict[str, Column]:
-        """What can be wrong with the parsed `columns`: the record is `short` of one, or one holds junk.
+    def screen(
+        self, records: DataFrame, checked: Sequence[str], required: Sequence[str] = (), also: Sequence[str] = ()
+    ) -> DataFrame:
+        """Parse records, and add the `reason` to reject each; null if there is none.
 
-        Fields that are `required` must not be empty either.
+        The reason is `short` if a record ends before a `checked` field, and names each such field that
+        holds junk, or that is `required` but empty. The fields in `also` are parsed without a check.
         """
-        faults = {"short": F.size("fields") <= max(map(self.schema.names.index, columns))}
-        for name in columns:
-            spoiled = "IS NOT NULL" if name in required else "<> ''"
-            faults[self.labels[name]] = F.expr(f"{name} IS NULL AND ({self._raw(name)} {spoiled}) IS TRUE")
-        return faults
-
-    def screen(self, parsed: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-        """Add the `reason` to reject each record for its `faults`; null if it has none."""
-        return parsed.withColumn(REASON, names_that_apply(self.faults(columns, required)))
+        faults = {SHORT: F.size("fields") <= max(map(self.schema.names.index, checked), default=0)}
+        for name in checked:
+            filled = "IS NOT NULL" if name in required else "<> ''"
+            faults[self.labels[name]] = F.expr(f"{name} IS NULL AND {self._raw(name)} {filled}")
+        parsed = self.parse(records, list(dict.fromkeys([*checked, *also])))
+        return parsed.withColumn(REASON, names_that_apply(faults))
 
     def render(self) -> Column:
         """A typed row as a record, each field followed by a pipe."""

@@ -47,11 +47,9 @@ def read_store_sales(spark: SparkSession, path: str, columns: Sequence[str] = tu
 
     Reading fails if one of the report fields among `columns` is unreadable; other junk becomes null.
     """
-    sales = parse_sales(read_lines(spark, path), columns)
     checked = [name for name in REPORT_FIELDS if name in columns]
-    if checked:
-        sales = accepted_or_fail(SALES_LAYOUT.screen(sales, checked))
-    return sales.select(*columns)
+    screened = SALES_LAYOUT.screen(split_records(read_lines(spark, path)), checked, also=columns)
+    return accepted_or_fail(screened).select(*columns)
 
 
 def write_store_sales(sales: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ _REPORT_FIELDS = (LISTED_STORE, HEAD_COUNT)
 
 def parse_stores(lines: DataFrame, columns: Sequence[str] = tuple(STORES.names)) -> DataFrame:
     """Each line with `columns` as typed values, and a `reason` if its key or head count is unreadable."""
-    return STORE_LAYOUT.screen(STORE_LAYOUT.parse(lines.withColumnRenamed("line", RECORD), columns), _REPORT_FIELDS)
+    return STORE_LAYOUT.screen(lines.withColumnRenamed("line", RECORD), _REPORT_FIELDS, also=columns)
 
 
 def parse_head_counts(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import in_place_order
@@ -11,8 +11,9 @@ from tillroll.sources import folders
 from tillroll.sources.tables import file_stream_reader
 from tillroll.workspace import shared_folder
 
-# Only a line feed ends a line; a carriage return is white space or part of a field.
+# A line ends at a line feed, with or without a carriage return before it. Other carriage returns are text.
 LINE_END = "\n"
+_RETURN = "\r"
 
 REPORT_LINE = "report_line"
 
@@ -47,7 +48,7 @@ def restored_as_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Ite
     """
     spark = lines.sparkSession
     with folders.scratch_in(spark, shared_folder(spark)) as folder:
-        lines.select(*partition_by, "line").write.partitionBy(*partition_by).text(folder)
+        lines.select(*partition_by, _stored_line()).write.partitionBy(*partition_by).text(folder)
         yield folder
 
 
@@ -56,14 +57,21 @@ def mirror_as_files(lines: DataFrame, folder: str) -> str:
 
     This is for jobs that remember which files they have read: another call adds only the table's new lines.
     """
-    writer = lines.select("line").writeStream.trigger(availableNow=True)
+    writer = lines.select(_stored_line()).writeStream.trigger(availableNow=True)
     writer.start(f"{folder}/files", "text", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/files"
 
 
+def _stored_line() -> Column:
+    """`line` as it must be written to be read back exactly: a final carriage return needs another after it."""
+    line = F.col("line")
+    return F.when(line.endswith(_RETURN), F.concat(line, F.lit(_RETURN))).otherwise(line)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
+    line = F.col("value")
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("value").alias("line"),
+        F.when(line.endswith(_RETURN), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )

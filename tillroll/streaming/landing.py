@@ -1,6 +1,7 @@
 """Streams over raw sales lines as they land.
 
-These jobs have two outputs each, so they parse a batch once and keep their state in the tables they write.
+Records that a job cannot read go to `<output>/quarantine`, and the stream goes on. So that one pass
+over a batch can serve several outputs, these jobs keep their state in the tables they write.
 """
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import to_date_key
-from tillroll.measures import STORE_PROFIT
+from tillroll.measures import DAY_PROFIT, STORE_PROFIT
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import require_present
-from tillroll.plans.totals import tallied_totals, tally_text
+from tillroll.plans.totals import reason_to_reject, tallied_totals, tally_text
 from tillroll.schemas import COUNT, DAY, KEY, PROFIT, SALES, STORE, TEXT, TOTAL, columns
 from tillroll.sources import folders
-from tillroll.sources.records import QUARANTINE_COLUMNS, RECORD, accepted, rejected
+from tillroll.sources.records import QUARANTINE_COLUMNS, REASON, RECORD, accepted, rejected
 from tillroll.sources.sales_table import YEAR, add_sales, with_year
-from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales, parse_sales_between
+from tillroll.sources.sales_text import REPORT_FIELDS, SALES_LAYOUT, parse_sales_between, split_records
 from tillroll.sources.tables import add_batch, read_if_written
 from tillroll.sources.versions import VersionedTable
 from tillroll.streaming.batches import StreamingJob, add_once
@@ -30,7 +31,7 @@ _DISTINCT_RECORDS = StructType([*columns(record_text=TEXT), *(SALES[name] for na
 
 
 def keep_store_profit_totals(lines: DataFrame, start: int, end: int, output: str) -> StreamingJob:
-    """Keep each store's profit in `<output>/totals`; unreadable records go to `<output>/quarantine`."""
+    """Keep each store's profit in `<output>/totals`."""
     totals = VersionedTable(lines.sparkSession, f"{output}/totals", _STORE_TOTALS)
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
@@ -53,10 +54,12 @@ def keep_day_profit(lines: DataFrame, start: int, end: int, output: str, days_op
     is_late = F.col("days_taken") > days_open
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        counted = require_present(parse_sales_between(batch, [PROFIT], start, end), DAY, PROFIT)
-        with cached(counted.select("file_name", "delivered_at", RECORD, DAY, PROFIT, days_taken)) as records:
-            add_batch(records.where(is_late), f"{output}/late_records", batch_id)
-            sums = records.groupBy(DAY).agg(
+        screened = parse_sales_between(batch, [PROFIT], start, end).withColumn(REASON, reason_to_reject(DAY_PROFIT))
+        with cached(screened.select(*QUARANTINE_COLUMNS, "delivered_at", DAY, PROFIT, days_taken)) as records:
+            counted = require_present(records, DAY, PROFIT).drop(REASON)
+            add_batch(rejected(records), f"{output}/quarantine", batch_id)
+            add_batch(counted.where(is_late), f"{output}/late_records", batch_id)
+            sums = counted.groupBy(DAY).agg(
                 F.sum(F.when(is_late, 0).otherwise(F.col(PROFIT))).alias("on_time_profit"),
                 F.sum(F.when(is_late, F.col(PROFIT)).otherwise(0)).alias("late_profit"),
                 F.sum(PROFIT).alias("net_profit"),
@@ -68,7 +71,7 @@ def keep_day_profit(lines: DataFrame, start: int, end: int, output: str, days_op
 
 
 def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
-    """Store each different record once in `<output>/sales`; rejected ones go to `<output>/quarantine`.
+    """Store each different record once in `<output>/sales`.
 
     A repeat may come any time later, so `dropDuplicates` would keep every record ever seen in the
     executors' state. The table itself is asked instead.
@@ -76,7 +79,7 @@ def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
     table = f"{output}/sales"
 
     def add_lines(batch: DataFrame, batch_id: int) -> None:
-        screened = SALES_LAYOUT.screen(parse_sales(batch, REPORT_FIELDS), REPORT_FIELDS)
+        screened = SALES_LAYOUT.screen(split_records(batch), REPORT_FIELDS)
         with cached(screened.select(*QUARANTINE_COLUMNS, *REPORT_FIELDS)) as records:
             add_batch(rejected(records), f"{output}/quarantine", batch_id)
             offered = accepted(records).select(RECORD, *REPORT_FIELDS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, listed, rows_of, sale, sales_of
 from tests.warehouse import fetch
+from tillroll.models.clustering import with_clusters
 from tillroll.models.day_forecast import forecast_day_profit
 from tillroll.models.item_forecast import forecast_item_quantity
 from tillroll.models.missing_profit import estimate_missing_profit, store_ranking_with_estimated_profit
@@ -84,6 +85,10 @@ class TestSegments:
         rows = [sale(day=START + day, store=store) for store, day in weekday_of.items() for _ in range(1 + store % 3)]
         self.assert_stable_grouping(rows_of(store_segments(sales_of(spark, *rows), START, END)))
 
+    def test_with_profiles_that_differ_on_very_different_scales(self, spark):
+        points = frame(spark, "key int, point array<double>", [(key, [100.0**-key]) for key in range(6)])
+        assert [row[2] for row in rows_of(with_clusters(points, "key", "point", 4, "segment"))] == [1, 2, 3, 4, 4, 4]
+
     def test_stores_are_ranked_within_their_segment(self, spark, sample):
         segment_of = {store: segment for store, _, segment in models.store_segments(spark, sample).collect()}
         profits = sorted(fetch(sample, sql.profits(STORE)), key=lambda row: (-row[1], str(row[0])))

@@ -27,7 +27,7 @@ def print_monthly_store_rankings(sales: DataFrame, k: int, start: int, end: int,
     """Print each month's store ranking to `<output>/sold_month=<YYYY-MM>`, and return the rankings.
 
     Earlier reports of the months from `start` to `end` are superseded, even if a month now has no
-    sales. Those of other months stay.
+    sales. Those of other months stay. A range that cuts through a month ranks only its part of it.
     """
     spark, prefix = sales.sparkSession, "sold_month="
     first, last = (f"{prefix}{day.year:04d}-{day.month:02d}" for day in map(day_of, (start, end)))

@@ -23,7 +23,7 @@ def faulty_records(records: DataFrame) -> DataFrame:
         "record_no",
         "file_name",
         RECORD,
-        F.size("fields").alias("field_count"),
+        (F.regexp_count(RECORD, F.lit(r"\|")) + 1).alias("field_count"),
         F.col(REASON).alias("problems"),
     )
 

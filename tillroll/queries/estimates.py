@@ -38,7 +38,7 @@ def approx_items_sold_per_request(spark: SparkSession, data_dir: str, *, output:
 def sampled_store_profit(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, seed: int = 0
 ) -> DataFrame:
-    """Preview store profits from a repeatable tenth of the sales. A row is known by its place in its file."""
+    """Preview store profits from a repeatable tenth of the sales."""
     place_in_file = F.struct("_metadata.file_name", "_metadata.row_index")
     sales = read_table(spark, data_dir, "store_sales")
     return estimates.sampled_store_profit(sales, place_in_file, start, end, seed=seed)

@@ -29,7 +29,7 @@ SELECT ss_store_sk, net_profit, sale_rows AS record_count FROM {sql.profits("ss_
 def stream_day_profit_with_late_records(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
-    """Keep daily profit current, apart for records that came in time and late ones that restate a day."""
+    """Keep daily profit current, telling records that came in time from late ones that restate a day."""
     lines = stream_table(spark, data_dir, "store_sales_text")
     return landing.keep_day_profit(lines, start, end, output or fresh_folder(spark, "live_day_profit")).catch_up()
 

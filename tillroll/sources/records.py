@@ -32,9 +32,9 @@ class Layout:
     labels: Mapping[str, str]
 
     def parse(self, records: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add the raw `fields` of `record_text`, and `columns` as typed values: null unless readable."""
+        """Add `columns` as typed values, null unless readable, and the raw `fields` as far as they reach."""
         values = [f"{read_as(self._raw(name), self.schema[name].dataType)} AS {name}" for name in columns]
-        parsed = records.withColumn("fields", F.split(RECORD, r"\|"))
+        parsed = records.withColumn("fields", F.split(RECORD, r"\|", self._fields_through(columns) + 1))
         for first in range(0, len(values), _FIELDS_PER_STEP):
             parsed = with_computed_once(parsed, *values[first : first + _FIELDS_PER_STEP])
         return parsed
@@ -51,7 +51,7 @@ class Layout:
         The reason is `short` if a record ends before a `checked` field, and names each such field that
         holds junk, or that is `required` but empty. The fields in `also` are parsed without a check.
         """
-        faults = {SHORT: F.size("fields") <= max(map(self.schema.names.index, checked), default=0)}
+        faults = {SHORT: F.size("fields") < self._fields_through(checked)}
         for name in checked:
             filled = "IS NOT NULL" if name in required else "<> ''"
             faults[self.labels[name]] = F.expr(f"{name} IS NULL AND {self._raw(name)} {filled}")
@@ -62,6 +62,9 @@ class Layout:
         """A typed row as a record, each field followed by a pipe."""
         return F.expr("concat(" + ", ".join(f"ifnull(string({name}), ''), '|'" for name in self.schema.names) + ")")
 
+    def _fields_through(self, columns: Sequence[str]) -> int:
+        return max(map(self.schema.names.index, columns), default=0) + 1
+
     def _raw(self, column: str) -> str:
         return f"get(fields, {self.schema.names.index(column)})"
 

@@ -63,11 +63,11 @@ def daily_item_summaries(sales: DataFrame) -> DataFrame:
 
 def items_sold_per_request(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     """For every request, the exact units and the estimated number of different items in its range."""
-    covered = range_join(summaries, DAY, requests.select("request_id", *RANGE), *RANGE)
-    sold = covered.groupBy("request_id").agg(
+    covered = range_join(summaries, DAY, requests.select(*RANGE).distinct(), *RANGE)
+    sold = covered.groupBy(*RANGE).agg(
         F.sum("quantity").alias("quantity"), distinct_estimate(F.hll_union_agg("items")).alias("items_sold")
     )
-    return requests.select("request_id").join(sold, "request_id", "left").fillna(0, ["quantity", "items_sold"])
+    return requests.join(sold, list(RANGE), "left").select("request_id", "quantity", "items_sold").fillna(0)
 
 
 def sampled_store_profit(

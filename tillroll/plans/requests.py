@@ -1,6 +1,7 @@
 """Whole batches of report requests, answered from one scan of the sales.
 
-The sales are summed per day first, and only those sums meet the requested ranges.
+The sales are summed per day first, and only those sums meet the requested ranges. Requests that differ
+only in their limit are one `question`, which is worked out once, as far as the highest of the limits.
 """
 
 from collections.abc import Sequence
@@ -9,36 +10,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import all_present, names_that_apply
-from tillroll.measures import MEASURES, STORE_REPORT
-from tillroll.operators.joins import range_join
+from tillroll.measures import MEASURES, STORE_PROFIT, STORE_REPORT
+from tillroll.operators.joins import lookup_join, range_join
 from tillroll.operators.ranking import PLACE, by_total, contenders, with_places
-from tillroll.operators.totals import drop_zero_totals, sum_by
+from tillroll.operators.totals import drop_zero_totals
 from tillroll.plans.stores import with_employees
-from tillroll.plans.totals import totals_by_kind
-from tillroll.schemas import DAY, PROFIT, STORE, TOTAL
+from tillroll.plans.totals import named_totals, totals_by_kind
+from tillroll.schemas import DAY, STORE, TOTAL
 from tillroll.sources.records import REASON
 
 RANGE = ("start_date_sk", "end_date_sk")
 
+_SUBJECT = ("kind", *RANGE)
+
 
 def requested_rankings(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """For each request of a ranking, its first `row_limit` keys with their places and totals."""
     kind = F.coalesce(*(F.when(F.col("report") == measure.report, measure.kind) for measure in MEASURES))
-    asked = _with_rows_to_give(requests.withColumn("kind", kind).where(F.col("kind").isNotNull()), "kind")
-    kinds = asked.agg(F.collect_set("kind")).first()[0]
-    measures = [measure for measure in MEASURES if measure.kind in kinds] or MEASURES
-    totals = _totals_per_request(totals_by_kind(sales, measures, DAY), asked, "group_key", "total", shared=["kind"])
-    leading = contenders(totals, "total", "row_limit", ["request_id"])
-    return _within_limit(leading, by_total("group_key", "total"))
+    asked = _with_rows_to_give(requests, kind)
+    leading = contenders(_totals_per_question(asked, sales), "total", "most_rows", ["question"])
+    return _answers(asked, leading, by_total("group_key", "total"))
 
 
 def requested_store_reports(requests: DataFrame, sales: DataFrame, store: DataFrame) -> DataFrame:
     """For each request of the store report, its `row_limit` lowest stores that did not break even."""
-    asked = _with_rows_to_give(requests.where(F.col("report") == STORE_REPORT))
-    daily = sum_by(sales, [DAY, STORE], PROFIT, "net_profit")
-    profits = drop_zero_totals(_totals_per_request(daily, asked, STORE, "net_profit"), "net_profit")
-    answers = with_employees(_within_limit(profits, [F.col(STORE)]), store)
-    return answers.select("request_id", PLACE, STORE, "net_profit", "employees")
+    asked = _with_rows_to_give(requests, F.when(F.col("report") == STORE_REPORT, STORE_PROFIT.kind))
+    answers = _answers(asked, drop_zero_totals(_totals_per_question(asked, sales), "total"), [F.col("group_key")])
+    profits = named_totals(answers, STORE_PROFIT, F.col("request_id"), F.col(PLACE))
+    return with_employees(profits, store).select("request_id", PLACE, STORE, "net_profit", "employees")
 
 
 def refused_requests(requests: DataFrame) -> DataFrame:
@@ -50,16 +49,25 @@ def refused_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn(REASON, names_that_apply(faults)).where(F.col(REASON).isNotNull())
 
 
-def _with_rows_to_give(requests: DataFrame, *details: str) -> DataFrame:
-    return requests.where(F.col("row_limit") > 0).select("request_id", "row_limit", *RANGE, *details)
+def _with_rows_to_give(requests: DataFrame, kind: Column) -> DataFrame:
+    """The requests that have a `kind` of totals and want at least one row."""
+    return requests.withColumn("kind", kind).where(all_present(*_SUBJECT) & (F.col("row_limit") > 0))
+
 
+def _questions(asked: DataFrame) -> DataFrame:
+    return asked.groupBy(*_SUBJECT).agg(F.min("request_id").alias("question"), F.max("row_limit").alias("most_rows"))
 
-def _totals_per_request(
-    daily: DataFrame, asked: DataFrame, key: str, total: str, shared: Sequence[str] = ()
-) -> DataFrame:
-    covered = range_join(daily, DAY, asked, *RANGE, keys=shared)
-    return covered.groupBy("request_id", "row_limit", key).agg(F.sum(total).cast(TOTAL).alias(total))
+
+def _totals_per_question(asked: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every key's total for every question. Measures that nobody asked for are not summed."""
+    kinds = asked.agg(F.collect_set("kind")).first()[0]
+    daily = totals_by_kind(sales, [measure for measure in MEASURES if measure.kind in kinds] or MEASURES, DAY)
+    covered = range_join(daily, DAY, _questions(asked), *RANGE, keys=["kind"])
+    return covered.groupBy("question", "most_rows", "group_key").agg(F.sum("total").cast(TOTAL).alias("total"))
 
 
-def _within_limit(totals: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return with_places(totals, order, ["request_id"]).where(F.col(PLACE) <= F.col("row_limit")).drop("row_limit")
+def _answers(asked: DataFrame, totals: DataFrame, order: Sequence[Column]) -> DataFrame:
+    placed = with_places(totals, order, ["question"]).where(F.col(PLACE) <= F.col("most_rows"))
+    askers = asked.join(_questions(asked), list(_SUBJECT)).select("question", "request_id", "row_limit")
+    answers = lookup_join(placed, askers, ["question"]).where(F.col(PLACE) <= F.col("row_limit"))
+    return answers.select("request_id", PLACE, "group_key", "total")

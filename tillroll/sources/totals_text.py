@@ -92,8 +92,9 @@ def with_folder_safe_kind(df: DataFrame) -> DataFrame:
 def restored_as_archive(lines: DataFrame) -> AbstractContextManager[str]:
     """Lay a table of saved totals lines out as an archive again, for the length of a block.
 
-    A line feed within a line is white space, and is written as a space so that the line stays whole.
+    A small run becomes one file and a large one many. A line feed within a line is white space, and
+    is written as a space so that the line stays whole.
     """
     whole_lines = lines.withColumn("line", F.replace("line", F.lit(LINE_END), F.lit(" ")))
-    spread = whole_lines.repartition(shuffle_tasks(lines), *RUN, F.spark_partition_id())
+    spread = whole_lines.repartitionByRange(shuffle_tasks(lines), *RUN, "line_id")
     return restored_as_files(with_folder_safe_kind(spread), RUN)

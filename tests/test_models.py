@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 from itertools import product
 
 import numpy as np
@@ -39,6 +40,11 @@ def sales(spark, sample):
     return read_table(spark, sample, "store_sales")
 
 
+@pytest.fixture(params=["sf0.001", "sf0.1", "awkward"])
+def data_dir(request, test_data, awkward_warehouse):
+    return str(awkward_warehouse if request.param == "awkward" else test_data / request.param)
+
+
 def column(rows, index):
     return np.array([row[index] for row in rows], dtype=float)
 
@@ -70,14 +76,13 @@ class TestSegments:
         distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
         assert (distances[np.arange(len(rows)), segments - 1] <= distances.min(axis=1) + 0.001).all()
 
-    @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-    def test_on_the_samples(self, spark, test_data, scale):
-        rows = rows_of(models.store_segments(spark, str(test_data / scale)))
+    def test_on_whole_warehouses(self, spark, data_dir):
+        rows = rows_of(models.store_segments(spark, data_dir))
         self.assert_stable_grouping(rows)
         weekdays = ", ".join(f"count(*) FILTER (ss_sold_date_sk % 7 = {day})" for day in range(7))
         exact = f"""SELECT ss_store_sk, [{weekdays}] FROM store_sales
                     WHERE {sql.IN_RANGE} AND ss_store_sk IS NOT NULL GROUP BY 1 ORDER BY 1"""
-        assert [row[:2] for row in rows] == fetch(test_data / scale, exact)
+        assert [row[:2] for row in rows] == fetch(data_dir, exact)
 
     @pytest.mark.parametrize("profiles", [1, 3, 4, 5])
     def test_with_few_profiles_of_which_one_is_common(self, spark, profiles):
@@ -89,15 +94,15 @@ class TestSegments:
         points = frame(spark, "key int, point array<double>", [(key, [100.0**-key]) for key in range(6)])
         assert [row[2] for row in rows_of(with_clusters(points, "key", "point", 4, "segment"))] == [1, 2, 3, 4, 4, 4]
 
-    def test_stores_are_ranked_within_their_segment(self, spark, sample):
-        segment_of = {store: segment for store, _, segment in models.store_segments(spark, sample).collect()}
-        profits = sorted(fetch(sample, sql.profits(STORE)), key=lambda row: (-row[1], str(row[0])))
+    def test_stores_are_ranked_within_their_segment(self, spark, data_dir):
+        segment_of = {store: segment for store, _, segment in models.store_segments(spark, data_dir).collect()}
+        profits = sorted(fetch(data_dir, sql.profits(STORE)), key=lambda row: (-row[1], str(row[0])))
         expected = [
             (segment, place, store, str(profit))
             for segment in (1, 2, 3, 4)
             for place, (store, profit, _) in enumerate((row for row in profits if segment_of[row[0]] == segment), 1)
         ]
-        assert rows_of(models.store_ranking_within_segments(spark, sample)) == expected
+        assert rows_of(models.store_ranking_within_segments(spark, data_dir)) == expected
 
 
 class TestForecasts:
@@ -186,8 +191,36 @@ class TestMissingProfit:
         assert ranking[9].estimated_rows == rows
         assert float(ranking[9].completed_profit) == pytest.approx(profit, rel=0.03)
 
+    def test_the_completed_ranking_adds_up_the_estimates(self, spark, awkward_warehouse):
+        data_dir = str(awkward_warehouse)
+        completed = Counter({store: profit for store, profit, _ in fetch(data_dir, sql.profits(STORE))})
+        for _, _, day, store, _, estimate in models.estimate_missing_profit(spark, data_dir).collect():
+            if store is not None and day is not None and START <= day <= END:
+                completed[store] += Decimal(str(estimate))
+        ranking = sorted(models.store_ranking_with_estimated_profit(spark, data_dir).collect())
+        assert [row[STORE] for row in ranking] == sorted(completed, key=lambda store: (-completed[store], str(store)))
+        assert column(ranking, -1) == pytest.approx([float(completed[row[STORE]]) for row in ranking], rel=1e-12)
+
 
 class TestRecommendations:
+    def test_agrees_with_scoring_every_item_for_every_store(self, spark, awkward_warehouse):
+        advice = rows_of(models.recommend_items_for_stores(spark, str(awkward_warehouse), k=2))
+        sold = f"""SELECT {STORE}, {ITEM}, greatest(sum(ss_quantity), 0) FROM store_sales
+                   WHERE {STORE} IS NOT NULL AND {ITEM} IS NOT NULL GROUP BY ALL"""
+        units = {(store, item): amount for store, item, amount in fetch(awkward_warehouse, sold)}
+        popularity = Counter()
+        for (_, item), amount in units.items():
+            popularity[item] += amount
+        best_first = sorted(+popularity, key=lambda item: (-popularity[item], str(item)))
+        unsold = {store: [item for item in best_first if (store, item) not in units] for store, _ in sorted(units)}
+        expected = [(store, *ranked) for store, items in unsold.items() for ranked in enumerate(items[:2], start=1)]
+        assert [row[:2] for row in advice] == [row[:2] for row in expected] != []
+        assert all(item in unsold[store] for store, _, item, *_ in advice)
+
+        # With all stores in one group, an item's score is its share of the chain's units.
+        sales = read_table(spark, str(awkward_warehouse), "store_sales")
+        assert [row[:3] for row in rows_of(recommend_items(sales, k=2, peer_groups=1))] == expected
+
     def test_stores_get_what_their_peers_sell(self, spark, either_size):
         chance = random.Random(5)
         range_of = {store: range(100 * (store % 3), 100 * (store % 3) + 40) for store in range(60)}

@@ -13,12 +13,13 @@ from tests.builders import frame, land, lines_in, plan_of, record, rows_of, sale
 from tillroll import workspace
 from tillroll.schemas import DAY, ITEM, KEY, PROFIT, QUANTITY, TOTAL
 from tillroll.sources import folders
+from tillroll.sources.records import UnreadableInput
 from tillroll.sources.sales_table import add_sales, read_sales, read_sales_between
 from tillroll.sources.sales_text import read_store_sales, write_store_sales
 from tillroll.sources.store_text import read_store
 from tillroll.sources.tables import read_table, write_table
 from tillroll.sources.text import read_lines, restored_as_files, write_report
-from tillroll.sources.totals_text import read_totals, write_totals
+from tillroll.sources.totals_text import read_archive, read_totals, write_totals
 from tillroll.sources.versions import VersionedTable
 
 
@@ -61,6 +62,12 @@ def test_totals_read_back_exactly(spark, output, total_type, total):
     assert rows_of(read_totals(spark, output, total_type)) == [(7, total)]
 
 
+def test_loose_totals_are_not_taken_for_an_empty_archive(spark, tmp_path):
+    assert read_archive(spark, str(tmp_path)).count() == 0
+    with pytest.raises(UnreadableInput, match="run_id"):
+        read_archive(spark, land(tmp_path, "part-0", ["7\t1.5"]))
+
+
 def test_report_files_follow_place_in_name_order(spark, as_if_large, tmp_path):
     report = spark.range(1, 5000).selectExpr("id AS place", "string(id) AS report_line", "string(id % 2) AS side")
     write_report(report.repartition(7), f"{tmp_path}/whole")

@@ -48,8 +48,9 @@ def run_all_reports(
     sales_basis = {"start": start, "end": end, "sales": folders.fingerprint(spark, sales_path)}
     run = _Run(spark, k, store_path, output, sales_basis)
 
-    to_sum = {measure: None for name, measure in _MEASURE_OF.items() if run.needs_sales(name)}
-    tally = pin(tally_text(read_lines(spark, sales_path), list(to_sum), start, end)) if to_sum else None
+    to_sum = {measure for name, measure in _MEASURE_OF.items() if run.needs_sales(name)}
+    measures = [measure for measure in MEASURES if measure in to_sum]
+    tally = pin(tally_text(read_lines(spark, sales_path), measures, start, end)) if measures else None
 
     with ThreadPoolExecutor(len(_MEASURE_OF)) as pool:
         reports = {
@@ -65,6 +66,8 @@ def run_all_reports(
 
 @dataclass(frozen=True)
 class _Run:
+    """One start of the job. A `basis` is what an output is made from: its arguments and input files."""
+
     spark: SparkSession
     k: int
     store_path: str

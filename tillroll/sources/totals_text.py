@@ -17,18 +17,17 @@ from tillroll.operators.partitioning import shuffle_tasks
 from tillroll.operators.totals import round_cents
 from tillroll.schemas import KEY, MONEY, TEXT, TOTAL, columns
 from tillroll.sources.folders import exists, names_in
-from tillroll.sources.records import REASON, RECORD, with_computed_once
+from tillroll.sources.records import REASON, RECORD, UnreadableInput, with_computed_once
 from tillroll.sources.tables import empty_table
 from tillroll.sources.text import LINE_END, read_lines, restored_as_files, write_lines
 
 RUN = ("run_id", "kind")
 
 
-def write_totals(totals: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
-    """Publish a key and a total, the two columns that are not in `partition_by`, as text."""
-    key, total = (name for name in totals.columns if name not in partition_by)
-    line = F.concat_ws("\t", F.col(key).cast("string"), F.col(total).cast("string"))
-    write_lines(totals.select(*partition_by, line.alias("line")), path, partition_by, replace)
+def write_totals(totals: DataFrame, path: str, replace: bool = False) -> None:
+    """Publish two columns, a key and its total, as text."""
+    key, total = (F.col(name).cast("string") for name in totals.columns)
+    write_lines(totals.select(F.concat_ws("\t", key, total)), path, replace=replace)
 
 
 def read_totals(spark: SparkSession, path: str, total_type: DataType = TOTAL) -> DataFrame:
@@ -63,6 +62,8 @@ def parse_totals(lines: DataFrame) -> DataFrame:
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every `line` of an archive, with its `run_id`, `kind` and `file_name`."""
     if exists(spark, archive) and not names_in(spark, archive, "run_id="):
+        if not read_lines(spark, archive).isEmpty():
+            raise UnreadableInput(f"{archive} holds no folders such as run_id=7/kind=store_profit.")
         return empty_table(spark, columns(run_id=KEY, kind=TEXT, file_name=TEXT, line=TEXT))
     text = spark.read.schema("value string, run_id bigint, kind string").text(archive, lineSep=LINE_END)
     return text.select(

@@ -34,7 +34,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         rows = rows.where(F.col(first_key).between(low, high))
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the keys and a salt. A hot key gets salts in proportion to its share, other keys just one.
+
+    The sample only decides how the work is spread, never what matches. A row's salt comes from its
+    input partition, so that exact copies are spread too and a retried task salts its rows as before.
+    """
+    keys, all_salts = list(keys), _SALTS_PER_PARTITION * shuffle_tasks(rows)
+    hot_keys = F.broadcast(_hot_keys(rows, keys, all_salts))
+    # Null keys match nothing, but would all meet in one task unless they were spread as well.
+    salts = F.when(all_present(*keys), F.coalesce("_salts", F.lit(1))).otherwise(all_salts)
+
+    salted_rows = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = (
+        lookup.where(all_present(*keys))
+        .join(hot_keys, keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
+    )
+    return salted_rows.drop("_salts").join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def range_join(
@@ -71,27 +92,6 @@ def _value_size(field: StructField) -> Column | int:
     return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on the keys and a salt. A hot key gets salts in proportion to its share, other keys just one.
-
-    The sample only decides how the work is spread, never what matches. A row's salt comes from its
-    input partition, so that exact copies are spread too and a retried task salts its rows as before.
-    """
-    all_salts = _SALTS_PER_PARTITION * shuffle_tasks(rows)
-    hot_keys = F.broadcast(_hot_keys(rows, keys, all_salts))
-    # Null keys match nothing, but would all meet in one task unless they were spread as well.
-    salts = F.when(all_present(*keys), F.coalesce("_salts", F.lit(1))).otherwise(all_salts)
-
-    salted_rows = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = (
-        lookup.where(all_present(*keys))
-        .join(hot_keys, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("_salts")
-    )
-    return salted_rows.drop("_salts").join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
 def _hot_keys(rows: DataFrame, keys: list[str], all_salts: int) -> DataFrame:
     """The keys that earn more than one of `all_salts` salts; so there are fewer of them than that."""
     counts = pin(rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows")))

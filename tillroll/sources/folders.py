@@ -85,10 +85,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short new text file."""
+    write_file(spark, path, text.encode())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

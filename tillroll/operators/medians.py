@@ -1,38 +1,21 @@
 """Exact medians of decimals. Spark's own `median` and `percentile` work in floating point."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import lookup_join
-from tillroll.operators.ranking import PLACE, with_places
 
-ONE_TASK_ROWS = 100_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """The most rows that any one key has."""
-    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
-def with_lower_median(df: DataFrame, key: str, value: Column, name: str, group_bound: int) -> DataFrame:
+def with_lower_median(cells: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Give every row, as `name`, the median `value` of its key; of an even number, the lower middle one.
 
-    Keys and values must not be null. `group_bound` is a number of rows that no key exceeds. If it is
-    small, each key is sorted by one task; otherwise the values are ranked in slices.
+    Values must not be null. Each key is sorted in a window, which spills and holds no list. It is meant for
+    cells that are sums already, such as one per store and day, so that a key is no larger for being busy.
     """
-    valued = df.withColumn("_value", value).drop(name)
-    with_median = _in_one_task if group_bound <= ONE_TASK_ROWS else _in_slices
-    return with_median(valued, key, name).drop("_value")
-
-
-def _in_one_task(df: DataFrame, key: str, name: str) -> DataFrame:
-    others = F.struct(*(column for column in df.columns if column not in (key, "_value")))
-    median = F.expr("sort_array(collect_list(_value))[int((count(*) - 1) div 2)]")
-    groups = df.groupBy(key).agg(F.collect_list(others).alias("_rows"), median.alias(name))
-    return groups.select(key, F.inline("_rows"), name)
-
-
-def _in_slices(df: DataFrame, key: str, name: str) -> DataFrame:
-    placed = with_places(df, [F.col("_value").asc()], [key], count="_count")
-    medians = placed.where(f"{PLACE} = (_count + 1) div 2").select(key, F.col("_value").alias(name))
-    return lookup_join(placed.drop(PLACE, "_count"), medians, [key])
+    ordered = Window.partitionBy(key).orderBy("_value")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_lower_half = 2 * F.row_number().over(ordered).cast("bigint") <= F.count("*").over(whole) + 1
+    return (
+        cells.withColumn("_value", value)
+        .withColumn("_lower", F.when(in_lower_half, F.col("_value")))
+        .withColumn(name, F.max("_lower").over(whole))
+        .drop("_value", "_lower")
+    )

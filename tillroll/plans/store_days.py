@@ -4,10 +4,9 @@ the later work depends on how many days it traded, not on how much it sold."""
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.medians import largest_group, with_lower_median
+from tillroll.operators.medians import with_lower_median
 from tillroll.operators.totals import in_date_range, sum_by
 from tillroll.schemas import DAY, PROFIT, STORE, TOTAL
-from tillroll.workspace import pin
 
 
 def store_day_profits(sales: DataFrame) -> DataFrame:
@@ -32,11 +31,10 @@ def unusual_store_days(sales: DataFrame, start: int, end: int, spreads: int = 6,
 
     Stores with fewer than `min_days` days, or with no spread at all, have no usual level to compare with.
     """
-    days_in_range = end - start + 1
     distance = F.abs(F.col("day_profit") - F.col("median_profit")).cast(TOTAL)
     days = store_day_profits(in_date_range(sales, DAY, start, end))
-    days = with_lower_median(days, STORE, F.col("day_profit"), "median_profit", days_in_range)
-    days = with_lower_median(days, STORE, distance, "spread", days_in_range)
+    days = with_lower_median(days, STORE, F.col("day_profit"), "median_profit")
+    days = with_lower_median(days, STORE, distance, "spread")
     return (
         days.withColumn("trading_days", F.count("*").over(Window.partitionBy(STORE)))
         .where((F.col("trading_days") >= min_days) & (F.col("spread") > 0) & (distance > F.col("spread") * spreads))
@@ -50,13 +48,12 @@ def store_profit_adjusted_for_days(sales: DataFrame, start: int, end: int, sweep
     This is Tukey's median polish. A sweep sets each store's level to the median of its days less
     their effects, and then each day's effect to the median of its stores less their levels.
     """
-    cells = pin(store_day_profits(in_date_range(sales, DAY, start, end)))
-    bounds = {STORE: end - start + 1, DAY: largest_group(cells, DAY)}
 
     def median_less(rows: DataFrame, other: str, key: str, name: str) -> DataFrame:
-        return with_lower_median(rows, key, (F.col("day_profit") - F.col(other)).cast(TOTAL), name, bounds[key])
+        return with_lower_median(rows, key, (F.col("day_profit") - F.col(other)).cast(TOTAL), name)
 
-    cells = with_lower_median(cells, STORE, F.col("day_profit"), "median_profit", bounds[STORE])
+    cells = store_day_profits(in_date_range(sales, DAY, start, end))
+    cells = with_lower_median(cells, STORE, F.col("day_profit"), "median_profit")
     cells = cells.withColumn("level", F.col("median_profit"))
     for _ in range(sweeps - 1):
         cells = median_less(cells, "level", DAY, "effect")

@@ -6,7 +6,7 @@ from tillroll.jobs import checks
 from tillroll.plans import deliveries, quality
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_table
 from tillroll.workspace import fresh_folder
 
 

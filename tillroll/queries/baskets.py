@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import baskets
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_dated_sales
 
 
 def frequent_item_sets(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Sets of items of any size that share at least five tickets, and one in a thousand."""
-    return baskets.frequent_item_sets(read_table(spark, data_dir, "store_sales"), start, end)
+    return baskets.frequent_item_sets(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 FREQUENT_ITEM_SETS_SQL = f"""
@@ -31,7 +31,7 @@ FROM held GROUP BY items
 
 def item_association_rules(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Which further item is on at least half of the tickets that hold a set, and how far above chance that is."""
-    return baskets.association_rules(read_table(spark, data_dir, "store_sales"), start, end)
+    return baskets.association_rules(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 ITEM_ASSOCIATION_RULES_SQL = f"""

@@ -7,7 +7,7 @@ from tillroll.measures import ITEM_QUANTITY
 from tillroll.plans import rankings
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, LAST_YEAR, START, K, years
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_dated_sales, read_table
 from tillroll.workspace import fresh_folder
 
 
@@ -15,7 +15,7 @@ def top_stores_by_profit(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """The `k` most profitable stores of a date range."""
-    return rankings.top_stores_by_profit(read_table(spark, data_dir, "store_sales"), k, start, end)
+    return rankings.top_stores_by_profit(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 TOP_STORES_BY_PROFIT_SQL = f"""
@@ -28,7 +28,7 @@ def top_items_by_quantity(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """The `k` items with most units sold in a date range."""
-    return rankings.top_items_by_quantity(read_table(spark, data_dir, "store_sales"), k, start, end)
+    return rankings.top_items_by_quantity(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 TOP_ITEMS_BY_QUANTITY_SQL = f"""
@@ -41,7 +41,7 @@ def top_days_by_profit(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """The `k` most profitable days of a date range."""
-    return rankings.top_days_by_profit(read_table(spark, data_dir, "store_sales"), k, start, end)
+    return rankings.top_days_by_profit(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 TOP_DAYS_BY_PROFIT_SQL = f"""
@@ -54,7 +54,7 @@ def full_item_ranking_report(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
     """Rank and print every item by units sold, as one report over many files."""
-    sales = read_table(spark, data_dir, "store_sales")
+    sales = read_dated_sales(spark, data_dir, start, end)
     return print_full_ranking(sales, ITEM_QUANTITY, start, end, output or fresh_folder(spark, "item_ranking"))
 
 
@@ -69,7 +69,7 @@ def top_items_per_store(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """Each store's own `k` best sellers."""
-    return rankings.top_items_per_store(read_table(spark, data_dir, "store_sales"), k, start, end)
+    return rankings.top_items_per_store(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 TOP_ITEMS_PER_STORE_SQL = f"""
@@ -82,7 +82,7 @@ def top_stores_per_month(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
     """Print the store ranking of every month in a date range; a rerun replaces only its own months."""
-    sales = read_table(spark, data_dir, "store_sales")
+    sales = read_dated_sales(spark, data_dir, start, end)
     return print_monthly_store_rankings(sales, k, start, end, output or fresh_folder(spark, "monthly_rankings"))
 
 
@@ -99,7 +99,7 @@ def worst_store_item_losses(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """The `k` pairs of store and item that lose most money."""
-    return rankings.worst_store_item_losses(read_table(spark, data_dir, "store_sales"), k, start, end)
+    return rankings.worst_store_item_losses(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 WORST_STORE_ITEM_LOSSES_SQL = f"""
@@ -126,7 +126,7 @@ ITEM_RANK_CHANGES_SQL = sql.rank_changes(
 
 def item_share_classes(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """How far down the item ranking one must go to cover 80% and 95% of all units."""
-    return rankings.item_share_classes(read_table(spark, data_dir, "store_sales"), start, end)
+    return rankings.item_share_classes(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 ITEM_SHARE_CLASSES_SQL = f"""

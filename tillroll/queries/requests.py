@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.publications import answer_ranking_requests, answer_store_requests
 from tillroll.queries import sql_parts as sql
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_table
 from tillroll.workspace import fresh_folder
 
 

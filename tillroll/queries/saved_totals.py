@@ -7,9 +7,9 @@ from tillroll.jobs import saved_totals as jobs
 from tillroll.measures import STORE_PROFIT
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_line_table, read_table
 from tillroll.sources.text import read_lines, restored_as_files
 from tillroll.sources.totals_text import read_archive, restored_as_archive
+from tillroll.sources.warehouse import read_dated_sales, read_line_table, read_table
 from tillroll.workspace import fresh_folder
 
 _RUN_TOTALS = f"""(
@@ -20,7 +20,7 @@ def save_range_totals(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
     """Save every store's, item's and day's total for a date range as text, for later ranking."""
-    sales = read_table(spark, data_dir, "store_sales")
+    sales = read_dated_sales(spark, data_dir, start, end)
     return jobs.save_range_totals(sales, start, end, output or fresh_folder(spark, "range_totals"))
 
 

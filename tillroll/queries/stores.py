@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import store_days, stores
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.tables import write_table
+from tillroll.sources.warehouse import read_dated_sales, read_table
 from tillroll.workspace import fresh_folder
 
 _STORE_TOTALS = sql.with_employees(sql.profits("ss_store_sk"))
@@ -24,7 +25,7 @@ def store_profit_with_employees(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
     """The first `k` stores by key that did not break even, with profit and head count."""
-    return stores.store_profit_with_employees(*_sales_and_store(spark, data_dir), k, start, end)
+    return stores.store_profit_with_employees(*_sales_and_store(spark, data_dir, start, end), k, start, end)
 
 
 STORE_PROFIT_WITH_EMPLOYEES_SQL = f"""
@@ -37,7 +38,7 @@ def store_profit_employees_outer(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END
 ) -> DataFrame:
     """Profit and head count of every store known to either side, including those the report hides."""
-    return stores.store_profit_employees_outer(*_sales_and_store(spark, data_dir), start, end)
+    return stores.store_profit_employees_outer(*_sales_and_store(spark, data_dir, start, end), start, end)
 
 
 STORE_PROFIT_EMPLOYEES_OUTER_SQL = f"""
@@ -50,7 +51,7 @@ FROM {sql.profits("ss_store_sk")} FULL JOIN {sql.head_counts()} ON ss_store_sk =
 
 def store_profit_per_employee(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """All staffed stores ranked by profit per employee."""
-    return stores.store_profit_per_employee(*_sales_and_store(spark, data_dir), start, end)
+    return stores.store_profit_per_employee(*_sales_and_store(spark, data_dir, start, end), start, end)
 
 
 STORE_PROFIT_PER_EMPLOYEE_SQL = f"""
@@ -64,7 +65,7 @@ FROM (SELECT *, above // below - (above % below < 0)::INTEGER AS cents
 
 def profit_rollup_by_state(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Profit and head count per store, with subtotals per state and a total for the chain."""
-    return stores.profit_rollup_by_state(*_sales_and_store(spark, data_dir), start, end)
+    return stores.profit_rollup_by_state(*_sales_and_store(spark, data_dir, start, end), start, end)
 
 
 PROFIT_ROLLUP_BY_STATE_SQL = f"""
@@ -79,7 +80,7 @@ GROUP BY ROLLUP (s_state, ss_store_sk) HAVING count(*) > 0
 
 def profit_by_physical_store(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Shops ranked by profit, uniting the keys that a refitted shop has had."""
-    return stores.profit_by_physical_store(*_sales_and_store(spark, data_dir), start, end)
+    return stores.profit_by_physical_store(*_sales_and_store(spark, data_dir, start, end), start, end)
 
 
 PROFIT_BY_PHYSICAL_STORE_SQL = f"""
@@ -108,7 +109,7 @@ WINDOW by_day AS (PARTITION BY ss_store_sk ORDER BY ss_sold_date_sk::HUGEINT)
 
 def unusual_store_days(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Days whose profit is far from their store's usual, such as those with a mis-keyed price."""
-    return store_days.unusual_store_days(read_table(spark, data_dir, "store_sales"), start, end)
+    return store_days.unusual_store_days(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 UNUSUAL_STORE_DAYS_SQL = f"""
@@ -124,7 +125,7 @@ def store_profit_adjusted_for_days(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END
 ) -> DataFrame:
     """Each store's typical daily profit, with good and bad trading days taken out."""
-    return store_days.store_profit_adjusted_for_days(read_table(spark, data_dir, "store_sales"), start, end)
+    return store_days.store_profit_adjusted_for_days(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 STORE_PROFIT_ADJUSTED_FOR_DAYS_SQL = f"""
@@ -143,5 +144,5 @@ FROM cells JOIN levels USING (ss_store_sk) WHERE sweep = 10 GROUP BY ss_store_sk
 """
 
 
-def _sales_and_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "store_sales"), read_table(spark, data_dir, "store")
+def _sales_and_store(spark: SparkSession, data_dir: str, start: int, end: int) -> tuple[DataFrame, DataFrame]:
+    return read_dated_sales(spark, data_dir, start, end), read_table(spark, data_dir, "store")

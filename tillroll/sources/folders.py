@@ -5,7 +5,8 @@ As for Spark's streaming checkpoints, this needs a file system on which renaming
 Output of earlier runs is never deleted: what is replaced moves to `_superseded`, beside its old place.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -15,6 +16,13 @@ from pyspark.sql import functions as F
 
 SUPERSEDED = "_superseded"
 
+_BASIS_NOTE = "_MADE_FROM"
+_ARGUMENTS_NOTE = "_ARGUMENTS"
+
+
+class ChangedArguments(ValueError):
+    """A job that carries on from its last run was started with other arguments."""
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -22,6 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of `path`, with its file system and from the root."""
+    return _locate(spark, path)[1].toString()
+
+
 def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The sorted names in `folder` that start with `prefix`; none if there is no such folder."""
     system, location = _locate(spark, folder)
@@ -110,6 +129,25 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def bring_up_to_date(spark: SparkSession, path: str, basis: str, write: Callable[[str], None]) -> None:
+    """Publish at `path` what `write` puts into a draft folder, unless `path` was made from the same `basis`."""
+    if read_note(spark, f"{path}/{_BASIS_NOTE}") != basis:
+        with publishing(spark, path, replace=True) as draft:
+            write(draft)
+            write_note(spark, f"{draft}/{_BASIS_NOTE}", basis)
+
+
+def require_same_arguments(spark: SparkSession, folder: str, arguments: Mapping[str, object]) -> None:
+    """Note `arguments` in `folder` the first time, and later raise `ChangedArguments` unless they are the same."""
+    path, given = f"{folder}/{_ARGUMENTS_NOTE}", json.dumps(arguments, sort_keys=True)
+    noted = read_note(spark, path)
+    if noted is None:
+        with publishing(spark, path) as draft:
+            write_note(spark, draft, given)
+    elif noted != given:
+        raise ChangedArguments(f"{folder} was started with {noted} and cannot go on with {given}.")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A short text that changes when a file under `path` is added, removed or rewritten. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -40,8 +40,8 @@ def read_sales(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_sales_between(spark: SparkSession, table: str, start: int, end: int) -> DataFrame:
-    """The sales dated `start` to `end`. Only the folders of those years are opened."""
-    years = F.col(YEAR).between(day_of(start).year, day_of(end).year)
+    """The sales dated `start` to `end`. If the table has year folders, only those of these years are opened."""
+    years = F.col(YEAR).between(day_of(start).year, day_of(end).year) | F.col(YEAR).isNull()
     return in_date_range(_read(spark, table).where(years), DAY, start, end).drop(YEAR)
 
 

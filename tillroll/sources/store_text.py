@@ -20,8 +20,12 @@ def parse_stores(lines: DataFrame, columns: Sequence[str] = tuple(STORES.names))
 
 
 def parse_head_counts(lines: DataFrame) -> DataFrame:
-    """The same for just the key and the head count. The reports pass over empty lines."""
-    return parse_stores(_not_empty(lines), _REPORT_FIELDS)
+    """The same for just the key and the head count.
+
+    The reports pass over empty lines, and over lines whose head count is empty, whatever their key.
+    """
+    stores = parse_stores(_not_empty(lines), _REPORT_FIELDS)
+    return stores.where(F.col(HEAD_COUNT).isNotNull() | STORE_LAYOUT.unreadable(HEAD_COUNT))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

@@ -1,34 +1,20 @@
-"""Parquet tables: the warehouse's inputs, and outputs that are written once or grow by batches."""
+"""Parquet tables that are written once or grow by batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillroll.schemas import TABLES
 from tillroll.sources import folders
+from tillroll.workspace import shared_folder
 
 # A stream that is far behind catches up in batches of this size, each of which is kept if it is stopped.
 STREAM_BATCH_BYTES = 256 * 1024**3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The warehouse table `name`, from the file or folder `<data_dir>/<name>.parquet`."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of lines that does not say which files they came from, with its own as their `file_name`."""
-    return read_table(spark, data_dir, name).select("*", "_metadata.file_name")
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream: first the files it has, then those that are added."""
-    # A plain path would have to be a folder, whereas a pattern may match a single file.
-    return file_stream_reader(spark).schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every file. Spark's default skips one that is dated a week before the newest."""
     return spark.readStream.options(maxBytesPerTrigger=STREAM_BATCH_BYTES, maxFileAge="36500d")
@@ -37,7 +23,25 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
     """Publish `df` at `path`, whole or not at all, and return it as read from there."""
     _publish(df, path, partition_by, replace)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    return written.select(*df.columns) if partition_by else written
+
+
+@contextmanager
+def loop_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that saves one step of a loop in the shared folder, for the length of the block.
+
+    A checkpoint would keep Spark's estimate of the step's size. Each join multiplies these, until after a few
+    steps working out the numbers takes longer than the job. A table starts afresh from its real size.
+    """
+    with folders.scratch_in(spark, shared_folder(spark)) as scratch:
+        paths = (f"{scratch}/{step}" for step in count())
+
+        def save(df: DataFrame) -> DataFrame:
+            df.write.parquet(path := next(paths))
+            return spark.read.schema(df.schema).parquet(path)
+
+        yield save
 
 
 def batch_path(table: str, batch: str | int) -> str:

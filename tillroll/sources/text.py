@@ -3,9 +3,10 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import in_place_order
 from tillroll.sources import folders
 from tillroll.sources.tables import file_stream_reader
@@ -18,9 +19,28 @@ _RETURN = "\r"
 REPORT_LINE = "report_line"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file or folder, with its `file_name` and the time the file was `delivered_at`."""
-    return _with_origin(spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True))
+def read_lines(spark: SparkSession, path: str, *file_facts: str) -> DataFrame:
+    """Every `line` of a file, folder or glob pattern, plain or compressed, with its `file_name`.
+
+    A file counts as `delivered_at` the time that it was last modified. `file_facts` adds fields of Spark's `_metadata`.
+    """
+    text = spark.read.text(path, lineSep=LINE_END, recursiveFileLookup=True)
+    return _with_origin(text, *(f"_metadata.{name}" for name in file_facts))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same with the `file_path`, and the line's number in that file, from 1, as `line_id`.
+
+    A large file is read in blocks by many tasks, so a first pass counts the lines of each block.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = read_lines(spark, path, *block).withColumn("_position", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum("_lines").over(earlier)) - F.col("_first") + 1
+    blocks = lines.groupBy(*block).agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
+    numbered = lookup_join(lines, blocks.select(*block, shift.alias("_shift")), block, "left")
+    line_id = (F.col("_position") + F.col("_shift")).alias("line_id")
+    return numbered.select("file_path", "file_name", "delivered_at", line_id, "line")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +68,7 @@ def restored_as_files(lines: DataFrame, partition_by: Sequence[str] = ()) -> Ite
     """
     spark = lines.sparkSession
     with folders.scratch_in(spark, shared_folder(spark)) as folder:
-        lines.select(*partition_by, _stored_line()).write.partitionBy(*partition_by).text(folder)
+        lines.select(*partition_by, stored_line()).write.partitionBy(*partition_by).text(folder)
         yield folder
 
 
@@ -57,21 +77,22 @@ def mirror_as_files(lines: DataFrame, folder: str) -> str:
 
     This is for jobs that remember which files they have read: another call adds only the table's new lines.
     """
-    writer = lines.select(_stored_line()).writeStream.trigger(availableNow=True)
+    writer = lines.select(stored_line()).writeStream.trigger(availableNow=True)
     writer.start(f"{folder}/files", "text", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
     return f"{folder}/files"
 
 
-def _stored_line() -> Column:
+def stored_line() -> Column:
     """`line` as it must be written to be read back exactly: a final carriage return needs another after it."""
     line = F.col("line")
     return F.when(line.endswith(_RETURN), F.concat(line, F.lit(_RETURN))).otherwise(line)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, *details: str) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.when(line.endswith(_RETURN), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        *details,
     )

@@ -1,5 +1,7 @@
 """Tables that are restated as a whole, such as running totals and leaderboards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -33,20 +35,23 @@ class VersionedTable:
         """Whether any version has been published."""
         return self.next_version() > 0
 
+    def current_folder(self) -> str | None:
+        """The folder of the current version, if there is one."""
+        return self._folder(self.next_version() - 1) if self.exists() else None
+
     def read(self) -> DataFrame:
         """The current version. If the schema is known, a table that was never published reads as empty."""
-        current = self.next_version() - 1
-        if current >= 0:
+        if folder := self.current_folder():
             reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
-            return reader.parquet(self._folder(current))
+            return reader.parquet(folder)
         if self._schema is None:
             raise FileNotFoundError(f"No version of {self._path} has been published.")
         return empty_table(self._spark, self._schema)
 
-    def publish(self, df: DataFrame) -> DataFrame:
+    def publish(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the current version, and return it as read from there."""
         folder = self._folder(self.next_version())
-        published = write_table(df, folder)
+        published = write_table(df, folder, partition_by)
         self._published.append(folder)
         if len(self._published) > _VERSIONS_KEPT:
             folders.remove_own(self._spark, self._published.pop(0))

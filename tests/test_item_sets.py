@@ -3,10 +3,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
-
 from tests.builders import frame
-from tillroll.operators import item_sets
 from tillroll.operators.item_sets import frequent_sets
 
 
@@ -19,9 +16,7 @@ def mine(spark, baskets, min_baskets, min_share=Fraction(0), more_rows=()):
     return counts
 
 
-@pytest.mark.parametrize("page", [2_000_000, 60])
-def test_agrees_with_counting_every_subset(spark, monkeypatch, either_size, page):
-    monkeypatch.setattr(item_sets, "CANDIDATES_PER_PASS", page)
+def test_agrees_with_counting_every_subset(spark, either_size):
     chance = random.Random(3)
     items = [-4, 0, 2, 10, 11, 12, 13, 14, 2**40, 2**63 - 1]
     baskets = [chance.choices(items, range(1, 11), k=chance.randint(1, 12)) for _ in range(300)]
@@ -45,6 +40,5 @@ def test_a_basket_of_every_frequent_item_counts(spark):
     assert found == {(item,): 5 for item in range(1500)} | {tuple(pair): 5 for pair in pairs}
 
 
-def test_baskets_are_counted_across_batches(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 9)
-    assert mine(spark, [[1, 2]] * 500 + [[1]], 5) == {(1,): 501, (2,): 500, (1, 2): 500}
+def test_equal_baskets_each_count_and_repeats_within_one_do_not(spark):
+    assert mine(spark, [[1, 2]] * 500 + [[1, *[3] * 9]], 5) == {(1,): 501, (2,): 500, (1, 2): 500}

@@ -1,119 +1,74 @@
-"""Exact frequent item sets, found size by size while the baskets stay where they are.
+"""Exact frequent item sets, grown size by size inside the baskets that hold them.
 
-MLlib's FP-growth sends all the baskets of an item to one task, as a tree that is as deep as the
-longest basket; a basket of a few hundred frequent items brings the executor down. This module uses
-count distribution instead (Agrawal and Shafer, 1996): each task counts the candidates in its own
-baskets, using one bit per basket and item, and only the counts are shuffled.
+MLlib's FP-growth sends all the baskets of an item to one task, as a tree that is as deep as the longest
+basket; a basket of a few hundred frequent items brings the executor down. Here the baskets stay where they
+are. Each is projected on the frequent sets that it holds: a `start`, and the `rest` of its items that could
+extend that start. So candidates are made and pruned by the tasks, exist only if some basket has them, and
+only their counts are shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.totals import require_present
+from tillroll.sources.tables import loop_tables
 from tillroll.workspace import pin
 
-# Candidates are broadcast in pages of about this many; more of them mean more passes, never fewer results.
-CANDIDATES_PER_PASS = 2_000_000
-
-_SETS_PER_FETCH = 1_000_000
-_BATCHES_PER_BITMAP = 8
-
-# A frequent set, and the items of which any one may extend it.
-Stem = tuple[np.ndarray, np.ndarray]
-
 
 def frequent_sets(df: DataFrame, basket: str, item: str, min_baskets: int, min_share: Fraction) -> DataFrame:
     """Every set of integer items that lies in at least `min_baskets` baskets and `min_share` of them all.
 
     Returns `items` in ascending order, the number of `baskets` holding them, and `all_baskets`.
     """
-    contents = pin(require_present(df, basket, item).select(basket, F.col(item).cast("bigint")).distinct())
+    contents = require_present(df, basket, item).select(basket, F.col(item).cast("bigint"))
     all_baskets = contents.select(basket).distinct().count()
-    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(min_share * all_baskets), 1)
+    least = max(min_baskets, math.ceil(min_share * all_baskets), 1)
 
-    singles = pin(contents.groupBy(item).agg(F.count("*").alias("baskets")).where(is_frequent))
-    # No basket can hold more frequent items than the mean basket size over `min_share`.
-    baskets = pin(
-        lookup_join(contents, singles.select(item), [item], "semi")
-        .groupBy(basket)
-        .agg(F.collect_list(item).alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
+    projected, levels = pin(_distinct_baskets(contents, basket, item, least)), []
+    with loop_tables(df.sparkSession) as save:
+        while True:
+            candidates = projected.select("start", F.explode("rest").alias("last"), "baskets")
+            counts = candidates.groupBy("start", "last").agg(F.sum("baskets").alias("baskets"))
+            levels.append(save(counts.where(F.col("baskets") >= least)))
+            if levels[-1].isEmpty():
+                break
+            projected = _grown(projected if len(levels) == 1 else _pruned(projected, levels[-1]))
+        sets = reduce(DataFrame.union, levels).select(F.array_append("start", F.col("last")).alias("items"), "baskets")
+        return pin(sets).withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))
 
-    levels = [singles.select(F.array(item).alias("items"), "baskets")]
-    while True:
-        long_enough = baskets.where(F.size("items") > len(levels))
-        found = [pin(_count(long_enough, page).where(is_frequent)) for page in _candidate_pages(levels[-1])]
-        if not found:
-            return reduce(DataFrame.union, levels).withColumn("all_baskets", F.lit(all_baskets).cast("bigint"))
-        levels.append(reduce(DataFrame.union, found))
 
+def _distinct_baskets(contents: DataFrame, basket: str, item: str, least: int) -> DataFrame:
+    """The baskets projected on the empty set, without items that have too few rows, and equal ones counted together.
 
-def _candidate_pages(level: DataFrame) -> Iterator[list[Stem]]:
-    """The next larger candidates: a frequent set plus the last item of a later set that starts alike."""
-    families = (
-        level.groupBy(F.slice("items", 1, F.size("items") - 1).alias("start"))
-        .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
-        .where(F.size("endings") > 1)
-        .coalesce(level.count() // _SETS_PER_FETCH + 1)
+    That leaves at most as many items as a basket has rows on average, divided by the least share.
+    """
+    common = contents.groupBy(item).count().where(F.col("count") >= least).select(item)
+    return (
+        lookup_join(contents, common, [item], "semi")
+        .groupBy(basket)
+        .agg(F.sort_array(F.collect_set(item)).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"))
+        .withColumn("start", F.array().cast("array<bigint>"))
     )
-    page, candidates = [], 0
-    for family in families.toLocalIterator():
-        endings = np.array(family.endings, dtype=np.int64)
-        for position in range(1, len(endings)):
-            stem = np.array([*family.start, endings[position - 1]], dtype=np.int64)
-            page.append((stem, endings[position:]))
-            candidates += len(endings) - position
-            if candidates >= CANDIDATES_PER_PASS:
-                yield page
-                page, candidates = [], 0
-    if page:
-        yield page
-
-
-def _count(baskets: DataFrame, page: list[Stem]) -> DataFrame:
-    """The number of baskets that hold each candidate of the page, for those that occur at all."""
-    stems, extensions = zip(*page)
-    bounds = np.cumsum([0, *map(len, extensions)])
-    shared = baskets.sparkSession.sparkContext.broadcast((np.stack(stems), np.concatenate(extensions), bounds))
 
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stems, extensions, bounds = shared.value
-        wanted = np.union1d(stems, extensions)
-        stem_rows, extension_rows = np.searchsorted(wanted, stems), np.searchsorted(wanted, extensions)
-        counts = np.zeros(len(extensions), dtype=np.int64)
 
-        def bitmap(lists: pa.ListArray) -> np.ndarray:
-            """One row of 64-bit words per wanted item, with a bit set for each basket that holds it."""
-            items, holders = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-            is_wanted = np.isin(items, wanted)
-            rows, holders = np.searchsorted(wanted, items[is_wanted]), holders[is_wanted].astype(np.uint64)
-            bits = np.zeros((len(wanted), len(lists) // 64 + 1), dtype=np.uint64)
-            np.bitwise_or.at(bits, (rows, holders // 64), np.uint64(1) << holders % 64)
-            return bits
+def _pruned(projected: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep in each rest only the items that have just been found frequent together with its start."""
+    families = level.groupBy("start").agg(F.collect_list("last").alias("endings")).where(F.size("endings") > 1)
+    rest = F.sort_array(F.array_intersect("endings", "rest")).alias("rest")
+    return lookup_join(projected.where(F.size("rest") > 1), families, ["start"]).select("start", rest, "baskets")
 
-        while chunk := [batch["items"] for batch in islice(batches, _BATCHES_PER_BITMAP)]:
-            bits = bitmap(pa.concat_arrays(chunk))
-            for stem, low, high in zip(stem_rows, bounds, bounds[1:]):
-                holders = np.bitwise_and.reduce(bits[stem])
-                occupied = np.flatnonzero(holders)
-                together = bits[extension_rows[low:high, None], occupied] & holders[occupied]
-                counts[low:high] += np.bitwise_count(together).sum(axis=1, dtype=np.int64)
 
-        seen = np.flatnonzero(counts)
-        sets = np.column_stack([stems[np.searchsorted(bounds, seen, side="right") - 1], extensions[seen]])
-        items = pa.ListArray.from_arrays(np.arange(len(seen) + 1) * sets.shape[1], sets.ravel())
-        yield pa.record_batch({"items": items, "baskets": counts[seen]})
-
-    counted = baskets.mapInArrow(count_in_task, "items array<bigint>, baskets bigint")
-    return counted.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+def _grown(projected: DataFrame) -> DataFrame:
+    """Move each item of a rest to the start in turn; the items after it are the new rest."""
+    return projected.select("*", F.posexplode("rest").alias("index", "last")).select(
+        F.array_append("start", F.col("last")).alias("start"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        "baskets",
+    )

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import rows_of
@@ -57,9 +58,10 @@ def test_heavy_returns_do_not_crowd_out_small_sellers(spark):
     assert_best_sellers(rows_of(plans.approx_top_items(sales, K, 1, 1)), totals, sum(map(abs, totals.values())))
 
 
-def test_a_summary_stays_within_its_size_and_error(spark, configure):
+@pytest.mark.parametrize("tasks", [1, 16, 256])
+def test_a_summary_stays_within_its_size_and_error(spark, configure, tasks):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
-    rows = spark.range(0, 30_000, numPartitions=3).selectExpr(
+    rows = spark.range(0, 30_000, numPartitions=tasks).selectExpr(
         "if(id % 3 = 0, id % 30, id) AS key", "pmod(hash(id), 30) - 10 AS weight"
     )
     totals, weight = Counter(), 0
@@ -67,7 +69,7 @@ def test_a_summary_stays_within_its_size_and_error(spark, configure):
         totals[key] += amount
         weight += abs(amount)
     summary = dict(heavy_totals(rows, "key", "weight", "total", capacity=100).collect())
-    assert 100 <= len(summary) <= 300
+    assert len(summary) == 100
     assert all(abs(summary.get(key, 0) - total) <= weight / 100 for key, total in totals.items())
 
 
@@ -124,9 +126,15 @@ def test_the_sample_is_a_tenth_even_of_exact_copies(spark, data_dir):
     assert sum(close) >= 0.95 * len(close)
 
 
-def test_the_sample_depends_on_the_seed_and_not_on_the_tasks(spark, test_data, configure):
-    data_dir = str(test_data / "sf0.1")
+def test_the_sample_depends_on_the_seed_and_not_on_the_files(spark, test_data, tmp_path):
+    data_dir = str(test_data / "sf0.01")
+    reordered = pq.read_table(f"{data_dir}/store_sales.parquet").sort_by("ss_item_sk")
+    pq.write_to_dataset(reordered, tmp_path / "store_sales.parquet", max_rows_per_file=4_000, row_group_size=4_000)
     first = rows_of(estimates.sampled_store_profit(spark, data_dir))
-    configure("spark.sql.files.openCostInBytes", "1g")
-    assert rows_of(estimates.sampled_store_profit(spark, data_dir)) == first
+    assert rows_of(estimates.sampled_store_profit(spark, str(tmp_path))) == first
     assert rows_of(estimates.sampled_store_profit(spark, data_dir, seed=1)) != first
+
+
+def test_each_of_very_many_copies_has_one_draw(spark):
+    sales = spark.range(250_001).selectExpr("1 AS ss_sold_date_sk", "1 AS ss_store_sk", "0.50 AS ss_net_profit")
+    assert rows_of(plans.sampled_store_profit(sales, 1, 1, one_in=1)) == [(1, 250_001, "125000.50")]

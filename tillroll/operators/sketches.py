@@ -1,5 +1,6 @@
 """Mergeable summaries of bounded size."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # 2^14 registers: a standard error of 0.8%, and all but exact below about 1,500 values.
 _DISTINCT_REGISTER_BITS = 14
 
+_SUMMARIES_PER_MERGE = 64
+
 
 def distinct_sketch(column: str) -> Column:
     """An aggregate that summarises the different non-null values of a column in at most 16 KB."""
@@ -26,14 +29,17 @@ def distinct_estimate(sketch: Column) -> Column:
 
 
 def heavy_totals(df: DataFrame, key: str, weight: str, total: str, capacity: int) -> DataFrame:
-    """Estimate the sums of a signed integer `weight` per integer `key`, keeping `capacity` keys per task.
+    """Estimate the sums of a signed integer `weight` per integer `key`, in a summary of `capacity` keys.
 
     This is the Misra-Gries summary with signs. When a task holds too many keys, it keeps the heaviest
     and moves their sums toward zero by the heaviest sum dropped. Each such step removes over `capacity`
     times as much absolute weight as it takes from any one key. With W the sum of all absolute weights,
     every estimate is therefore within W / `capacity` of the truth, counting 0 for keys that are not
-    listed. At least `capacity` keys are listed, or all of them. Neither column may be null.
+    listed. Exactly `capacity` keys are listed, or all of them. Neither column may be null.
+
+    A summary is itself weighted rows, so those of the tasks are merged in a tree by the very same step.
     """
+    schema = f"{key} bigint, {total} bigint"
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = sums = np.empty(0, dtype=np.int64)
@@ -41,7 +47,7 @@ def heavy_totals(df: DataFrame, key: str, weight: str, total: str, capacity: int
             merged = pa.table(
                 {
                     "key": np.concatenate([keys, batch[key].to_numpy()]),
-                    "weight": np.concatenate([sums, batch[weight].to_numpy()]),
+                    "weight": np.concatenate([sums, batch[total].to_numpy()]),
                 }
             )
             summed = merged.group_by("key", use_threads=False).aggregate([("weight", "sum")])
@@ -52,5 +58,9 @@ def heavy_totals(df: DataFrame, key: str, weight: str, total: str, capacity: int
                 keys, sums = keys[kept], sums[kept] - np.sign(sums[kept]) * heaviest_dropped
         yield pa.record_batch({key: keys, total: sums})
 
-    summaries = df.select(key, weight).mapInArrow(summarise, f"{key} bigint, {total} bigint")
-    return summaries.groupBy(key).agg(F.sum(total).alias(total))
+    weighted = df.select(key, F.col(weight).alias(total))
+    summaries, tasks = weighted.mapInArrow(summarise, schema), weighted.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
+        summaries = summaries.repartition(tasks, key).sortWithinPartitions(key, total).mapInArrow(summarise, schema)
+    return summaries

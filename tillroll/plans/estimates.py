@@ -1,6 +1,6 @@
 """Answers within a stated error, from sketches and samples whose size does not follow the sales."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, to_cents
@@ -18,6 +18,9 @@ _ITEM_COUNTERS = 4096
 _QUANTILE_SKETCH_SIZE = 1024
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# The draws for very many like rows are spread over the tasks in stretches of this length.
+_DRAWS_PER_ROW = 100_000
+
 
 def approx_top_items(sales: DataFrame, k: int, start: int, end: int) -> DataFrame:
     """The `k` best sellers by units that are off by at most 1/4096 of all units sold and returned."""
@@ -70,18 +73,22 @@ def items_sold_per_request(summaries: DataFrame, requests: DataFrame) -> DataFra
     return requests.join(sold, list(RANGE), "left").select("request_id", "quantity", "items_sold").fillna(0)
 
 
-def sampled_store_profit(
-    sales: DataFrame, row_identity: Column, start: int, end: int, one_in: int = 10, seed: int = 0
-) -> DataFrame:
+def sampled_store_profit(sales: DataFrame, start: int, end: int, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Every store's profit, estimated from a sample that takes each row with a chance of one in `one_in`.
 
-    The draw is a hash of `row_identity`, which must tell even exact copies apart. Unlike `sample`, it
-    picks the same rows however the input is split into tasks.
+    Rows of one store with one profit are alike to the estimate. Each is drawn by a hash of the seed, those
+    two values and its number among them. So the sample does not depend on files, tasks or the order of rows.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), row_identity, DAY, STORE), F.lit(one_in)) == 0
-    sample_profit = F.coalesce(F.sum(F.when(F.col("drawn"), F.col(PROFIT))), F.lit(0))
+    alike = counted_sales(sales, start, end, STORE, PROFIT).groupBy(STORE, PROFIT).agg(F.count("*").alias("rows"))
+    first = F.explode(F.sequence(F.lit(1), "rows", F.lit(_DRAWS_PER_ROW)))
+    stretches = alike.withColumn("first", first).repartition(STORE, PROFIT, "first")
+    numbers = F.sequence("first", F.least(F.col("first") + (_DRAWS_PER_ROW - 1), "rows"))
+    drawn = F.filter(numbers, lambda number: F.xxhash64(F.lit(seed), STORE, PROFIT, number) % one_in == 0)
     return (
-        counted_sales(sales.withColumn("drawn", drawn), start, end, STORE, PROFIT)
+        stretches.withColumn("drawn", F.size(drawn))
         .groupBy(STORE)
-        .agg(F.count_if("drawn").alias("sampled_rows"), (sample_profit * one_in).cast(TOTAL).alias("estimated_profit"))
+        .agg(
+            F.sum("drawn").alias("sampled_rows"),
+            (F.sum(F.col(PROFIT) * F.col("drawn")).cast(TOTAL) * one_in).cast(TOTAL).alias("estimated_profit"),
+        )
     )

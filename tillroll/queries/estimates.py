@@ -1,31 +1,31 @@
 """Estimates from sketches and samples. No SQL fixes their rows, so the tests check their error bounds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans import estimates
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.tables import write_table
+from tillroll.sources.warehouse import read_dated_sales, read_table
 from tillroll.workspace import fresh_folder
 
 
 def approx_top_items(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END
 ) -> DataFrame:
-    """The `k` best sellers from summaries of bounded size, without a total for every item."""
-    return estimates.approx_top_items(read_table(spark, data_dir, "store_sales"), k, start, end)
+    """The `k` best sellers from a summary of bounded size, without a total for every item."""
+    return estimates.approx_top_items(read_dated_sales(spark, data_dir, start, end), k, start, end)
 
 
 def approx_customers_per_store(spark: SparkSession, data_dir: str, *, start: int = START, end: int = END) -> DataFrame:
     """Each store's profit with its estimated numbers of different customers and tickets."""
-    return estimates.approx_customers_per_store(read_table(spark, data_dir, "store_sales"), start, end)
+    return estimates.approx_customers_per_store(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 def approx_profit_quantiles_per_store(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END
 ) -> DataFrame:
     """How profit per sale is spread in each store, to tell steady earners from a few lucky sales."""
-    return estimates.approx_profit_quantiles_per_store(read_table(spark, data_dir, "store_sales"), start, end)
+    return estimates.approx_profit_quantiles_per_store(read_dated_sales(spark, data_dir, start, end), start, end)
 
 
 def approx_items_sold_per_request(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
@@ -39,6 +39,4 @@ def sampled_store_profit(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, seed: int = 0
 ) -> DataFrame:
     """Preview store profits from a repeatable tenth of the sales."""
-    place_in_file = F.struct("_metadata.file_name", "_metadata.row_index")
-    sales = read_table(spark, data_dir, "store_sales")
-    return estimates.sampled_store_profit(sales, place_in_file, start, end, seed=seed)
+    return estimates.sampled_store_profit(read_dated_sales(spark, data_dir, start, end), start, end, seed=seed)

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
-from tillroll.operators.medians import largest_group, with_lower_median
-from tillroll.operators.ranking import by_total, contenders, first_k, top_k, with_places, with_running_total
+from tillroll.operators.medians import with_lower_median
+from tillroll.operators.ranking import by_total, first_k, top_k, with_places, with_running_total
 
 CHANCE = random.Random(1)
 GROUPS = [None, 1, 2, 3]
@@ -47,15 +47,6 @@ def test_each_group_has_its_own_places(totals, either_size, k):
     assert set(rows_of(top_k(totals, "key", "total", k, ["shop"]))) == expected
 
 
-def test_contenders_hold_all_rows_within_each_limit_and_few_others(spark, either_size):
-    limits = {1: 1, 2: 40, 3: 700, 4: 5000}
-    rows = [(shop, key, (key - 500) ** 3 // 50, limit) for shop, limit in limits.items() for key in range(1000)]
-    totals = frame(spark, "shop int, key bigint, total decimal(28,2), most int", rows)
-    kept = {(row.shop, row.key) for row in contenders(totals, "total", "most", ["shop"]).collect()}
-    needed = {row[:2] for shop, limit in limits.items() for row in ranked(r for r in rows if r[0] == shop)[:limit]}
-    assert needed <= kept and len(kept) < len(needed) + 50
-
-
 def test_running_totals_cross_slices(totals, as_if_large):
     amounts = [row[2] for row in ranked(ROWS)]
     result = rows_of(with_running_total(totals, by_total("key", "total"), "total"))
@@ -69,10 +60,9 @@ def test_a_ranking_that_is_one_long_tie_is_still_spread(spark, as_if_large):
     assert sum(task[2] for task in tasks) == sum(range(40_001))
 
 
-def test_lower_medians_are_exact(spark, either_size):
+def test_lower_medians_are_exact(spark):
     groups = {1: [5], 2: [4, 9], 3: [7, 7, 1], 4: [10**25 + n for n in range(100)], 5: [3] * 50 + [8] * 50}
     rows = sorted((key, number) for key, numbers in groups.items() for number in numbers)
     values = frame(spark, "key int, value decimal(28,0)", rows)
-    assert largest_group(values, "key") == 100
-    result = rows_of(with_lower_median(values, "key", F.col("value"), "median", 100))
+    result = rows_of(with_lower_median(values, "key", F.col("value"), "median"))
     assert result == [(key, str(number), str(median_low(groups[key]))) for key, number in rows]

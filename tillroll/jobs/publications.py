@@ -1,10 +1,12 @@
 """Reports from the loaded tables that are written out for others to read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tillroll.functions.dates import day_of
-from tillroll.measures import STORE_PROFIT, Measure
-from tillroll.operators.ranking import in_place_order
+from tillroll.measures import STORE_PROFIT, STORE_REPORT, Measure
+from tillroll.operators.ranking import PLACE
 from tillroll.plans import requests as request_plans
 from tillroll.plans.rankings import full_ranking, top_stores_per_month
 from tillroll.plans.report_lines import format_ranking
@@ -44,17 +46,23 @@ def print_monthly_store_rankings(sales: DataFrame, k: int, start: int, end: int,
 
 
 def answer_ranking_requests(requests: DataFrame, sales: DataFrame, output: str) -> DataFrame:
-    """Write each answer to `<output>/answers/request_id=<n>` and the refusals to `<output>/refused`."""
-    folders.refuse_existing(sales.sparkSession, f"{output}/answers")
-    write_table(request_plans.refused_requests(requests), f"{output}/refused", replace=True)
-    return _write_answers(request_plans.requested_rankings(requests, sales), output)
+    """Write each answer to `<output>/answers/request_id=<n>`, and then a row for every request to `<output>/status`.
+
+    So an empty answer shows as well, and `<output>/status/status=refused` lists the refusals with their reasons.
+    """
+    folders.refuse_existing(sales.sparkSession, f"{output}/status")
+    return _write_answers(requests, request_plans.requested_rankings(requests, sales), request_plans.RANKINGS, output)
 
 
 def answer_store_requests(requests: DataFrame, sales: DataFrame, store: DataFrame, output: str) -> DataFrame:
-    """Write each requested store report to `<output>/answers/request_id=<n>`."""
-    folders.refuse_existing(sales.sparkSession, f"{output}/answers")
-    return _write_answers(request_plans.requested_store_reports(requests, sales, store), output)
+    """Write each requested store report to `<output>/answers/request_id=<n>`, and then `<output>/status`."""
+    folders.refuse_existing(sales.sparkSession, f"{output}/status")
+    answers = request_plans.requested_store_reports(requests, sales, store)
+    return _write_answers(requests, answers, [STORE_REPORT], output)
 
 
-def _write_answers(answers: DataFrame, output: str) -> DataFrame:
-    return write_table(in_place_order(answers, ["request_id"]), f"{output}/answers", ["request_id"])
+def _write_answers(requests: DataFrame, answers: DataFrame, reports: Iterable[str], output: str) -> DataFrame:
+    in_order = answers.sortWithinPartitions("request_id", PLACE)
+    written = write_table(in_order, f"{output}/answers", ["request_id"], replace=True)
+    write_table(request_plans.request_statuses(requests, written, list(reports)), f"{output}/status", ["status"])
+    return written

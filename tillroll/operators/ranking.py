@@ -2,11 +2,13 @@
 
 A `place` counts from 1 without gaps. The order given must tell apart all rows of a group, so that places
 do not depend on how the rows are partitioned.
+
+Without groups, Spark warns of a window in a single task. That task gets a short list, or one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
@@ -20,7 +22,6 @@ PLACE = "place"
 SHORT_LIST = 10_000
 SHORT_LIST_PER_GROUP = 1_000
 
-_BANDS_PER_DOUBLING = 8
 _PLACES_KEPT_TOGETHER = 100_000
 
 
@@ -41,47 +42,34 @@ def first_k(df: DataFrame, key: str, k: int, groups: Sequence[str] = ()) -> Data
 
 def first_places(df: DataFrame, order: Sequence[Column], k: int, groups: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows in `order`, of each group or of the whole; none if `k` is below 1."""
-    if k > (SHORT_LIST_PER_GROUP if groups else SHORT_LIST):
+    if not is_short_list(k, bool(groups)):
         return with_places(df, order, groups).where(F.col(PLACE) <= k)
     candidates = df if groups else df.orderBy(*order).limit(max(k, 0))
-    placed = candidates.withColumn(PLACE, F.row_number().over(_window(groups).orderBy(*order)))
+    placed = candidates.withColumn(PLACE, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return _place_in_front(placed.where(F.col(PLACE) <= k), groups, df.columns)
 
 
-def contenders(df: DataFrame, total: str, limit: str, groups: Sequence[str]) -> DataFrame:
-    """Drop rows that cannot be among their group's highest totals, where each group has its own `limit`.
+def is_short_list(k: int, in_groups: bool) -> bool:
+    """Whether `first_places` can cut the rows to `k` in each task, before they are shuffled."""
+    return k <= (SHORT_LIST_PER_GROUP if in_groups else SHORT_LIST)
 
-    Totals are counted in bands of like size, of which there are at most a few thousand. A band goes
-    only if the bands above it fill the limit, so ranking what is left gives the same places, sooner.
-    """
-    magnitude = F.ceil(F.log2(F.abs(total) + 1) * _BANDS_PER_DOUBLING)
-    banded = pin(df.withColumn("_band", F.signum(total).cast("bigint") * magnitude))
-    above = Window.partitionBy(*groups).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
-    wanted = (
-        banded.groupBy(*groups, limit, "_band")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_above", F.zeroifnull(F.sum("_rows").over(above)))
-        .where(F.col("_above") < F.col(limit))
-    )
-    return lookup_join(banded, wanted.select(*groups, "_band"), [*groups, "_band"], "semi").drop("_band")
 
-
-def with_places(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), count: str = "") -> DataFrame:
-    """Every row with its place in `order`, within its group or the whole, and as `count` how many places there are.
+def with_places(
+    df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (), few_groups: bool = False
+) -> DataFrame:
+    """Every row with its place in `order`, within its group or the whole.
 
     A window would send a whole group to one task. Here the rows are sorted into range slices, and a
-    place is the position within the slice plus the number of rows in the slices ahead.
+    place is the position within the slice plus the number of rows in the slices ahead. `few_groups` says
+    that the caller has bounded the number of groups, so that these numbers can be broadcast unmeasured.
     """
-    placed = _placed_slices(df, order, groups, sums={})
-    if count:
-        return _place_in_front(placed.withColumnRenamed("_rows_overall", count), groups, [*df.columns, count])
-    return _place_in_front(placed, groups, df.columns)
+    return _place_in_front(_placed_slices(df, order, groups, {}, few_groups or not groups), groups, df.columns)
 
 
 def with_running_total(df: DataFrame, order: Sequence[Column], measure: str) -> DataFrame:
     """Every row with its place, the `running_total` of `measure` through it, and the `grand_total`."""
     so_far = Window.partitionBy("_slice").orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    return _placed_slices(df, order, groups=(), sums={"_amount": F.sum(measure)}).select(
+    return _placed_slices(df, order, groups=(), sums={"_amount": F.sum(measure)}, few_groups=True).select(
         PLACE,
         *df.columns,
         (F.col("_amount_ahead") + F.sum(measure).over(so_far)).alias("running_total"),
@@ -98,7 +86,7 @@ def in_place_order(df: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def _placed_slices(
-    df: DataFrame, order: Sequence[Column], groups: Sequence[str], sums: Mapping[str, Column]
+    df: DataFrame, order: Sequence[Column], groups: Sequence[str], sums: Mapping[str, Column], few_groups: bool
 ) -> DataFrame:
     """The rows with their slice and place, and each of `sums` over the slices ahead and over all slices."""
     # Slice boundaries are sampled, so the rows are pinned before they are both counted and numbered.
@@ -113,7 +101,7 @@ def _placed_slices(
         F.min("_position").alias("_first_position"), *(total.alias(name) for name, total in sums.items())
     )
 
-    group = _window([f"_slice.{name}" for name in groups]).orderBy("_slice._number")
+    group = Window.partitionBy(*(f"_slice.{name}" for name in groups)).orderBy("_slice._number")
     ahead = group.rowsBetween(Window.unboundedPreceding, -1)
     overall = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = slices.select(
@@ -122,19 +110,11 @@ def _placed_slices(
         *(F.coalesce(F.sum(name).over(ahead), F.lit(0)).alias(f"{name}_ahead") for name in sums),
         *(F.sum(name).over(overall).alias(f"{name}_overall") for name in sums),
     )
-    # Without groups there is just one offset per partition, and nothing to measure.
-    joined = lookup_join(rows, offsets, ["_slice"]) if groups else rows.join(F.broadcast(offsets), "_slice")
+    # There are at most as many offsets as groups and partitions together.
+    joined = rows.join(F.broadcast(offsets), "_slice") if few_groups else lookup_join(rows, offsets, ["_slice"])
     return joined.withColumn(PLACE, F.col("_rows_ahead") + F.col("_position") - F.col("_first_position") + 1)
 
 
-def _window(groups: Sequence[str]) -> WindowSpec:
-    """A window per group or, for a short list or one row per slice, a single window.
-
-    The latter runs in one task. Its constant key only spares users Spark's warning about large inputs.
-    """
-    return Window.partitionBy(*groups) if groups else Window.partitionBy(F.spark_partition_id() * 0)
-
-
 def _place_in_front(df: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     others = [name for name in columns if name not in groups]
     return df.select(*groups, F.col(PLACE).cast("bigint"), *others)

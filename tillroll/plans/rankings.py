@@ -97,7 +97,7 @@ def item_share_classes(sales: DataFrame, start: int, end: int) -> DataFrame:
 
 def _rank_changes(totals: DataFrame, measure: Measure) -> DataFrame:
     """Rank the totals of each `period`, before and after, and put them side by side."""
-    placed = with_places(totals, by_total(measure.key, measure.total), groups=["period"])
+    placed = with_places(totals, by_total(measure.key, measure.total), groups=["period"], few_groups=True)
     periods = ("before", "after")
 
     def of_period(column: str, period: str) -> Column:

@@ -1,73 +1,155 @@
 """Whole batches of report requests, answered from one scan of the sales.
 
-The sales are summed per day first, and only those sums meet the requested ranges. Requests that differ
-only in their limit are one `question`, which is worked out once, as far as the highest of the limits.
+The requests are a run's arguments, and are read as such. Their end points cut the date axis into intervals. The
+sales are summed per interval and key, and only those sums meet the requested ranges. Requests that differ only
+in their limit are one question, which is worked out once, as far as the highest of the limits.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.conditions import all_present, names_that_apply
-from tillroll.measures import MEASURES, STORE_PROFIT, STORE_REPORT
-from tillroll.operators.joins import lookup_join, range_join
-from tillroll.operators.ranking import PLACE, by_total, contenders, with_places
-from tillroll.operators.totals import drop_zero_totals
+from tillroll.measures import MEASURES, STORE_PROFIT, STORE_REPORT, Measure
+from tillroll.operators.ranking import PLACE, by_total, first_places, is_short_list, with_places
+from tillroll.operators.totals import drop_zero_totals, in_date_range, sum_by
 from tillroll.plans.stores import with_employees
-from tillroll.plans.totals import named_totals, totals_by_kind
-from tillroll.schemas import DAY, STORE, TOTAL
+from tillroll.plans.totals import named_totals
+from tillroll.schemas import DAY, MONEY, STORE, TOTAL
 from tillroll.sources.records import REASON
+from tillroll.workspace import pin
 
 RANGE = ("start_date_sk", "end_date_sk")
+RANKINGS = {measure.report: measure for measure in MEASURES}
 
-_SUBJECT = ("kind", *RANGE)
+# Every question's intervals are broadcast, which for this many requests is at most a million rows.
+# More requests mean more scans, never fewer answers.
+REQUESTS_PER_SCAN = 1_000
+
+
+class _Question(NamedTuple):
+    """A measure over a date range, and the limit of each request that asks for it."""
+
+    number: int
+    measure: Measure
+    start: int
+    end: int
+    limits: dict[int, int]
 
 
 def requested_rankings(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """For each request of a ranking, its first `row_limit` keys with their places and totals."""
-    kind = F.coalesce(*(F.when(F.col("report") == measure.report, measure.kind) for measure in MEASURES))
-    asked = _with_rows_to_give(requests, kind)
-    leading = contenders(_totals_per_question(asked, sales), "total", "most_rows", ["question"])
-    return _answers(asked, leading, by_total("group_key", "total"))
+    order = by_total("group_key", "total")
+    answers = (_answers(questions, sales, order, with_zeros=True) for questions in _questions(requests, RANKINGS))
+    return reduce(DataFrame.union, answers)
 
 
 def requested_store_reports(requests: DataFrame, sales: DataFrame, store: DataFrame) -> DataFrame:
     """For each request of the store report, its `row_limit` lowest stores that did not break even."""
-    asked = _with_rows_to_give(requests, F.when(F.col("report") == STORE_REPORT, STORE_PROFIT.kind))
-    answers = _answers(asked, drop_zero_totals(_totals_per_question(asked, sales), "total"), [F.col("group_key")])
-    profits = named_totals(answers, STORE_PROFIT, F.col("request_id"), F.col(PLACE))
+    scans = _questions(requests, {STORE_REPORT: STORE_PROFIT})
+    answers = (_answers(questions, sales, [F.col("group_key")], with_zeros=False) for questions in scans)
+    profits = named_totals(reduce(DataFrame.union, answers), STORE_PROFIT, F.col("request_id"), F.col(PLACE))
     return with_employees(profits, store).select("request_id", PLACE, STORE, "net_profit", "employees")
 
 
-def refused_requests(requests: DataFrame) -> DataFrame:
-    """The requests that cannot be understood, each with its `reason`."""
+def request_statuses(requests: DataFrame, answers: DataFrame, reports: Sequence[str]) -> DataFrame:
+    """Every request with its number of `answer_rows` and its `status` in a run that answers `reports`.
+
+    That is `answered`, even with no rows; `refused`, with a `reason`; or `other_report` if it is for another run.
+    """
     faults = {
         "null_argument": ~all_present("report", "row_limit", *RANGE),
-        "unknown_report": ~F.col("report").isin(*(measure.report for measure in MEASURES), STORE_REPORT),
+        "unknown_report": ~F.col("report").isin(*RANKINGS, STORE_REPORT),
     }
-    return requests.withColumn(REASON, names_that_apply(faults)).where(F.col(REASON).isNotNull())
-
-
-def _with_rows_to_give(requests: DataFrame, kind: Column) -> DataFrame:
-    """The requests that have a `kind` of totals and want at least one row."""
-    return requests.withColumn("kind", kind).where(all_present(*_SUBJECT) & (F.col("row_limit") > 0))
-
-
-def _questions(asked: DataFrame) -> DataFrame:
-    return asked.groupBy(*_SUBJECT).agg(F.min("request_id").alias("question"), F.max("row_limit").alias("most_rows"))
-
-
-def _totals_per_question(asked: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every key's total for every question. Measures that nobody asked for are not summed."""
-    kinds = asked.agg(F.collect_set("kind")).first()[0]
-    daily = totals_by_kind(sales, [measure for measure in MEASURES if measure.kind in kinds] or MEASURES, DAY)
-    covered = range_join(daily, DAY, _questions(asked), *RANGE, keys=["kind"])
-    return covered.groupBy("question", "most_rows", "group_key").agg(F.sum("total").cast(TOTAL).alias("total"))
-
-
-def _answers(asked: DataFrame, totals: DataFrame, order: Sequence[Column]) -> DataFrame:
-    placed = with_places(totals, order, ["question"]).where(F.col(PLACE) <= F.col("most_rows"))
-    askers = asked.join(_questions(asked), list(_SUBJECT)).select("question", "request_id", "row_limit")
-    answers = lookup_join(placed, askers, ["question"]).where(F.col(PLACE) <= F.col("row_limit"))
-    return answers.select("request_id", PLACE, "group_key", "total")
+    status = (
+        F.when(F.col(REASON).isNotNull(), "refused")
+        .when(F.col("report").isin(*reports), "answered")
+        .otherwise("other_report")
+    )
+    asked = requests.withColumn(REASON, names_that_apply(faults)).select("request_id", status.alias("status"), REASON)
+    both = asked.unionByName(answers.select("request_id", PLACE), allowMissingColumns=True)
+    return both.groupBy("request_id").agg(
+        F.max("status").alias("status"), F.count(PLACE).alias("answer_rows"), F.max(REASON).alias(REASON)
+    )
+
+
+def _questions(requests: DataFrame, measures: Mapping[str, Measure]) -> Iterator[list[_Question]]:
+    """For one scan after another, what is asked by the requests for these reports that could have any row."""
+    wanted = F.col("report").isin(*measures) & (F.col("row_limit") > 0) & (F.col(RANGE[0]) <= F.col(RANGE[1]))
+    waiting = asked = requests.where(wanted).select("request_id", "row_limit", "report", *RANGE)
+    while True:
+        rows, limits = waiting.orderBy("request_id").take(REQUESTS_PER_SCAN), defaultdict(dict)
+        for request_id, row_limit, report, start, end in rows:
+            limits[measures[report], start, end][request_id] = row_limit
+        yield [_Question(number, *subject, asking) for number, (subject, asking) in enumerate(limits.items())]
+        if len(rows) < REQUESTS_PER_SCAN:
+            return
+        waiting = asked.where(F.col("request_id") > rows[-1].request_id)
+
+
+def _answers(questions: Sequence[_Question], sales: DataFrame, order: Sequence[Column], with_zeros: bool) -> DataFrame:
+    """Short lists are cut in each task before they are shuffled. Long ones are numbered in slices."""
+    spark, cuts = sales.sparkSession, _cuts(questions)
+    sums = pin(_interval_sums(sales, cuts))
+
+    def totals(chosen: Sequence[_Question]) -> DataFrame:
+        covering = [
+            (number, MEASURES.index(measure), interval)
+            for number, measure, start, end, _ in chosen
+            for interval in range(bisect_right(cuts[measure], start) - 1, bisect_right(cuts[measure], end))
+        ]
+        covered = sums.join(_lookup(spark, covering, "question", "measure", "interval"), ["measure", "interval"])
+        summed = covered.groupBy("question", "group_key").agg(F.sum("total").cast(TOTAL).alias("total"))
+        return summed if with_zeros else drop_zero_totals(summed, "total")
+
+    short = [question for question in questions if is_short_list(max(question.limits.values()), in_groups=True)]
+    most_rows = max((limit for question in short for limit in question.limits.values()), default=0)
+    placed = first_places(totals(short), order, most_rows, ["question"])
+    if long := [question for question in questions if question not in short]:
+        placed = placed.union(with_places(totals(long), order, ["question"], few_groups=True))
+
+    askers = [(question.number, *asker) for question in questions for asker in question.limits.items()]
+    answers = placed.join(_lookup(spark, askers, "question", "request_id", "row_limit"), "question")
+    return answers.where(F.col(PLACE) <= F.col("row_limit")).select("request_id", PLACE, "group_key", "total")
+
+
+def _cuts(questions: Sequence[_Question]) -> dict[Measure, list[int]]:
+    """For each measure, the first day of each of its intervals and the day after the last."""
+    cuts = defaultdict(set)
+    for question in questions:
+        cuts[question.measure].update((question.start, question.end + 1))
+    return {measure: sorted(days) for measure, days in cuts.items()} or {STORE_PROFIT: [0, 0]}
+
+
+def _interval_sums(sales: DataFrame, cuts: Mapping[Measure, list[int]]) -> DataFrame:
+    entries = [
+        F.struct(
+            F.lit(MEASURES.index(measure)).alias("measure"),
+            F.expr(_interval_of_day(days, 0, len(days) - 1)).alias("interval"),
+            F.col(measure.key).alias("group_key"),
+            F.when(F.col(DAY).between(days[0], days[-1] - 1), F.col(measure.value).cast(MONEY)).alias("value"),
+        )
+        for measure, days in cuts.items()
+    ]
+    dated = in_date_range(sales, DAY, min(map(min, cuts.values())), max(map(max, cuts.values())) - 1)
+    return sum_by(dated.select(F.inline(F.array(*entries))), ["measure", "interval", "group_key"], "value")
+
+
+def _interval_of_day(days: Sequence[int], low: int, high: int) -> str:
+    """SQL for a binary search among the intervals from `low` up to, but without, `high`."""
+    if high - low == 1:
+        return str(low)
+    middle = (low + high) // 2
+    earlier, later = _interval_of_day(days, low, middle), _interval_of_day(days, middle, high)
+    return f"if({DAY} < {days[middle]}L, {earlier}, {later})"
+
+
+def _lookup(spark: SparkSession, rows: Sequence[tuple[int, ...]], *names: str) -> DataFrame:
+    columns = {name: pa.array([row[index] for row in rows], pa.int64()) for index, name in enumerate(names)}
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))

@@ -9,12 +9,12 @@ from tillroll.measures import MEASURES
 from tillroll.plans.totals import tally_text
 from tillroll.queries.catalog import QUERIES
 from tillroll.queries.defaults import END, START
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_table
 
 
 @pytest.fixture
 def plan(spark, test_data):
-    return lambda name: plan_of(QUERIES[name](spark, str(test_data / "sf0.01")))
+    return lambda name, **arguments: plan_of(QUERIES[name](spark, str(test_data / "sf0.01"), **arguments))
 
 
 def steps(plan: str) -> list[str]:
@@ -49,9 +49,25 @@ def test_raw_text_is_scanned_and_split_once_for_all_measures(spark, test_data):
     assert "Python" not in text
 
 
-@pytest.mark.parametrize(
-    "name", ["report_input_accounting", "delivery_audit", "repeated_sales_audit", "unusual_store_days"]
-)
+@pytest.mark.parametrize("name", ["report_input_accounting", "delivery_audit", "unusual_store_days"])
 def test_audits_scan_once_and_join_nothing(plan, name):
     order = steps(plan(name))
     assert order.count("Scan") == 1 and not any("Join" in step for step in order)
+
+
+def test_repeated_sales_are_compared_by_digest(plan):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan("repeated_sales_audit"), re.MULTILINE)
+    assert "digest" in shuffled[0] and not any("ss_list_price" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("name", ["unusual_store_days", "store_profit_adjusted_for_days"])
+def test_medians_have_one_plan_whatever_the_range(plan, name):
+    assert steps(plan(name, start=2_440_000, end=2_460_000)) == steps(plan(name, start=0, end=9_999_999))
+
+
+def test_all_ranking_requests_together_take_few_jobs(spark, test_data):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "requests")
+    QUERIES["requested_rankings"](spark, str(test_data / "sf0.01"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("requests")) < 20

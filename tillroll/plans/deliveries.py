@@ -85,7 +85,9 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
         F.count(RECORD).alias("records"),
         F.min(day).alias("day"),
     )
-    first_sent = F.first("delivered_at").over(Window.partitionBy("digest").orderBy("delivered_at"))
+    # Blank lines have no digest and repeat nothing, so they stay apart by file instead of meeting in one task.
+    same_text = Window.partitionBy("digest", F.when(F.col("digest").isNull(), F.col("file_name")))
+    first_sent = F.first("delivered_at").over(same_text.orderBy("delivered_at"))
     resent = F.when(F.col("delivered_at") > first_sent, F.col("records")).otherwise(0)
     return (
         sent.withColumn("resent", resent)

@@ -28,19 +28,25 @@ def report_input_accounting(sales: DataFrame, start: int, end: int) -> DataFrame
 
 
 def repeated_sales(sales: DataFrame) -> DataFrame:
-    """The sale keys with several rows: how many of the rows differ, and what the exact repeats add."""
-    variants = require_present(sales, *SALE_KEY).groupBy(*sales.columns).agg(F.count("*").alias("copies"))
+    """The sale keys with several rows: how many of the rows differ, and what the exact repeats add.
+
+    The keys are found from their two columns, and only the few rows that have them are compared. A row stands
+    there as its SHA-256, so its other columns are never shuffled.
+    """
+    repeated = require_present(sales, *SALE_KEY).groupBy(*SALE_KEY).count().where(F.col("count") > 1).drop("count")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+    rows = lookup_join(sales.select(*SALE_KEY, QUANTITY, PROFIT, digest), repeated, SALE_KEY, "semi")
+    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     def surplus(column: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("copies") > 1, F.col(column) * (F.col("copies") - 1))), F.lit(0))
 
-    keys = variants.groupBy(*SALE_KEY).agg(
+    return variants.groupBy(*SALE_KEY).agg(
         F.sum("copies").alias("sale_rows"),
         F.count("*").alias("variants"),
         surplus(QUANTITY).alias("surplus_quantity"),
         surplus(PROFIT).cast(TOTAL).alias("surplus_profit"),
     )
-    return keys.where(F.col("sale_rows") > 1)
 
 
 def repair_sales(sales: DataFrame) -> DataFrame:

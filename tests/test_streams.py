@@ -5,16 +5,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, frame, land, listed, record, rows_of, sale, sales_of
 from tests.warehouse import assert_matches_sql, fetch
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.catalog import statement_of
 from tillroll.queries.defaults import END, START, K
-from tillroll.schemas import STORES, TABLES
-from tillroll.sources.tables import read_table, stream_table
+from tillroll.schemas import SALES, SALES_CHANGES, STORES, TABLES
+from tillroll.sources.folders import ChangedArguments
+from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.sales_text import SALES_LAYOUT
 from tillroll.sources.text import stream_lines
 from tillroll.sources.versions import VersionedTable
+from tillroll.sources.warehouse import read_table, stream_table
 from tillroll.streaming import boards, landing
 from tillroll.streaming.batches import add_once
 
@@ -124,6 +128,7 @@ def test_returns_move_items_and_stores_off_the_boards(spark, tmp_path):
 
     assert after(sold(1, 5), sold(2, 3)) == [(1, 1, 5), (1, 1, "5.00", 0)]
     assert after(sold(1, -5)) == [(1, 2, 3), (1, 2, "3.00", 30)]
+    assert "RocksDB" in Path(tmp_path, "items/checkpoint/offsets/0").read_text()
 
 
 def test_an_older_change_never_revives_a_cancelled_sale(spark, tmp_path, output):
@@ -149,3 +154,100 @@ def test_totals_refuse_a_checkpoint_that_is_not_theirs(spark, output):
     assert rows_of(table.read()) == [(1, 2)]
     with pytest.raises(RuntimeError, match="expect batch 2"):
         add_once(table, sums, ["key"], 0)
+
+
+def test_every_stream_refuses_to_resume_with_other_arguments(spark, empty_warehouse, tmp_path):
+    lines, sales, changes = (
+        stream_table(spark, str(empty_warehouse), f"store_sales{suffix}") for suffix in ("_text", "", "_changes")
+    )
+    jobs = [
+        lambda end, output: landing.keep_store_profit_totals(lines, START, end, output),
+        lambda end, output: landing.keep_day_profit(lines, START, end, output),
+        lambda end, output: boards.keep_top_items(sales, K, START, end, output),
+        lambda end, output: boards.keep_store_report(sales, frame(spark, STORES, []), K, START, end, output),
+        lambda end, output: boards.keep_sliding_store_profit(sales, START, end, output),
+        lambda end, output: boards.keep_item_totals(sales_of(spark), changes, START, end, output),
+    ]
+    for number, job in enumerate(jobs):
+        job(END, f"{tmp_path}/{number}").catch_up()
+        with pytest.raises(ChangedArguments):
+            job(END + 1, f"{tmp_path}/{number}").catch_up()
+    with pytest.raises(ChangedArguments):
+        landing.load_distinct_records(lines, f"{tmp_path}/0").catch_up()
+
+
+def test_a_keyed_table_keeps_the_last_row_of_each_key_in_few_folders(spark, output):
+    batches = [[(key % 5, version) for key in (version, 2 * version + 1)][: 1 + version % 2] for version in range(7)]
+    schema = frame(spark, "key bigint, value int", []).schema
+    table = KeyedTable(spark, output, ["key"], schema)
+    for version in (0, 1, 2, 2, 3, 4, 5, 6):
+        table.upsert(frame(spark, schema, batches[version]), version)
+    assert dict(table.read().collect()) == dict(sum(batches, []))
+    assert [folder[-1] for folder in table.folders_in_use()] == ["6", "4", "0"]
+    assert rows_of(table.look_up(frame(spark, "key bigint", [(2,), (4,)]), before=3)) == [(2, 2)]
+    with pytest.raises(RuntimeError, match="expects version 7"):
+        table.upsert(table.read(), 3)
+
+
+class TestCostOfABatch:
+    """A small batch must read about as much after a long history as after a short one."""
+
+    @pytest.fixture(autouse=True)
+    def small_row_groups(self, spark):
+        """Scale Parquet's row groups down with the tables, and read them in the way that Hadoop counts."""
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        settings = {"parquet.block.row.count.limit": "5000", "parquet.hadoop.vectored.io.enabled": "false"}
+        for name, value in settings.items():
+            hadoop.set(name, value)
+        yield
+        for name in settings:
+            hadoop.unset(name)
+
+    @staticmethod
+    def bytes_read_by(spark, job):
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        before = counters.getLong("bytesRead")
+        job.start(availableNow=True).awaitTermination()
+        return counters.getLong("bytesRead") - before
+
+    @staticmethod
+    def history(spark, rows, schema):
+        values = {
+            "change_id": "id",
+            "is_deleted": "false",
+            "ss_ticket_number": "id",
+            "ss_item_sk": "xxhash64(id)",
+            "ss_quantity": "hash(id)",
+            "ss_sold_date_sk": f"{START} + id div 500",
+        }
+        columns = (F.expr(values.get(field.name, "null")).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0, rows, numPartitions=1).select(*columns)
+
+    def test_deduplication(self, spark, tmp_path):
+        def cost(rows):
+            folder, output = tmp_path / f"in-{rows}", f"{tmp_path}/out-{rows}"
+            lines = self.history(spark, rows, SALES).select(SALES_LAYOUT.render())
+            lines.write.text(str(folder))
+            job = landing.load_distinct_records(stream_lines(spark, str(folder)), output)
+            job.catch_up()
+            land(folder, "late.dat", [lines.first()[0], record(day=START, item=1)])
+            read = self.bytes_read_by(spark, job)
+            assert job.result().count() == rows + 1
+            return read
+
+        assert cost(150_000) < 2 * cost(15_000)
+
+    def test_corrections(self, spark, tmp_path):
+        def cost(rows):
+            feed, changes = tmp_path / f"in-{rows}", self.history(spark, rows, SALES_CHANGES)
+            add_file(feed, "store_sales_changes", changes.where("change_id % 2 = 0").toArrow())
+            stream = stream_table(spark, str(feed), "store_sales_changes")
+            job = boards.keep_item_totals(self.history(spark, rows, SALES), stream, START, END, f"{feed}/out")
+            job.catch_up()
+            cancelled = changes.limit(2).withColumns({"change_id": F.lit(rows), "is_deleted": F.lit(True)})
+            add_file(feed, "store_sales_changes", cancelled.toArrow())
+            read = self.bytes_read_by(spark, job)
+            assert job.result().count() == rows - 2
+            return read
+
+        assert cost(150_000) < 2 * cost(15_000)

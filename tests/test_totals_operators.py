@@ -29,8 +29,7 @@ def test_rounding_keeps_exact_values(spark):
     assert rows_of(rounded) == [("-12345678901234567890.05", f"{2**63 - 1}.00")]
 
 
-def test_joining_adding_and_upserting(spark):
+def test_joining_and_adding(spark):
     left, right = frame(spark, "key int, a int", [(1, 10), (2, 20)]), frame(spark, "key int, b int", [(2, 5), (3, 7)])
     assert rows_of(totals.join_totals(left, right, "key")) == [(1, 10, 0), (2, 20, 5), (3, 0, 7)]
     assert rows_of(totals.add_totals(left, right.toDF("key", "a"), ["key"])) == [(1, 10), (2, 25), (3, 7)]
-    assert rows_of(totals.upsert_totals(left, right.toDF("key", "a"), ["key"])) == [(1, 10), (2, 5), (3, 7)]

@@ -1,5 +1,6 @@
 """Loading raw text into typed tables. Every record ends up either in the table or in its quarantine."""
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,8 @@ def load_sales(spark: SparkSession, folder: str, output: str) -> DataFrame:
         if not folders.exists(spark, batch_path(table, batch)):
             _load_lines(lines, output, batch)
 
-    job = StreamingJob(stream_lines(spark, folder), load_batch, lambda: read_if_written(spark, table, SALES), output)
-    return job.catch_up()
+    loaded = partial(read_if_written, spark, table, SALES)
+    return StreamingJob(stream_lines(spark, folder), load_batch, loaded, output, {"job": "load_sales"}).catch_up()
 
 
 def _load_lines(lines: DataFrame, output: str, batch: str) -> None:

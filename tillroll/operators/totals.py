@@ -66,12 +66,5 @@ def add_totals(totals: DataFrame, increments: DataFrame, keys: Sequence[str]) ->
     return totals.unionByName(increments).groupBy(*keys).agg(*sums)
 
 
-def upsert_totals(totals: DataFrame, restated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of `totals` that `restated` has anew, and insert its other rows."""
-    values = [name for name in totals.columns if name not in keys]
-    both = totals.alias("old").join(restated.alias("new"), list(keys), "full")
-    return both.select(*keys, *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in values))
-
-
 def _names(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)

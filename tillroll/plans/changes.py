@@ -23,11 +23,12 @@ def apply_changes(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*sales.columns).union(new_states.select(*sales.columns))
 
 
-def pending_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
-    """The latest changes that are later than any `applied` before, each with the `previous` one, if any."""
-    offered = latest_changes(changes)
-    earlier = latest_changes(applied.join(offered, list(SALE_KEY), "semi"))
-    paired = offered.join(earlier.select(*SALE_KEY, F.struct("*").alias("previous")), list(SALE_KEY), "left")
+def pending_changes(offered: DataFrame, applied: DataFrame) -> DataFrame:
+    """The `offered` changes that are later than the one `applied` to their key, with that one as `previous`.
+
+    Either side has at most one change per key.
+    """
+    paired = offered.join(applied.select(*SALE_KEY, F.struct("*").alias("previous")), list(SALE_KEY), "left")
     return paired.where(F.col("previous").isNull() | (F.col("change_id") > F.col("previous.change_id")))
 
 

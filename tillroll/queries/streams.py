@@ -6,18 +6,18 @@ from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
 from tillroll.queries.rankings import TOP_ITEMS_BY_QUANTITY_SQL
 from tillroll.queries.stores import STORE_PROFIT_WITH_EMPLOYEES_SQL
-from tillroll.sources.tables import read_table, stream_table
-from tillroll.sources.text import mirror_as_files, stream_lines
+from tillroll.sources.text import stream_lines
+from tillroll.sources.warehouse import landed_as_it_grows, read_dated_sales, read_table, stream_same_table
 from tillroll.streaming import boards, landing
 from tillroll.workspace import fresh_folder
 
 
 def stream_store_profit_totals(
-    spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, sales_path: str = "", output: str = ""
 ) -> DataFrame:
     """Keep every store's profit current while raw files land."""
     output = output or fresh_folder(spark, "live_store_profit")
-    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    files = sales_path or landed_as_it_grows(spark, data_dir, "store_sales_text", f"{output}/landed")
     return landing.keep_store_profit_totals(stream_lines(spark, files), start, end, output).catch_up()
 
 
@@ -30,8 +30,9 @@ def stream_day_profit_with_late_records(
     spark: SparkSession, data_dir: str, *, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
     """Keep daily profit current, telling records that came in time from late ones that restate a day."""
-    lines = stream_table(spark, data_dir, "store_sales_text")
-    return landing.keep_day_profit(lines, start, end, output or fresh_folder(spark, "live_day_profit")).catch_up()
+    output = output or fresh_folder(spark, "live_day_profit")
+    lines = stream_same_table(spark, data_dir, "store_sales_text", output)
+    return landing.keep_day_profit(lines, start, end, output).catch_up()
 
 
 STREAM_DAY_PROFIT_WITH_LATE_RECORDS_SQL = f"""
@@ -44,10 +45,12 @@ WHERE {sql.IN_RANGE} AND ss_net_profit IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_deduplicated_sales(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def stream_deduplicated_sales(
+    spark: SparkSession, data_dir: str, *, sales_path: str = "", output: str = ""
+) -> DataFrame:
     """Load landing files, storing each record once even if it or its whole file is sent again."""
     output = output or fresh_folder(spark, "distinct_sales")
-    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    files = sales_path or landed_as_it_grows(spark, data_dir, "store_sales_text", f"{output}/landed")
     return landing.load_distinct_records(stream_lines(spark, files), output).catch_up()
 
 
@@ -61,8 +64,9 @@ def stream_top_items(
     spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
 ) -> DataFrame:
     """Keep a live leaderboard of the `k` items with most units sold."""
-    sales = stream_table(spark, data_dir, "store_sales")
-    return boards.keep_top_items(sales, k, start, end, output or fresh_folder(spark, "live_top_items")).catch_up()
+    output = output or fresh_folder(spark, "live_top_items")
+    sales = stream_same_table(spark, data_dir, "store_sales", output)
+    return boards.keep_top_items(sales, k, start, end, output).catch_up()
 
 
 STREAM_TOP_ITEMS_SQL = TOP_ITEMS_BY_QUANTITY_SQL
@@ -73,7 +77,7 @@ def stream_store_profit_with_employees(
 ) -> DataFrame:
     """Keep the store report current by joining streaming sales to the standing store list."""
     output = output or fresh_folder(spark, "live_store_report")
-    sales, store = stream_table(spark, data_dir, "store_sales"), read_table(spark, data_dir, "store")
+    sales, store = stream_same_table(spark, data_dir, "store_sales", output), read_table(spark, data_dir, "store")
     return boards.keep_store_report(sales, store, k, start, end, output).catch_up()
 
 
@@ -85,7 +89,8 @@ def stream_store_profit_sliding_ranges(
 ) -> DataFrame:
     """Keep each store's profit over four-week ranges that move on every Monday."""
     output = output or fresh_folder(spark, "live_sliding_profit")
-    return boards.keep_sliding_store_profit(stream_table(spark, data_dir, "store_sales"), start, end, output).catch_up()
+    sales = stream_same_table(spark, data_dir, "store_sales", output)
+    return boards.keep_sliding_store_profit(sales, start, end, output).catch_up()
 
 
 STREAM_STORE_PROFIT_SLIDING_RANGES_SQL = f"""
@@ -102,7 +107,8 @@ def stream_item_totals_under_changes(
 ) -> DataFrame:
     """Keep units per item right while corrections and cancellations stream in out of order."""
     output = output or fresh_folder(spark, "live_item_totals")
-    sales, changes = read_table(spark, data_dir, "store_sales"), stream_table(spark, data_dir, "store_sales_changes")
+    sales = read_dated_sales(spark, data_dir, start, end)
+    changes = stream_same_table(spark, data_dir, "store_sales_changes", output)
     return boards.keep_item_totals(sales, changes, start, end, output).catch_up()
 
 

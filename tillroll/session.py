@@ -11,10 +11,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One sketch per store or day fits in memory; beyond this many groups a task sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Streaming totals per item outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

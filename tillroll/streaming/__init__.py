@@ -2,7 +2,7 @@
 
 Each takes a stream and an output folder, and returns a `StreamingJob` that has not been started. The
 folder holds the checkpoint together with the tables, so a job started again on it resumes without
-losing or recounting input.
+losing or recounting input. It also holds the job's arguments, and a start with others is refused.
 
 No job sets a watermark. Sales arrive months late, and they still count.
 """

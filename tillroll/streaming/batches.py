@@ -1,14 +1,19 @@
 """Running streams batch by batch. After a stop Spark repeats the last batch, so every sink is idempotent."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.totals import add_totals
+from tillroll.sources import folders
 from tillroll.sources.versions import VersionedTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -19,6 +24,7 @@ class StreamingJob:
         handle: called with each batch and its id.
         result: reads the job's table as it stands.
         output: the job's folder, in which `checkpoint` keeps its progress.
+        arguments: all that its results depend on besides the stream. It resumes only with the same.
         mode: the stream's output mode.
     """
 
@@ -26,12 +32,26 @@ class StreamingJob:
     handle: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     output: str
+    arguments: Mapping[str, object]
     mode: str = "append"
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the job with a trigger of `DataStreamWriter`, such as `processingTime="10 minutes"`."""
+        """Start the job with a trigger of `DataStreamWriter`, such as `processingTime="10 minutes"`.
+
+        Totals per item outgrow the heap, so unless the session names another store, state is kept in RocksDB.
+
+        Raises:
+            ChangedArguments: `output` belongs to another job, or to this one with other arguments.
+        """
+        spark = self.stream.sparkSession
+        folders.require_same_arguments(spark, self.output, self.arguments)
         writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self.handle).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.output}/checkpoint")
+        state_store = spark.conf.get(_STATE_STORE_SETTING)
+        spark.conf.set(_STATE_STORE_SETTING, _ON_DISK if state_store == _ON_HEAP else state_store)
+        try:
+            return writer.start(checkpointLocation=f"{self.output}/checkpoint")
+        finally:
+            spark.conf.set(_STATE_STORE_SETTING, state_store)
 
     def catch_up(self) -> DataFrame:
         """Take in everything that is there now, stop, and return the result."""

@@ -1,5 +1,7 @@
 """Streams over typed sales and their changes."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +9,16 @@ from tillroll.functions.dates import DAYS_PER_WEEK, weekday
 from tillroll.jobs.corrections import CorrectedTotals
 from tillroll.measures import ITEM_QUANTITY, STORE_PROFIT
 from tillroll.operators.ranking import top_k
-from tillroll.operators.totals import in_date_range, sum_by, upsert_totals
+from tillroll.operators.totals import in_date_range, sum_by
 from tillroll.plans.stores import store_report
-from tillroll.plans.totals import range_totals
-from tillroll.schemas import COUNT, DAY, ITEM, KEY, PROFIT, QUANTITY, STORE, TOTAL, columns
+from tillroll.plans.totals import counted_sales, range_totals
+from tillroll.schemas import COUNT, DAY, ITEM, KEY, PROFIT, QUANTITY, SALE_KEY, STORE, TOTAL, columns
+from tillroll.sources import folders
+from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.tables import read_if_written, write_table
 from tillroll.sources.versions import VersionedTable
 from tillroll.streaming.batches import StreamingJob
+from tillroll.workspace import pin
 
 _TOP_ITEMS = columns(place=COUNT, ss_item_sk=KEY, quantity=COUNT)
 _STORE_REPORT = columns(place=COUNT, ss_store_sk=KEY, net_profit=TOTAL, employees=COUNT)
@@ -21,15 +27,27 @@ _STORE_REPORT = columns(place=COUNT, ss_store_sk=KEY, net_profit=TOTAL, employee
 def keep_top_items(sales: DataFrame, k: int, start: int, end: int, output: str) -> StreamingJob:
     """Publish the `k` best sellers to `<output>/board` after each batch.
 
-    The state holds every item's total, because returns can bring any item back onto the board.
+    A batch gives only the items it touched, and these are restated in `<output>/totals`. They and the last board
+    are all that can be on the next, unless returns have lowered a leader: only then are all totals read.
     """
     _require_rows(k)
-    board = VersionedTable(sales.sparkSession, f"{output}/board", _TOP_ITEMS)
+    spark, quantity = sales.sparkSession, ITEM_QUANTITY.total
+    sums = range_totals(sales, ITEM_QUANTITY, start, end)
+    totals = KeyedTable(spark, f"{output}/totals", [ITEM], sums.schema)
+    board = VersionedTable(spark, f"{output}/board", _TOP_ITEMS)
 
-    def publish(totals: DataFrame, _: int) -> None:
-        board.publish(top_k(totals, ITEM, ITEM_QUANTITY.total, k))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        contenders = changed = pin(batch)
+        totals.upsert(changed, batch_id)
+        if board.exists():
+            leaders = board.read().select(ITEM, quantity)
+            moved = changed.join(leaders.withColumnRenamed(quantity, "before"), ITEM)
+            none_fell = moved.where(F.col(quantity) < F.col("before")).isEmpty()
+            contenders = leaders.join(changed, ITEM, "anti").union(changed) if none_fell else totals.read()
+        board.publish(top_k(contenders, ITEM, quantity, k))
 
-    return StreamingJob(range_totals(sales, ITEM_QUANTITY, start, end), publish, board.read, output, "complete")
+    arguments = {"job": "top_items", "k": k, "start": start, "end": end}
+    return StreamingJob(sums, publish, board.read, output, arguments, "update")
 
 
 def keep_store_report(
@@ -42,7 +60,9 @@ def keep_store_report(
     def publish(totals: DataFrame, _: int) -> None:
         board.publish(store_report(totals, store, k))
 
-    return StreamingJob(range_totals(sales, STORE_PROFIT, start, end), publish, board.read, output, "complete")
+    sums = range_totals(sales, STORE_PROFIT, start, end)
+    arguments = {"job": "store_report", "k": k, "start": start, "end": end}
+    return StreamingJob(sums, publish, board.read, output, arguments, "complete")
 
 
 def keep_sliding_store_profit(sales: DataFrame, start: int, end: int, output: str, weeks: int = 4) -> StreamingJob:
@@ -55,22 +75,34 @@ def keep_sliding_store_profit(sales: DataFrame, start: int, end: int, output: st
         .withColumn("end_date_sk", F.col("start_date_sk") + (weeks * DAYS_PER_WEEK - 1))
     )
     totals = sum_by(in_ranges, keys, PROFIT, "net_profit", "sale_rows")
-    table = VersionedTable(sales.sparkSession, f"{output}/totals", totals.schema)
+    table = KeyedTable(sales.sparkSession, f"{output}/totals", keys, totals.schema)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        table.publish(upsert_totals(table.read(), changed, keys))
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(pin(changed), batch_id)
 
-    return StreamingJob(totals, upsert, table.read, output, "update")
+    arguments = {"job": "sliding_store_profit", "start": start, "end": end, "weeks": weeks}
+    return StreamingJob(totals, upsert, table.read, output, arguments, "update")
 
 
 def keep_item_totals(sales: DataFrame, changes: DataFrame, start: int, end: int, output: str) -> StreamingJob:
-    """Keep units per item in `<output>/totals`, from fixed `sales` and a stream of `changes` in any order."""
-    totals = CorrectedTotals(sales, f"{output}/totals", [ITEM], QUANTITY, "quantity", F.col(DAY).between(start, end))
+    """Keep units per item in `<output>/totals`, from fixed `sales` and a stream of `changes` in any order.
 
-    def apply(batch: DataFrame, _: int) -> None:
-        totals.apply(batch)
-
-    return StreamingJob(changes, apply, totals.current, output)
+    What each sale contributes is first filed by ticket in `<output>/sales_by_ticket`. Batches look their
+    own tickets up there, and `sales` is never read again.
+    """
+    spark, filed = sales.sparkSession, f"{output}/sales_by_ticket"
+    counted = counted_sales(sales, start, end, ITEM, QUANTITY).select(*SALE_KEY, DAY, QUANTITY)
+
+    @cache
+    def totals() -> CorrectedTotals:
+        if not folders.exists(spark, filed):
+            # Sorting by task as well lets the rows of one hot key go to many files.
+            write_table(counted.withColumn("task", F.spark_partition_id()).sort(*SALE_KEY, "task").drop("task"), filed)
+        by_ticket, dated = read_if_written(spark, filed, counted.schema), F.col(DAY).between(start, end)
+        return CorrectedTotals(by_ticket, f"{output}/totals", [ITEM], QUANTITY, "quantity", dated)
+
+    arguments = {"job": "item_totals", "start": start, "end": end}
+    return StreamingJob(changes, lambda batch, _: totals().apply(batch), lambda: totals().current(), output, arguments)
 
 
 def _require_rows(k: int) -> None:

@@ -4,6 +4,8 @@ Records that a job cannot read go to `<output>/quarantine`, and the stream goes
 over a batch can serve several outputs, these jobs keep their state in the tables they write.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.dates import to_date_key
 from tillroll.measures import DAY_PROFIT, STORE_PROFIT
 from tillroll.operators.joins import lookup_join
+from tillroll.operators.pruning import near_values_of
 from tillroll.operators.totals import require_present
 from tillroll.plans.totals import reason_to_reject, tallied_totals, tally_text
 from tillroll.schemas import COUNT, DAY, KEY, PROFIT, SALES, STORE, TEXT, TOTAL, columns
@@ -40,7 +43,7 @@ def keep_store_profit_totals(lines: DataFrame, start: int, end: int, output: str
             sums = tallied_totals(tally, STORE_PROFIT, F.col("records").alias("record_count"))
             add_once(totals, sums, [STORE], batch_id)
 
-    return StreamingJob(lines, add_lines, totals.read, output)
+    return StreamingJob(lines, add_lines, totals.read, output, {"job": "store_profit", "start": start, "end": end})
 
 
 def keep_day_profit(lines: DataFrame, start: int, end: int, output: str, days_open: int = 14) -> StreamingJob:
@@ -67,14 +70,15 @@ def keep_day_profit(lines: DataFrame, start: int, end: int, output: str, days_op
             )
             add_once(totals, sums, [DAY], batch_id)
 
-    return StreamingJob(lines, add_lines, totals.read, output)
+    arguments = {"job": "day_profit", "start": start, "end": end, "days_open": days_open}
+    return StreamingJob(lines, add_lines, totals.read, output, arguments)
 
 
 def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
     """Store each different record once in `<output>/sales`.
 
     A repeat may come any time later, so `dropDuplicates` would keep every record ever seen in the
-    executors' state. The table itself is asked instead.
+    executors' state. The table itself is asked instead, by the SHA-256 `digest` that it keeps beside each text.
     """
     table = f"{output}/sales"
 
@@ -82,24 +86,24 @@ def load_distinct_records(lines: DataFrame, output: str) -> StreamingJob:
         screened = SALES_LAYOUT.screen(split_records(batch), REPORT_FIELDS)
         with cached(screened.select(*QUARANTINE_COLUMNS, *REPORT_FIELDS)) as records:
             add_batch(rejected(records), f"{output}/quarantine", batch_id)
-            offered = accepted(records).select(RECORD, *REPORT_FIELDS)
+            offered = accepted(records).select(RECORD, *REPORT_FIELDS, F.unhex(F.sha2(RECORD, 256)).alias("digest"))
             first_seen = offered.distinct()
             if folders.exists(batch.sparkSession, table):
-                first_seen = first_seen.join(_stored_lookalikes(offered, table), RECORD, "anti")
-            add_sales(first_seen, table, batch_id)
+                first_seen = first_seen.join(_stored_digests(offered, table), "digest", "anti")
+            add_sales(first_seen.repartitionByRange(DAY, "digest"), table, batch_id)
 
-    return StreamingJob(lines, add_lines, lambda: read_if_written(lines.sparkSession, table, _DISTINCT_RECORDS), output)
+    stored = partial(read_if_written, lines.sparkSession, table, _DISTINCT_RECORDS)
+    return StreamingJob(lines, add_lines, stored, output, {"job": "distinct_records"})
 
 
-def _stored_lookalikes(offered: DataFrame, table: str) -> DataFrame:
-    """The stored records with the hash of an offered one, which are all that it could be a repeat of.
+def _stored_digests(offered: DataFrame, table: str) -> DataFrame:
+    """The offered digests that the table has already. No stored text is read.
 
-    A repeat has the date of its original, so only the years on offer are read.
+    A repeat has the date of its original, so only the folders of the years on offer are opened, and in
+    them only the pages of the days on offer.
     """
-    dated = with_year(offered)
+    dated = with_year(offered.select(DAY, "digest"))
     years = dated.agg(F.collect_set(YEAR)).first()[0]
-    stored = read_if_written(offered.sparkSession, table, dated.select(RECORD, YEAR).schema)
-    same_years = stored.where(F.col(YEAR).isin(years) | F.col(YEAR).isNull())
-    text_hash = F.xxhash64(RECORD).alias("text_hash")
-    hashes = offered.select(text_hash).distinct()
-    return lookup_join(same_years.select(RECORD, text_hash), hashes, ["text_hash"], "semi")
+    stored = read_if_written(offered.sparkSession, table, dated.schema)
+    same_days = stored.where(F.col(YEAR).isin(years) | F.col(YEAR).isNull()).where(near_values_of(dated, DAY))
+    return lookup_join(same_days.select("digest"), offered.select("digest").distinct(), ["digest"], "semi")

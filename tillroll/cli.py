@@ -8,22 +8,34 @@ from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.jobs.all_reports import ReportsFailed, run_all_reports
+from tillroll.jobs.archives import ArchiveMismatch, archive_deliveries
 from tillroll.jobs.checks import validate_sales_records
+from tillroll.jobs.corrections import read_sales_as_of
 from tillroll.jobs.loads import load_sales, load_stores
+from tillroll.jobs.refresh import refresh_warehouse
 from tillroll.jobs.reports import run_ranking_report, run_store_report
 from tillroll.jobs.saved_totals import merge_saved_totals, rank_saved_totals, store_reports_from_saved_totals
 from tillroll.measures import DAY_PROFIT, ITEM_QUANTITY, STORE_PROFIT
 from tillroll.queries.catalog import QUERIES
 from tillroll.session import build_session
+from tillroll.sources.folders import ChangedArguments
 from tillroll.sources.records import UnreadableInput
 from tillroll.sources.tables import write_table
-from tillroll.sources.text import read_lines, stream_lines
+from tillroll.sources.text import read_lines, read_numbered_lines, stream_lines
 from tillroll.sources.totals_text import read_archive, read_runs
 from tillroll.streaming import landing
 
+_EXPECTED_FAILURES = (
+    FileExistsError,
+    ArchiveMismatch,
+    ChangedArguments,
+    ReportsFailed,
+    UnreadableInput,
+    PySparkException,
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -48,9 +60,8 @@ def _merge_archive(spark: SparkSession, archive: str, output: str) -> DataFrame:
 
 
 def _validate(spark: SparkSession, sales_path: str, output: str) -> DataFrame:
-    """List and count the records of raw sales files that could make a report fail."""
-    lines = read_lines(spark, sales_path).withColumn("line_id", F.monotonically_increasing_id())
-    return validate_sales_records(lines, output).rows
+    """List, by file and line, and count the records of raw sales files that could make a report fail."""
+    return validate_sales_records(read_numbered_lines(spark, sales_path), output).rows
 
 
 def _follow_stores(spark: SparkSession, start: int, end: int, folder: str, output: str) -> DataFrame:
@@ -59,7 +70,10 @@ def _follow_stores(spark: SparkSession, start: int, end: int, folder: str, outpu
 
 
 def _follow_days(spark: SparkSession, start: int, end: int, folder: str, output: str) -> DataFrame:
-    """Add the files that have landed since the last call to each day's profit, and list late records."""
+    """Add the files that have landed since the last call to each day's profit, and list late records.
+
+    A file counts as delivered when it was last modified. Copy old files with their times, or they will be late.
+    """
     return landing.keep_day_profit(stream_lines(spark, folder), start, end, output).catch_up()
 
 
@@ -68,12 +82,18 @@ def _load_distinct(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return landing.load_distinct_records(stream_lines(spark, folder), output).catch_up()
 
 
+def _archive(spark: SparkSession, sales_path: str, output: str) -> DataFrame:
+    """Compact raw sales files into compressed archives, by the month in which each was last modified."""
+    return archive_deliveries(read_lines(spark, sales_path), output)
+
+
 FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
     "top-stores": partial(run_ranking_report, measure=STORE_PROFIT),
     "top-items": partial(run_ranking_report, measure=ITEM_QUANTITY),
     "top-days": partial(run_ranking_report, measure=DAY_PROFIT),
     "store-employees": run_store_report,
     "all-reports": run_all_reports,
+    "refresh-warehouse": refresh_warehouse,
     "rank-totals": _rank_folders,
     "rank-archive": _rank_archive,
     "store-employees-archive": _list_archive,
@@ -82,6 +102,8 @@ FILE_JOBS: dict[str, Callable[..., DataFrame]] = {
     "load-sales": load_sales,
     "load-stores": load_stores,
     "load-distinct": _load_distinct,
+    "archive-sales": _archive,
+    "sales-as-of": read_sales_as_of,
     "follow-stores": _follow_stores,
     "follow-days": _follow_days,
 }
@@ -99,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = write_table(result, save)
         if rows > 0:
             result.show(rows, truncate=False)
-    except (FileExistsError, UnreadableInput, ReportsFailed, PySparkException) as failure:
+    except _EXPECTED_FAILURES as failure:
         _log.error("tillroll: %s", failure)
         return 1
     return 0
@@ -126,6 +148,7 @@ def _summary(job: Callable[..., DataFrame]) -> str:
 
 def _describe(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """A job's required parameters become positional arguments, and those with defaults become options."""
+    command.description = _summary(job) if isinstance(job, partial) else inspect.getdoc(job)
     for name, parameter in inspect.signature(job).parameters.items():
         option = f"--{name.replace('_', '-')}"
         if parameter.annotation is bool:

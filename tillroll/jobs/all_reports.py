@@ -1,4 +1,4 @@
-"""All four reports from one scan of the raw text, in a run that can be stopped and started again.
+"""All four reports from one scan of the sales, in a run that can be stopped and started again.
 
 Each output folder gets a note of the arguments and input files it was made from, written after the
 folder itself. A restart keeps the folders whose note matches and makes the others again.
@@ -6,7 +6,7 @@ folder itself. A restart keeps the folders whose note matches and makes the othe
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs.reports import QUARANTINE, REPORT, TOTALS
-from tillroll.measures import MEASURES, STORE_PROFIT, STORE_REPORT
+from tillroll.measures import MEASURES, STORE_PROFIT, STORE_REPORT, Measure
 from tillroll.operators.ranking import PLACE
 from tillroll.plans.report_lines import format_store_report, printed_ranking
 from tillroll.plans.stores import store_report
-from tillroll.plans.totals import named_totals, tallied_totals, tally_text
+from tillroll.plans.totals import named_totals, tallied_totals, tally_text, totals_by_kind
 from tillroll.schemas import TOTAL
 from tillroll.sources import folders
-from tillroll.sources.records import accepted, rejected
+from tillroll.sources.records import REASON, accepted, rejected
+from tillroll.sources.sales_table import read_sales_between
 from tillroll.sources.store_text import parse_head_counts
 from tillroll.sources.tables import write_table
 from tillroll.sources.text import read_lines, write_report
@@ -46,15 +47,31 @@ def run_all_reports(
 ) -> DataFrame:
     """Bring `<output>/<report>/{out1,out2,quarantine}` up to date, and return the rows of all reports."""
     sales_basis = {"start": start, "end": end, "sales": folders.fingerprint(spark, sales_path)}
-    run = _Run(spark, k, store_path, output, sales_basis)
+    run = _Run(spark, k, store_path, output, sales_basis, (QUARANTINE, TOTALS))
+    return _finish_all(run, lambda measures: tally_text(read_lines(spark, sales_path), measures, start, end))
 
+
+def report_on_table(
+    spark: SparkSession, k: int, start: int, end: int, table: str, store_path: str, output: str
+) -> DataFrame:
+    """The same from a typed sales table, in which there is nothing to quarantine."""
+
+    def tally(measures: Sequence[Measure]) -> DataFrame:
+        totals = totals_by_kind(read_sales_between(spark, table, start, end), measures)
+        return totals.withColumn(REASON, F.lit(None).cast("string"))
+
+    sales_basis = {"start": start, "end": end, "table": folders.fingerprint(spark, table)}
+    return _finish_all(_Run(spark, k, store_path, output, sales_basis, (TOTALS,)), tally)
+
+
+def _finish_all(run: "_Run", tally_of: Callable[[Sequence[Measure]], DataFrame]) -> DataFrame:
     to_sum = {measure for name, measure in _MEASURE_OF.items() if run.needs_sales(name)}
     measures = [measure for measure in MEASURES if measure in to_sum]
-    tally = pin(tally_text(read_lines(spark, sales_path), measures, start, end)) if measures else None
+    tally = pin(tally_of(measures)) if measures else None
 
     with ThreadPoolExecutor(len(_MEASURE_OF)) as pool:
         reports = {
-            name: pool.submit(inheritable_thread_target(spark)(run.finish), name, tally) for name in _MEASURE_OF
+            name: pool.submit(inheritable_thread_target(run.spark)(run.finish), name, tally) for name in _MEASURE_OF
         }
     failures = {name: report.exception() for name, report in reports.items() if report.exception()}
     for name, failure in failures.items():
@@ -73,17 +90,19 @@ class _Run:
     store_path: str
     output: str
     sales_basis: dict
+    from_sales: Sequence[str]
 
     def needs_sales(self, name: str) -> bool:
-        """Whether a report lacks one of the outputs that only the raw sales can give."""
-        return not all(self._is_finished(f"{name}/{part}", self.sales_basis) for part in (QUARANTINE, TOTALS))
+        """Whether a report lacks one of the outputs that only the sales can give."""
+        return not all(self._is_finished(f"{name}/{part}", self.sales_basis) for part in self.from_sales)
 
     def finish(self, name: str, tally: DataFrame | None) -> DataFrame:
         """Write what a report still lacks, and return its rows as they follow from its saved totals."""
         measure = _MEASURE_OF[name]
         if self.needs_sales(name):
-            unreadable = rejected(tally.where(F.col("kind") == measure.kind), "records")
-            self._ensure(f"{name}/{QUARANTINE}", self.sales_basis, write_table, unreadable)
+            if QUARANTINE in self.from_sales:
+                unreadable = rejected(tally.where(F.col("kind") == measure.kind), "records")
+                self._ensure(f"{name}/{QUARANTINE}", self.sales_basis, write_table, unreadable)
             self._ensure(f"{name}/{TOTALS}", self.sales_basis, write_totals, tallied_totals(tally, measure))
 
         totals = named_totals(read_totals(self.spark, f"{self.output}/{name}/{TOTALS}", measure.total_type), measure)

@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tillroll.functions.conditions import all_present
+from tillroll.operators.pruning import near_values_of
 from tillroll.operators.totals import add_totals, sum_by
-from tillroll.plans.changes import apply_changes, pending_changes, restated_totals, signed_rows
+from tillroll.plans.changes import apply_changes, latest_changes, pending_changes, restated_totals, signed_rows
+from tillroll.plans.history import sales_as_of, version_history
 from tillroll.plans.quality import repair_sales
-from tillroll.schemas import DAY, PROFIT, SALE_KEY, STORE
+from tillroll.schemas import DAY, PROFIT, SALE_KEY, SALES_CHANGES, STORE, TICKET, columns
+from tillroll.sources.keyed import KeyedTable
+from tillroll.sources.sales_table import YEAR, in_filing_order
 from tillroll.sources.versions import VersionedTable
 from tillroll.workspace import pin
 
@@ -17,12 +22,14 @@ from tillroll.workspace import pin
 class CorrectedTotals:
     """A table of sales totals that follows changes by their differences, without summing the sales again.
 
-    The table notes which changes it holds, so one that is offered again, or after a later change to
-    the same sale, has no effect. `sales` must stay as it was when the table was started.
+    Beside the totals, `<path>/changes` keeps the last change applied to each sale, filed by ticket. So one that
+    is offered again, or after a later change to the same sale, has no effect. A batch looks up and restates only
+    its own keys in both tables, and reads `sales` only near its own tickets. `sales` must stay as it was when the
+    table was started.
 
     Args:
         sales: the sales before any change.
-        path: the versioned table: `keys`, `total` and the number of `sale_rows`.
+        path: the keyed table: `keys`, `total` and the number of `sale_rows`.
         keys: sales columns to group by.
         measure: sales column to sum.
         total: name of the sum.
@@ -36,48 +43,68 @@ class CorrectedTotals:
         self._counts = all_present(*keys, measure) & (F.lit(True) if dated is None else dated)
         self._sales = sales.where(self._counts).select(*dict.fromkeys([*SALE_KEY, DAY, *keys, measure]))
         self._uncorrected = sum_by(self._sales, keys, measure, total, "sale_rows")
-        self._table = VersionedTable(sales.sparkSession, path, self._uncorrected.schema)
+        self._change = StructType([SALES_CHANGES[name] for name in ("change_id", "is_deleted", *self._sales.columns)])
+        self._totals = KeyedTable(sales.sparkSession, path, keys, self._uncorrected.schema)
+        self._applied = KeyedTable(sales.sparkSession, f"{path}/changes", SALE_KEY, self._change)
 
     def current(self) -> DataFrame:
-        """The totals as they stand. The first call writes those of the uncorrected sales."""
-        return self._table.read() if self._table.exists() else self._table.publish(self._uncorrected)
-
-    def apply(self, changes: DataFrame) -> DataFrame:
-        """Restate the totals that `changes` affect, drop those left without sales, and return the table."""
-        totals = self.current()
-        changes = changes.select("change_id", "is_deleted", *self._sales.columns)
-        pending = pin(pending_changes(changes, self._table.recorded_inputs(changes.schema)))
+        """The totals as they stand, without those that have no sales left. The first call writes the uncorrected."""
+        self._start()
+        return self._totals.read().where(F.col("sale_rows") > 0)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Restate the totals that `changes` affect. Changes count as applied once those totals are written."""
+        self._start()
+        batch = self._totals.next_version() - 1
+        offered = pin(latest_changes(changes.select(*self._change.names)))
+        pending = pin(pending_changes(offered, self._applied.look_up(offered, before=batch)))
         if pending.isEmpty():
-            return totals
-        differences = (
-            signed_rows(self._sales, pending)
+            return
+        differences = pin(
+            signed_rows(self._sales.where(near_values_of(pending, TICKET)), pending)
             .where(self._counts)
-            .select(
-                *self._keys,
-                (F.col(self._measure) * F.col("sign")).alias(self._total),
-                F.col("sign").alias("sale_rows"),
-            )
+            .groupBy(*self._keys)
+            .agg(F.sum(F.col(self._measure) * F.col("sign")).alias(self._total), F.sum("sign").alias("sale_rows"))
         )
-        self._table.record_inputs(pending.select(*changes.columns))
-        return self._table.publish(add_totals(totals, differences, self._keys).where(F.col("sale_rows") > 0))
+        restated = add_totals(self._totals.look_up(differences, before=batch + 1), differences, self._keys)
+        self._applied.upsert(pending, batch)
+        self._totals.upsert(restated, batch + 1)
+
+    def _start(self) -> None:
+        if self._totals.next_version() == 0:
+            self._totals.upsert(self._uncorrected, 0)
 
 
 def apply_sales_changes(sales: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Publish the corrected sales as the next version of `<output>/sales`, and return them.
+    """Publish the corrected sales, filed by year and day, as the next version of `<output>/sales`, and return them.
 
     The result does not say which changes made it, so pass all changes so far and not just the new ones.
     """
-    return VersionedTable(sales.sparkSession, f"{output}/sales").publish(apply_changes(sales, changes))
+    corrected = in_filing_order(apply_changes(sales, changes))
+    return VersionedTable(sales.sparkSession, f"{output}/sales").publish(corrected, [YEAR]).drop(YEAR)
 
 
 def refresh_store_day_totals(sales: DataFrame, changes: DataFrame, output: str) -> DataFrame:
     """Refresh the profit per store and day in `<output>/totals`, and return the figures restated."""
     totals = CorrectedTotals(sales, f"{output}/totals", [STORE, DAY], PROFIT, "profit")
     before = totals.current()
-    return restated_totals(before, totals.apply(changes), [STORE, DAY], "profit")
+    totals.apply(changes)
+    return restated_totals(before, totals.current(), [STORE, DAY], "profit")
 
 
 def repair_missing_sales_fields(sales: DataFrame, output: str) -> DataFrame:
     """Publish all sales, repaired, as the next version of `<output>/sales`, and return the rows that changed."""
     repaired = VersionedTable(sales.sparkSession, f"{output}/sales").publish(repair_sales(sales))
     return repaired.where(F.col("filled_fields").isNotNull())
+
+
+def keep_version_history(sales: DataFrame, changes: DataFrame, output: str) -> DataFrame:
+    """Publish every state of every sale, filed by year and day, as the next version of `<output>/history`."""
+    history = in_filing_order(version_history(sales, changes))
+    return VersionedTable(sales.sparkSession, f"{output}/history").publish(history, [YEAR]).drop(YEAR)
+
+
+def read_sales_as_of(spark: SparkSession, output: str, moment: str) -> DataFrame:
+    """The sales as they stood at a moment such as "2000-03-01 12:00", from the history kept in a folder."""
+    stored = StructType([*SALES_CHANGES, *columns(valid_from=TimestampNTZType(), valid_to=TimestampNTZType())])
+    return sales_as_of(VersionedTable(spark, f"{output}/history", stored).read(), moment)

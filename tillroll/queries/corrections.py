@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import corrections
 from tillroll.measures import STORE_PROFIT
+from tillroll.plans.history import VERSION_COLUMNS
 from tillroll.plans.rankings import rank_changes_from_corrections
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
 from tillroll.schemas import SALE_SUMMARY
-from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import read_table
 from tillroll.workspace import fresh_folder
 
 
@@ -48,6 +49,31 @@ STORE_RANK_CHANGES_AFTER_CORRECTIONS_SQL = sql.rank_changes(
 )
 
 
+def sales_version_history(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+    """Write every state that each sale has had, with the time it was in force, so that old reports can be redone."""
+    output = output or fresh_folder(spark, "sales_history")
+    history = corrections.keep_version_history(*_sales_and_changes(spark, data_dir), output)
+    return history.select(*SALE_SUMMARY, *VERSION_COLUMNS)
+
+
+SALES_VERSION_HISTORY_SQL = f"""
+WITH effective AS (
+    SELECT DISTINCT * FROM store_sales_changes AS own
+    WHERE NOT EXISTS (
+        FROM store_sales_changes AS other
+        WHERE other.ss_ticket_number = own.ss_ticket_number AND other.ss_item_sk = own.ss_item_sk
+          AND other.change_id > own.change_id AND other.arrived_at <= own.arrived_at))
+SELECT {", ".join(SALE_SUMMARY)}, change_id, is_deleted, arrived_at AS valid_from,
+       lead(arrived_at) OVER (PARTITION BY ss_ticket_number, ss_item_sk ORDER BY arrived_at) AS valid_to
+FROM effective
+UNION ALL
+SELECT {", ".join(SALE_SUMMARY)}, NULL, false, NULL, first_change
+FROM store_sales
+LEFT JOIN (SELECT ss_ticket_number, ss_item_sk, min(arrived_at) AS first_change FROM effective GROUP BY ALL)
+    USING (ss_ticket_number, ss_item_sk)
+"""
+
+
 def repair_missing_sales_fields(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
     """Fill missing dates, stores and profits from the same ticket or row, and list the rows repaired."""
     output = output or fresh_folder(spark, "repaired_sales")

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import loads
+from tillroll.jobs.archives import archive_deliveries
 from tillroll.plans.totals import extract_rows
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START
 from tillroll.schemas import HEAD_COUNT, LISTED_STORE, MONEY, PROFIT, SALE_SUMMARY, SALES, STORE
 from tillroll.sources.sales_text import write_store_sales
-from tillroll.sources.tables import read_line_table, read_table, stream_table, write_table
-from tillroll.sources.text import mirror_as_files, read_lines, restored_as_files
+from tillroll.sources.tables import write_table
+from tillroll.sources.text import read_lines
+from tillroll.sources.warehouse import landed_as_it_grows, landed_for_now, read_line_table, read_table
 from tillroll.workspace import fresh_folder
 
 
-def load_store_sales(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def load_store_sales(spark: SparkSession, data_dir: str, *, sales_path: str = "", output: str = "") -> DataFrame:
     """Load the raw sales files into a typed table filed by date, so that reports need not parse text again."""
     output = output or fresh_folder(spark, "loaded_sales")
-    files = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed")
+    files = sales_path or landed_as_it_grows(spark, data_dir, "store_sales_text", f"{output}/landed")
     return loads.load_sales(spark, files, output)
 
 
@@ -29,9 +31,9 @@ _TYPED_FIELDS = ", ".join(
 LOAD_STORE_SALES_SQL = f"SELECT {_TYPED_FIELDS} FROM {sql.SALES_RECORDS} WHERE {sql.FIT_TO_LOAD}"
 
 
-def load_store(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+def load_store(spark: SparkSession, data_dir: str, *, store_path: str = "", output: str = "") -> DataFrame:
     """Load the raw store file into a typed table, and return the columns that the reports use."""
-    with restored_as_files(read_table(spark, data_dir, "store_text")) as files:
+    with landed_for_now(spark, data_dir, "store_text", store_path) as files:
         stores = loads.load_stores(spark, files, output or fresh_folder(spark, "loaded_stores"))
     return stores.select(LISTED_STORE, "s_store_id", "s_store_name", HEAD_COUNT, "s_state")
 
@@ -83,6 +85,20 @@ def export_store_sales_text(spark: SparkSession, data_dir: str, *, output: str =
 EXPORT_STORE_SALES_TEXT_SQL = "SELECT concat({}, '|') AS line FROM store_sales".format(", '|', ".join(SALES.names))
 
 
+def archive_landed_files(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
+    """Compact the landed files into compressed monthly archives, check them, and return their manifest."""
+    lines = read_table(spark, data_dir, "store_sales_text")
+    return archive_deliveries(lines, output or fresh_folder(spark, "archives"))
+
+
+ARCHIVE_LANDED_FILES_SQL = f"""
+SELECT strftime(lines.delivered_at, '%Y-%m') AS delivery_month, count(record_text) AS record_count,
+       min(ss_sold_date_sk) AS first_date_sk, max(ss_sold_date_sk) AS last_date_sk,
+       coalesce(sum(ss_quantity), 0)::BIGINT AS quantity, coalesce(sum(ss_net_profit), 0)::DECIMAL(28,2) AS net_profit
+FROM store_sales_text AS lines LEFT JOIN {sql.SALES_RECORDS} USING (line_id) GROUP BY ALL
+"""
+
+
 def extract_profit_rows(
     spark: SparkSession,
     data_dir: str,

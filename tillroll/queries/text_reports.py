@@ -1,22 +1,36 @@
-"""The four reports from raw text. The warehouse's lines are laid out as files, and the file jobs run on them."""
+"""The four reports from raw text.
+
+The file jobs run on `sales_path` and `store_path`. Without those, the warehouse's lines are laid out as files first.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.all_reports import run_all_reports
+from tillroll.jobs.refresh import refresh_warehouse
 from tillroll.jobs.reports import run_ranking_report, run_store_report
 from tillroll.measures import DAY_PROFIT, ITEM_QUANTITY, STORE_PROFIT, STORE_REPORT, Measure
 from tillroll.queries import sql_parts as sql
 from tillroll.queries.defaults import END, START, K
-from tillroll.sources.tables import read_table, stream_table
-from tillroll.sources.text import mirror_as_files, restored_as_files
+from tillroll.queries.loads import APPEND_NEW_SALES_SQL
+from tillroll.schemas import SALE_SUMMARY
+from tillroll.sources.warehouse import landed_as_it_stands, landed_for_now, table_path
 from tillroll.workspace import fresh_folder
 
 
 def top_stores_report_job(
-    spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    output: str = "",
 ) -> DataFrame:
     """Save every store's profit and print the `k` most profitable; unreadable records are quarantined."""
-    return _ranking_job(spark, data_dir, STORE_PROFIT, k, start, end, output)
+    return _ranking_job(spark, data_dir, STORE_PROFIT, k, start, end, sales_path, output)
 
 
 TOP_STORES_REPORT_JOB_SQL = f"""
@@ -27,10 +41,17 @@ FROM {sql.profits("ss_store_sk", sql.SALES_RECORDS)} QUALIFY place <= {K}
 
 
 def top_items_report_job(
-    spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    output: str = "",
 ) -> DataFrame:
     """Save every item's units and print the `k` best sellers; unreadable records are quarantined."""
-    return _ranking_job(spark, data_dir, ITEM_QUANTITY, k, start, end, output)
+    return _ranking_job(spark, data_dir, ITEM_QUANTITY, k, start, end, sales_path, output)
 
 
 TOP_ITEMS_REPORT_JOB_SQL = f"""
@@ -41,10 +62,17 @@ FROM {sql.quantities("ss_item_sk", sql.SALES_RECORDS)} QUALIFY place <= {K}
 
 
 def top_days_report_job(
-    spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    output: str = "",
 ) -> DataFrame:
     """Save every day's profit and print the `k` most profitable; unreadable records are quarantined."""
-    return _ranking_job(spark, data_dir, DAY_PROFIT, k, start, end, output)
+    return _ranking_job(spark, data_dir, DAY_PROFIT, k, start, end, sales_path, output)
 
 
 TOP_DAYS_REPORT_JOB_SQL = f"""
@@ -55,13 +83,21 @@ FROM {sql.profits("ss_sold_date_sk", sql.SALES_RECORDS)} QUALIFY place <= {K}
 
 
 def store_employees_report_job(
-    spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    store_path: str = "",
+    output: str = "",
 ) -> DataFrame:
     """Save every store's profit and print the first `k` stores by key with profit and head count."""
     output = output or fresh_folder(spark, STORE_REPORT)
     with (
-        restored_as_files(read_table(spark, data_dir, "store_sales_text")) as sales,
-        restored_as_files(read_table(spark, data_dir, "store_text")) as stores,
+        landed_for_now(spark, data_dir, "store_sales_text", sales_path) as sales,
+        landed_for_now(spark, data_dir, "store_text", store_path) as stores,
     ):
         return run_store_report(spark, k, start, end, sales, stores, output, quarantine=True)
 
@@ -76,12 +112,20 @@ WHERE net_profit <> 0 QUALIFY place <= {K}
 
 
 def all_reports_restartable_job(
-    spark: SparkSession, data_dir: str, *, k: int = K, start: int = START, end: int = END, output: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    store_path: str = "",
+    output: str = "",
 ) -> DataFrame:
     """Produce all four reports from one scan of the text, and return their rows together."""
     output = output or fresh_folder(spark, "all_reports")
-    sales = mirror_as_files(stream_table(spark, data_dir, "store_sales_text"), f"{output}/landed_sales")
-    stores = mirror_as_files(stream_table(spark, data_dir, "store_text"), f"{output}/landed_stores")
+    sales = sales_path or landed_as_it_stands(spark, data_dir, "store_sales_text", f"{output}/landed_sales")
+    stores = store_path or landed_as_it_stands(spark, data_dir, "store_text", f"{output}/landed_stores")
     return run_all_reports(spark, k, start, end, sales, stores, output)
 
 
@@ -96,9 +140,45 @@ SELECT 'store_employees', place, ss_store_sk, net_profit, employees FROM ({STORE
 """
 
 
+def warehouse_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    start: int = START,
+    end: int = END,
+    sales_path: str = "",
+    store_path: str = "",
+    output: str = "",
+) -> DataFrame:
+    """Merge the landed sales into the table, apply the corrections, and produce all four reports from the result."""
+    output = output or fresh_folder(spark, "warehouse")
+    landed = partial(landed_as_it_stands, spark, data_dir)
+    sales_path = sales_path or landed("store_sales_text", f"{output}/landed_in_order", in_order=True)
+    store_path = store_path or landed("store_text", f"{output}/landed_stores")
+    sales, changes = (table_path(spark, data_dir, name) for name in ("store_sales", "store_sales_changes"))
+    return refresh_warehouse(spark, k, start, end, sales, changes, sales_path, store_path, output)
+
+
+WAREHOUSE_REFRESH_JOB_SQL = f"""
+WITH refreshed AS (
+    SELECT {", ".join(SALE_SUMMARY)} FROM {sql.CORRECTED_SALES}
+    UNION ALL
+    SELECT * FROM ({APPEND_NEW_SALES_SQL}) ANTI JOIN store_sales_changes USING (ss_ticket_number, ss_item_sk))
+SELECT report, {sql.place("total", "group_key", "report")} AS place, group_key, total, NULL::BIGINT AS employees
+FROM (SELECT report, group_key, sum(amount)::DECIMAL(28,2) AS total FROM {sql.entries("refreshed")}
+      WHERE {sql.IN_RANGE} AND group_key IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
+QUALIFY place <= {K}
+UNION ALL
+SELECT 'store_employees', row_number() OVER (ORDER BY ss_store_sk) AS place, ss_store_sk, net_profit, employees
+FROM {sql.with_employees(sql.profits("ss_store_sk", "refreshed"), sql.STORE_RECORDS)}
+WHERE net_profit <> 0 QUALIFY place <= {K}
+"""
+
+
 def _ranking_job(
-    spark: SparkSession, data_dir: str, measure: Measure, k: int, start: int, end: int, output: str
+    spark: SparkSession, data_dir: str, measure: Measure, k: int, start: int, end: int, sales_path: str, output: str
 ) -> DataFrame:
     output = output or fresh_folder(spark, measure.report)
-    with restored_as_files(read_table(spark, data_dir, "store_sales_text")) as sales:
+    with landed_for_now(spark, data_dir, "store_sales_text", sales_path) as sales:
         return run_ranking_report(spark, measure, k, start, end, sales, output, quarantine=True)

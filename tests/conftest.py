@@ -33,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the warehouses sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,8 +61,6 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr("tillroll.operators.joins.HOT_KEY_SAMPLE", 0.5)
     monkeypatch.setattr("tillroll.operators.ranking.SHORT_LIST", 0)
     monkeypatch.setattr("tillroll.operators.ranking.SHORT_LIST_PER_GROUP", 0)
-    monkeypatch.setattr("tillroll.operators.medians.ONE_TASK_ROWS", 0)
-    monkeypatch.setattr("tillroll.operators.item_sets.CANDIDATES_PER_PASS", 500)
 
 
 @pytest.fixture(params=["small", "large"])

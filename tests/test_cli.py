@@ -1,7 +1,7 @@
 import pytest
 
 from tests import golden
-from tests.builders import land, lines_in
+from tests.builders import land, lines_in, rows_of
 from tillroll.cli import FILE_JOBS, main
 from tillroll.queries.catalog import QUERIES
 
@@ -54,6 +54,21 @@ def test_jobs_over_a_landing_folder(spark, tmp_path, sales, output, command, row
     assert spark.read.parquet(f"{tmp_path}/result").count() == rows
 
 
+def test_a_stream_does_not_go_on_with_another_range(sales, output):
+    assert main(["follow-stores", "1", "20", sales, output]) == 0
+    assert main(["follow-stores", "100", "120", sales, output]) == 1
+
+
+def test_faulty_records_are_found_by_file_and_line(spark, tmp_path, output, configure):
+    configure("spark.sql.files.maxPartitionBytes", 400)
+    # The faulty records are made up.
+    land(tmp_path / "in", "a.dat", ["junk"])
+    folder = land(tmp_path / "in", "b.dat", ["", *golden.SALES_LINES, "junk", *golden.SALES_LINES, "junk"])
+    assert main(["validate-sales", folder, output]) == 0
+    places = spark.read.parquet(f"{output}/quarantine").select("file_name", "line_id")
+    assert rows_of(places) == [("a.dat", 1), ("b.dat", 16), ("b.dat", 31)]
+
+
 def test_jobs_over_an_archive(tmp_path, capsys):
     land(tmp_path / "archive/run_id=1/kind=store_profit", "part-0", ["2\t15.500000000000002"])
     archive, stores = f"{tmp_path}/archive", land(tmp_path / "stores", "s.dat", golden.STORE_LINES)

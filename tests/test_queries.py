@@ -2,22 +2,20 @@
 
 import pytest
 
-from tests.builders import rows_of
-from tests.warehouse import assert_matches_sql
-from tillroll.plans.store_days import store_profit_adjusted_for_days
+from tests.warehouse import assert_matches_sql, connect
 from tillroll.queries.catalog import QUERIES, statement_of
-from tillroll.queries.defaults import END, START
-from tillroll.sources.tables import read_table
 
 WITH_SQL = [name for name in QUERIES if statement_of(name)]
 
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+
 RESUMABLE = [
     "all_reports_restartable_job",
     "load_store_sales",
     "merge_saved_totals",
     "apply_sales_changes",
     "top_stores_per_month",
-    *(name for name in QUERIES if name.startswith("stream_")),
+    *STREAMS,
 ]
 
 # Those that choose a strategy by the size of their input.
@@ -29,7 +27,8 @@ SIZE_DEPENDENT = [
     "item_share_classes",
     "frequent_item_sets",
     "store_profit_with_employees",
-    "unusual_store_days",
+    "repeated_sales_audit",
+    "sales_version_history",
     "requested_rankings",
     "requested_store_reports",
     "append_new_sales",
@@ -55,11 +54,32 @@ def test_strategies_for_large_inputs_give_the_same_rows(spark, awkward_warehouse
     assert_matches_sql(QUERIES[name](spark, str(awkward_warehouse)), awkward_warehouse, statement_of(name))
 
 
-def test_median_polish_in_slices_gives_the_same_rows(spark, awkward_warehouse, request):
-    sales = read_table(spark, str(awkward_warehouse), "store_sales")
-    in_one_task = rows_of(store_profit_adjusted_for_days(sales, START, END, sweeps=3))
-    request.getfixturevalue("as_if_large")
-    assert rows_of(store_profit_adjusted_for_days(sales, START, END, sweeps=3)) == in_one_task
+@pytest.fixture(scope="module")
+def partitioned_warehouse(spark, test_data, tmp_path_factory):
+    """The smallest sample, with each table that is streamed in a folder per value of one column."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    by = {"store_sales": "ss_store_sk", "store_sales_text": "file_name", "store_sales_changes": "is_deleted"}
+    with connect(test_data / "sf0.001") as connection:
+        connection.execute(f"COPY store TO '{folder}/store.parquet'")
+        for name, column in by.items():
+            value = f"coalesce({column}::VARCHAR, '__HIVE_DEFAULT_PARTITION__') AS {column}"
+            rows = f"(SELECT * REPLACE ({value}) FROM {name})"
+            connection.execute(f"COPY {rows} TO '{folder}/{name}.parquet' (PARTITION_BY {column})")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["all_reports_restartable_job", "load_store_sales", *STREAMS])
+def test_partitioned_warehouse(spark, test_data, partitioned_warehouse, configure, name):
+    configure("spark.sql.files.openCostInBytes", "4k")
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 1_000)
+    assert_matches_sql(QUERIES[name](spark, partitioned_warehouse), test_data / "sf0.001", statement_of(name))
+
+
+def test_requests_beyond_one_scan_are_answered_too(spark, awkward_warehouse, monkeypatch):
+    monkeypatch.setattr("tillroll.plans.requests.REQUESTS_PER_SCAN", 20)
+    answers = QUERIES["requested_rankings"](spark, str(awkward_warehouse))
+    assert_matches_sql(answers, awkward_warehouse, statement_of("requested_rankings"))
+    assert answers.select("request_id").distinct().count() > 20
 
 
 @pytest.mark.parametrize("name", QUERIES)

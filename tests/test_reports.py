@@ -1,5 +1,6 @@
 """The four reports, from tables and from files. The broken records here are made up to test them."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -118,6 +119,21 @@ def test_an_unreadable_store_line_fails_the_run_unless_quarantined(spark, sales_
     assert spark.read.parquet(f"{output}/quarantine").count() == 1
 
 
+def test_a_store_line_without_a_head_count_is_skipped_whatever_its_key(spark, sales_path, store_path, output):
+    land(Path(store_path), "more.dat", ["S13|||||made-up junk key||"])
+    run_store_report(spark, 10, START, END, sales_path, store_path, output)
+    assert lines_in(f"{output}/out2") == golden.PRINTED["store_employees"]
+
+
+def test_inputs_may_be_glob_patterns_and_compressed(spark, tmp_path, output):
+    land(tmp_path / "week-1", "sales.dat", golden.SALES_LINES[:5])
+    land(tmp_path / "week-2", "notes.txt", ["not sales"])
+    for name, lines in (("sales.dat.gz", golden.SALES_LINES[5:]), ("stores.gz", golden.STORE_LINES)):
+        (tmp_path / "week-2" / name).write_bytes(gzip.compress("\n".join(lines).encode()))
+    run_all_reports(spark, 10, START, END, f"{tmp_path}/week-*/sales*", f"{tmp_path}/week-2/stores.gz", output)
+    assert {name: lines_in(f"{output}/{name}/out2") for name in golden.PRINTED} == golden.PRINTED
+
+
 class TestAllReports:
     @pytest.fixture
     def run(self, spark, sales_path, store_path, output):

@@ -6,17 +6,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillroll.schemas import TABLES
-
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

@@ -149,6 +149,7 @@ class _SharedPhrases:
         self.hot_rows, self.hot_columns = np.nonzero(parser.has_suffix(self.contexts) & ~self.is_cold[:, None])
         hot_suffixes = parser.single_suffixes(self.contexts[self.hot_rows], self.hot_columns)
         self.singles, self.single_of = distinct_rows(hot_suffixes)
+        self.single_ids = _least(self.least_ids[self.hot_rows], self.single_of)
         width = parser.context_bytes
         single_hashes = hash_strings(self.singles.ravel(), np.arange(len(self.singles)) * width, width)
         self.routes = np.concatenate([block.hashes[kinds[self.is_cold]], single_hashes])
@@ -156,8 +157,7 @@ class _SharedPhrases:
     def context_parcels(self) -> pa.Table:
         records = np.empty(len(self.routes), _context_record(self.block.parser))
         records["context"] = np.concatenate([self.contexts[self.is_cold], self.singles])
-        hot_ids = _least(self.least_ids[self.hot_rows], self.single_of)
-        records["doc_id"] = np.concatenate([self.least_ids[self.is_cold], hot_ids])
+        records["doc_id"] = np.concatenate([self.least_ids[self.is_cold], self.single_ids])
         records["lane"] = self.routes >> 56
         return parcels.send(self.block.number, self.routes % self.block.parts, records)
 
@@ -170,7 +170,8 @@ class _SharedPhrases:
         cold, singles = np.split(answers, [np.count_nonzero(self.is_cold)])
         is_earlier = np.zeros((len(self.contexts), parser.reach + 1), bool)
         is_earlier[self.is_cold] = cold
-        is_earlier[self.hot_rows, self.hot_columns] = singles[self.single_of, self.hot_columns]
+        in_other_context = self.single_ids[self.single_of] < self.least_ids[self.hot_rows]
+        is_earlier[self.hot_rows, self.hot_columns] = singles[self.single_of, self.hot_columns] | in_other_context
 
         is_repeat = is_earlier[self.context_of]
         follows_in_block = self.doc_ids > self.least_ids[self.context_of]

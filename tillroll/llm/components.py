@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
+from tillroll.sources.tables import loop_tables
 from tillroll.workspace import pin
 
 
@@ -13,21 +14,31 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves have no row. The number of steps grows with the logarithm of a component's size. A node's
     neighbours are only ever reduced to their minimum, so one with very many links needs no large task.
     """
-    edges = _downward(links)
-    while not _is_forest_of_stars(edges):
-        # Large star: whatever hangs on a node moves to that node's least neighbour.
-        moves = _least_roots(edges).withColumnRenamed("node", "root")
-        lifted = lookup_join(edges, moves, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
-        lifted = pin(lifted)
-        # Small star: a node and all that it hangs on move to the least of these.
-        gathered = lookup_join(lifted, _least_roots(lifted), ["node"])
-        edges = _downward(gathered.select(F.explode(F.array("node", "root")).alias("a"), F.col("least").alias("b")))
-    return edges
+    edges = pin(_downward(links))
+    if _is_forest_of_stars(edges):
+        return edges
+    with loop_tables(links.sparkSession) as save:
+        while True:
+            edges = save(_small_star(pin(_large_star(edges))))
+            if _is_forest_of_stars(edges):
+                return pin(edges)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Whatever hangs on a node moves to that node's least neighbour."""
+    moves = _least_roots(edges).withColumnRenamed("node", "root")
+    return lookup_join(edges, moves, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """A node and all that it hangs on move to the least of these."""
+    gathered = lookup_join(edges, _least_roots(edges), ["node"])
+    return _downward(gathered.select(F.explode(F.array("node", "root")).alias("a"), F.col("least").alias("b")))
 
 
 def _downward(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b"))
-    return pin(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    return edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
 
 
 def _least_roots(edges: DataFrame) -> DataFrame:

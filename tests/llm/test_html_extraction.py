@@ -50,6 +50,10 @@ def test_without_any_hint_the_three_measures_decide():
     assert blocks(page) == [STORY]
 
 
+def test_a_misleading_hint_and_a_cut_off_tag_lose_no_text():
+    assert blocks(f"<div class=content>Hello</div>{LINKS}<p>{STORY}<p>{SEQUEL}{'<a href=' * 50_000}") == [STORY, SEQUEL]
+
+
 def test_short_blocks_follow_their_neighbours():
     page = f"""{LINKS}<div>Log in</div>{LINKS}<h2>Flood</h2><div><p>{STORY}</div><div>Then it fell.</div>
         <div><p>{SEQUEL}<p>The end.</div><div>Back to top</div>{LINKS}"""

@@ -33,6 +33,7 @@ _MODIFIERS = set("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -67,6 +68,8 @@ class _Element(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks that have visible text, in page order. Broken markup is read as well as it can be."""
+    if cut_off_tag := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off_tag.start()]
     reader = _BlockReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()

@@ -1,5 +1,6 @@
 """The main text of web pages, chosen by two passes of rules over their blocks (after Pomikálek, 2011)."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -43,6 +44,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.25
     max_link_density_in_article: float = 0.5
+    min_hinted_share: float = 0.1
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -69,12 +71,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     neighbours. Otherwise all blocks are judged, and the edges of the page count as bad ones.
     """
     blocks = read_blocks(html)
-    prose = [
-        block
-        for block in blocks
-        if block.region >= Region.UNMARKED and not block.is_heading and block.link_density <= rules.max_link_density
-    ]
-    region = max((block.region for block in prose or blocks), default=Region.UNMARKED)
+    region = _marked_region(blocks, rules)
     in_article = region >= Region.MAIN
     if in_article:
         blocks = [block for block in blocks if block.region >= region]
@@ -82,6 +79,17 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, is_good in zip(blocks, _settle(blocks, labels, in_article)) if is_good)
 
 
+def _marked_region(blocks: Sequence[Block], rules: BlockRules) -> Region:
+    """The surest region that has any prose. A mere hint is not believed if it leaves out nearly all of the prose."""
+    prose = Counter()
+    for block in blocks:
+        if block.region >= Region.UNMARKED and not block.is_heading and block.link_density <= rules.max_link_density:
+            prose[block.region] += len(block.text)
+    region = max(prose or (block.region for block in blocks), default=Region.UNMARKED)
+    is_doubtful = region is Region.MAIN and prose[region] < rules.min_hinted_share * prose.total()
+    return Region.UNMARKED if is_doubtful else region
+
+
 def _classify(block: Block, rules: BlockRules, in_article: bool) -> Label:
     """The first pass: judge a block by its own link density, length and stop-word density."""
     if block.region < Region.UNMARKED:

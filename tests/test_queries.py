@@ -60,11 +60,9 @@ def partitioned_warehouse(spark, test_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
     by = {"store_sales": "ss_store_sk", "store_sales_text": "file_name", "store_sales_changes": "is_deleted"}
     with connect(test_data / "sf0.001") as connection:
-        connection.execute(f"COPY store TO '{folder}/store.parquet'")
-        for name, column in by.items():
-            value = f"coalesce({column}::VARCHAR, '__HIVE_DEFAULT_PARTITION__') AS {column}"
-            rows = f"(SELECT * REPLACE ({value}) FROM {name})"
-            connection.execute(f"COPY {rows} TO '{folder}/{name}.parquet' (PARTITION_BY {column})")
+        for name in ("store", "store_text", *by):
+            options = f"(PARTITION_BY {by[name]})" if name in by else ""
+            connection.execute(f"COPY {name} TO '{folder}/{name}.parquet' {options}")
     return str(folder)
 
 

@@ -183,7 +183,7 @@ def test_a_keyed_table_keeps_the_last_row_of_each_key_in_few_folders(spark, outp
     for version in (0, 1, 2, 2, 3, 4, 5, 6):
         table.upsert(frame(spark, schema, batches[version]), version)
     assert dict(table.read().collect()) == dict(sum(batches, []))
-    assert [folder[-1] for folder in table.folders_in_use()] == ["6", "4", "0"]
+    assert [folder[-1] for folder in table.folders_in_use()] == ["5", "6"]
     assert rows_of(table.look_up(frame(spark, "key bigint", [(2,), (4,)]), before=3)) == [(2, 2)]
     with pytest.raises(RuntimeError, match="expects version 7"):
         table.upsert(table.read(), 3)

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
+_SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:

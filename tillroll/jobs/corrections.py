@@ -68,11 +68,11 @@ class CorrectedTotals:
         )
         restated = add_totals(self._totals.look_up(differences, before=batch + 1), differences, self._keys)
         self._applied.upsert(pending, batch)
-        self._totals.upsert(restated, batch + 1)
+        self._totals.upsert(pin(restated), batch + 1)
 
     def _start(self) -> None:
         if self._totals.next_version() == 0:
-            self._totals.upsert(self._uncorrected, 0)
+            self._totals.upsert(pin(self._uncorrected), 0)
 
 
 def apply_sales_changes(sales: DataFrame, changes: DataFrame, output: str) -> DataFrame:

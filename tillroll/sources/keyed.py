@@ -1,6 +1,7 @@
 """Tables with one row per key, of which a batch restates a few rows without rewriting the others."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +10,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.pruning import near_values_of
 from tillroll.sources import folders
-from tillroll.sources.tables import empty_table, write_table
+from tillroll.sources.tables import empty_table
 
 _PREFIX = "version-"
 _VERSION = "version"
+_PARTS_NOTE = "_PARTS"
 
 
 class KeyedTable:
     """Numbered Parquet folders of rows sorted by key; a key's row is the one with the highest `version`.
 
-    Version 0 holds the first rows. Each later one holds its own, and takes in earlier ones as a binary counter
-    carries: 12 holds 9 to 12, and 8 holds 1 to 8. After n versions the table is therefore about log n folders,
-    and a row has been rewritten at most that often. A version appears in one step. The first key is an integer.
+    A version holds its own rows, and takes in the latest folders while they are at most twice as large as it
+    has become. So a table of n rows is at most log n folders, and a small batch leaves the large ones alone.
+    A version appears in one step, with a note of the folders that then make up the table.
+    The first key is an integer.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
@@ -32,36 +35,47 @@ class KeyedTable:
         return max((int(name.removeprefix(_PREFIX)) + 1 for name in names), default=0)
 
     def folders_in_use(self) -> list[str]:
-        """The folders that make up the table. The others are only needed to read it as it once was."""
-        return [self._folder(version) for version in _making_up(self.next_version() - 1)]
+        """The folders needed to read the table and to repeat its last batch. The others only hold its past."""
+        following = self.next_version()
+        return [*map(self._folder, sorted(self._parts(before=following) | self._parts(before=max(following - 1, 0))))]
 
     def read(self) -> DataFrame:
         """The table as it stands; no rows if nothing has been written."""
-        return self._latest(self._rows(_making_up(self.next_version() - 1))).drop(_VERSION)
+        return self._latest(self._rows(self._parts(before=self.next_version()))).drop(_VERSION)
 
     def look_up(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows for the keys in `wanted`, as they were before a version. Only pages near those keys are read."""
-        rows = self._rows(_making_up(before - 1))
+        rows = self._rows(self._parts(before))
         if before > 0:
             nearby = rows.where(near_values_of(wanted, self._keys[0]))
             rows = lookup_join(nearby, wanted.select(*self._keys), self._keys, "semi")
         return self._latest(rows).drop(_VERSION)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Write `rows`, one per key, as the next version, or once more as the current one after a stop."""
+    def upsert(self, pinned: DataFrame, version: int) -> None:
+        """Write `pinned` rows, one per key, as the next version, or once more as the current one after a stop."""
         if not 0 <= (expected := self.next_version()) - version <= 1:
             raise RuntimeError(f"{self._path} expects version {expected}, not {version}.")
-        taken_in = sorted(set(_making_up(version - 1)) - set(_making_up(version)))
-        rows = rows.select(*self._schema.names, F.lit(version).cast("bigint").alias(_VERSION))
+        parts, taken_in, size = self._parts(before=version), [], pinned.count()
+        while parts and parts[latest := max(parts)] <= 2 * size:
+            taken_in.append(latest)
+            size += parts.pop(latest)
+
+        rows = pinned.select(*self._schema.names, F.lit(version).cast("bigint").alias(_VERSION))
         if taken_in:
             rows = self._latest(rows.union(self._rows(taken_in)))
-        write_table(rows.orderBy(*self._keys), self._folder(version), replace=True)
+        with folders.publishing(self._spark, self._folder(version), replace=True) as draft:
+            rows.orderBy(*self._keys).write.parquet(draft)
+            folders.write_note(self._spark, f"{draft}/{_PARTS_NOTE}", json.dumps([*parts.items(), (version, size)]))
+
+    def _parts(self, before: int) -> dict[int, int]:
+        """The versions that made up the table before a version, each with the number of rows that went into it."""
+        if before == 0:
+            return {}
+        return dict(json.loads(folders.read_note(self._spark, f"{self._folder(before - 1)}/{_PARTS_NOTE}")))
 
-    def _rows(self, versions: Sequence[int]) -> DataFrame:
-        stored = StructType([*self._schema, StructField(_VERSION, LongType())])
-        if not versions:
-            return empty_table(self._spark, stored)
-        return self._spark.read.schema(stored).parquet(*map(self._folder, versions))
+    def _rows(self, versions: Iterable[int]) -> DataFrame:
+        stored, paths = StructType([*self._schema, StructField(_VERSION, LongType())]), [*map(self._folder, versions)]
+        return self._spark.read.schema(stored).parquet(*paths) if paths else empty_table(self._spark, stored)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self._keys))
@@ -70,8 +84,3 @@ class KeyedTable:
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/{_PREFIX}{version:08d}"
-
-
-def _making_up(version: int) -> list[int]:
-    """The folders that together hold all versions up to this one: 13, 12, 8 and 0 for 13."""
-    return [version, *_making_up(version & (version - 1) if version else -1)] if version >= 0 else []

@@ -3,8 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns of `documents`. A stage's result is written as Parquet and read again, so a lost
 executor costs at most part of one stage.
+
+Every stage reads texts of any length whole, and gives no rows for no rows. All but the last pass further
+columns on untouched, whatever their names.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +22,26 @@ from tillroll.llm.mixing import apply_mix
 from tillroll.llm.near_dedup import mark_near_duplicates
 from tillroll.llm.queries import read_corpus_table
 from tillroll.llm.selection import only_kept
+from tillroll.session import build_session
 from tillroll.sources.tables import write_table
 from tillroll.workspace import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or are not mostly in one of the languages that the corpus has labels for."""
-    return keep_identified(docs, recipe.language_model(docs))
+    """Drop documents that are not mostly in one of the languages that the corpus has labels for.
+
+    Null and empty texts, and others without a letter, go. Nulls elsewhere and repeated rows make no difference.
+    If there is no label to learn from, there is no ground to reject anything, and all rows stay.
+    """
+    model = recipe.language_model(docs)
+    return keep_identified(docs, model) if model.labels else docs
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines, and documents that held nothing else. `n_chars` follows the new text."""
+    """Drop each source's boilerplate lines, and documents that held nothing else. `n_chars` follows the new text.
+
+    Null sources form one site, each repeated row is a page of its site, and null and empty texts stay as they are.
+    """
     cleaned = recipe.without_boilerplate(docs.select("source", "text", whole_row()))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     kept = cleaned.where((F.col("n_lines_dropped") == 0) | F.col("text").rlike(WORD))
@@ -33,17 +49,26 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Null and blank texts are one class. A repeated row stays once, and a row without an id goes.
+    """
     return only_kept(docs, mark_near_duplicates(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its weight. A repeat keeps its `doc_id`."""
+    """Leave out and repeat documents until each source has its weight. A repeat keeps its `doc_id`.
+
+    Null is a source, the last in order. Rows without a word or an id go, and each repeated row is a document.
+    """
     return apply_mix(docs, recipe.mix_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of every document, repeats included, its place in a training sequence."""
+    """Give each piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is one piece with just the end token. Rows without an id are packed too.
+    """
     return recipe.packing_manifest(docs)
 
 
@@ -63,3 +88,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder, which gets one table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output).show()

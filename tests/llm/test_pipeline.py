@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, reworded
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, reworded
 
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark, sample_documents, tmp_path):
     assert all(doc["doc_id"] in known for doc in sample_documents[:300] if doc["n_chars"] > 100)
     assert [cleaned[5_000][name] for name in ("text", "n_chars", "n_lines")] == [stories[0], len(stories[0]), "extra"]
     assert 5_004 not in cleaned and 5_005 in cleaned
-    assert {5_000, 5_001} <= distinct.keys() and 5_005 not in distinct
+    assert {5_000, 5_001} <= distinct.keys() and 5_005 not in distinct and len(distinct) == len(tables[2])
 
     copies = Counter(tables[3]["doc_id"].to_pylist())
     before, after = (sum(len(text.encode().split()) for text in table["text"].to_pylist()) for table in tables[2:])
@@ -43,3 +43,7 @@ def test_every_stage_takes_effect(spark, sample_documents, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert [len(table) for table in run_on(spark, tmp_path, [])] == [0] * 5
+
+
+def test_without_any_label_no_language_is_rejected(spark):
+    assert corpus_pipeline.keep_known_languages(spark, documents(spark, ["some words", None]), "").count() == 2

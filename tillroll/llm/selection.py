@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import identified, row_columns, whole_row
 from tillroll.operators.joins import lookup_join
+from tillroll.workspace import pin
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have an id and no verdict with `kept` false."""
-    dropped = verdicts.where(~F.col("kept")).select("doc_id")
-    return lookup_join(identified(docs, whole_row()), dropped, ["doc_id"], "anti").select(*row_columns(docs.columns))
+    """The rows of `docs`, with all their columns, whose verdict is `kept`. Of rows that share an id, one stays.
+
+    `verdicts` has a row for each row of `docs` with an id. Only the exceptions are looked up, since most are kept.
+    """
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = pin(per_id.where(~F.col("kept") | (F.col("rows") > 1)))
+    rows = identified(docs, whole_row())
+    single = lookup_join(rows, exceptions.select("doc_id"), ["doc_id"], "anti")
+    repeated = lookup_join(rows, exceptions.where("kept").select("doc_id"), ["doc_id"], "semi")
+    return single.union(repeated.dropDuplicates(["doc_id"])).select(*row_columns(docs.columns))

@@ -43,8 +43,10 @@ def remove_repeated_passages(
     excluded, and the `remaining` bytes. Texts are UTF-8 bytes here, so a span may end inside a character.
     Matches never cross documents and are judged on the input, not on what is left of it.
 
-    The other arguments only divide the work. A task handles about `block_bytes` of text at a time. The suffixes
-    of a trigger that occurs over `hot_trigger` times are spread over all parts by their own bytes.
+    The other arguments only divide the work. The suffixes of a trigger that occurs over `hot_trigger` times are
+    spread over all parts by their own bytes. A task handles about `block_bytes` of text at a time, and sends one
+    parcel to each part. To keep parcels worth their overhead, raise it beyond a terabyte of text, to about 15 times
+    the square root of the corpus's bytes.
 
     A null text is empty. Repeats within one document stay. Rows that share an id do not remove from each other,
     and each gets its own result. Rows without an id are left out, other columns are ignored, and no rows give no rows.

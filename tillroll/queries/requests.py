@@ -9,7 +9,7 @@ from tillroll.workspace import fresh_folder
 
 
 def requested_rankings(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
-    """Answer all ranking requests, each with its own report, limit and date range, and list those refused."""
+    """Answer all ranking requests, each with its own report, limit and date range, and write the status of each."""
     requests, sales = (read_table(spark, data_dir, name) for name in ("report_requests", "store_sales"))
     return answer_ranking_requests(requests, sales, output or fresh_folder(spark, "requested_rankings"))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
@@ -43,19 +43,18 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     The sample only decides how the work is spread, never what matches. A row's salt comes from its
     input partition, so that exact copies are spread too and a retried task salts its rows as before.
     """
-    keys, all_salts = list(keys), _SALTS_PER_PARTITION * shuffle_tasks(rows)
-    hot_keys = F.broadcast(_hot_keys(rows, keys, all_salts))
+    all_salts = _SALTS_PER_PARTITION * shuffle_tasks(rows)
+    # Both sides must hash a key alike, so the lookup's keys take the types that they have in `rows`.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     # Null keys match nothing, but would all meet in one task unless they were spread as well.
-    salts = F.when(all_present(*keys), F.coalesce("_salts", F.lit(1))).otherwise(all_salts)
-
-    salted_rows = rows.join(hot_keys, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    salted_lookup = (
-        lookup.where(all_present(*keys))
-        .join(hot_keys, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("_salts")
-    )
-    return salted_rows.drop("_salts").join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.when(~all_present(*keys), all_salts)
+    for number, hashes in _hot_keys(rows.select(key_hash.alias("_hash")), all_salts):
+        salts = salts.when(key_hash.isin(hashes), number)
+    salts = salts.otherwise(1)
+
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_lookup = lookup.where(all_present(*keys)).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def range_join(
@@ -92,9 +91,12 @@ def _value_size(field: StructField) -> Column | int:
     return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0)) + 16
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], all_salts: int) -> DataFrame:
-    """The keys that earn more than one of `all_salts` salts; so there are fewer of them than that."""
-    counts = pin(rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.count("*").alias("_rows")))
-    sampled = counts.agg(F.sum("_rows")).first()[0] or 1
-    salts = F.ceil(F.col("_rows") / sampled * all_salts).cast("int")
-    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+def _hot_keys(hashes: DataFrame, all_salts: int) -> list[Row]:
+    """Powers of two, each with the hashes of the keys that earn about so many of `all_salts` salts.
+
+    Only keys that earn more than one are listed, so there are fewer of them than salts.
+    """
+    counts = pin(hashes.sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hash").agg(F.count("*").alias("_rows")))
+    earned = F.col("_rows") / (counts.agg(F.sum("_rows")).first()[0] or 1) * all_salts
+    hot = counts.where((earned > 1) & (F.col("_rows") > 1))
+    return hot.groupBy(F.pow(2.0, F.ceil(F.log2(earned))).cast("int")).agg(F.collect_list("_hash")).collect()

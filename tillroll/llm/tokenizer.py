@@ -23,7 +23,7 @@ CONTEXT = 2
 RUN_BYTES = 8 << 20
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 5 << 20
 _SPANS_PER_CALL = 1_000
 
 # The first UTF-8 bytes of white-space characters.
@@ -62,6 +62,8 @@ class SpanEncoder:
         borders = self.borders(data, bounds)
         spans = cut_bytes(data, borders, pa.large_string()).dictionary_encode()
         ids, id_bounds = flat_bytes(self._ids_of(spans.dictionary).take(spans.indices))
+        # Arrow's allocator would otherwise hold on to several times what the worker still uses.
+        pa.default_memory_pool().release_unused()
         return ids.view(TOKEN), id_bounds[np.searchsorted(borders, bounds)] // TOKEN.itemsize
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -74,10 +76,10 @@ class SpanEncoder:
         used, unused = np.flatnonzero(wanted_as >= 0), np.flatnonzero(wanted_as < 0)
         missing = np.delete(np.arange(len(spans)), wanted_as[used])
         places = np.empty(len(spans), np.int64)
-        places[wanted_as[used]], places[missing] = used, len(self._spans) + np.arange(len(missing))
+        places[np.concatenate([wanted_as[used], missing])] = np.arange(len(spans))
 
         calls = (spans.take(missing[at : at + _SPANS_PER_CALL]) for at in range(0, len(missing), _SPANS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)]).take(places)
+        ids = pa.concat_arrays([self._ids.take(used), *map(self._encode_each, calls)]).take(places)
         staying = unused[np.cumsum(pc.binary_length(self._spans).to_numpy()[unused]) <= _REMEMBERED_BYTES]
         self._spans = pa.concat_arrays([spans, self._spans.take(staying)])
         self._ids = pa.concat_arrays([ids, self._ids.take(staying)])

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(configured or _own_folder().name)
     return configured or context.getCheckpointDir()
 
 
@@ -39,3 +40,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes for itself, and that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillroll-", ignore_cleanup_errors=True)

@@ -116,7 +116,7 @@ class TestArchives:
         assert lines_in(f"{tmp_path}/report/out2") == golden.PRINTED["top_stores"]
 
     def test_one_that_reads_back_differently_is_not_published(self, spark, output, monkeypatch):
-        lines, write = self.delivered(spark, may=["﻿1|", "﻿1|"]), archives._write
+        lines, write = self.delivered(spark, may=["\ufeff1|", "\ufeff1|"]), archives._write
         with monkeypatch.context() as patch, pytest.raises(ArchiveMismatch, match="read back"):
             patch.setattr(archives, "_write", lambda records, path: write(records.limit(1), path))
             archive_deliveries(lines, output)

@@ -10,7 +10,7 @@ from tillroll.operators.joins import lookup_join
 from tillroll.operators.ranking import in_place_order
 from tillroll.sources import folders
 from tillroll.sources.tables import file_stream_reader
-from tillroll.workspace import shared_folder
+from tillroll.workspace import pin, shared_folder
 
 # A line ends at a line feed, with or without a carriage return before it. Other carriage returns are text.
 LINE_END = "\n"
@@ -31,14 +31,15 @@ def read_lines(spark: SparkSession, path: str, *file_facts: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The same with the `file_path`, and the line's number in that file, from 1, as `line_id`.
 
-    A large file is read in blocks by many tasks, so a first pass counts the lines of each block.
+    A large file is read in blocks by many tasks, so the lines of each block are counted first. They are pinned,
+    because Spark would cut other blocks for a second read if the cluster had grown or shrunk.
     """
     block = ["file_path", "file_block_start"]
-    lines = read_lines(spark, path, *block).withColumn("_position", F.monotonically_increasing_id())
+    lines = pin(read_lines(spark, path, *block).withColumn("_position", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.zeroifnull(F.sum("_lines").over(earlier)) - F.col("_first") + 1
     blocks = lines.groupBy(*block).agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
-    numbered = lookup_join(lines, blocks.select(*block, shift.alias("_shift")), block, "left")
+    numbered = lookup_join(lines, blocks.select(*block, shift.alias("_shift")), block)
     line_id = (F.col("_position") + F.col("_shift")).alias("line_id")
     return numbered.select("file_path", "file_name", "delivered_at", line_id, "line")
 

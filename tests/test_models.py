@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from decimal import Decimal
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -251,3 +251,20 @@ class TestRecommendations:
         stores, items = map(set, zip(*sold))
         by_chance = len(sold_later - sold) / (len(stores) * len(items) - len(sold))
         assert len(advised & sold_later) / len(advised) > 8 * by_chance
+
+    def test_franchises_take_up_more_of_the_advice_than_of_the_best_sellers(self, spark, test_data, tmp_path):
+        sales = read_table(spark, str(test_data / "sf0.1"), "franchise_sales").dropna()
+        sales.where(F.col("fs_sold_date_sk") <= END).write.parquet(f"{tmp_path}/franchise_sales.parquet")
+        pairs = "SELECT DISTINCT fs_store_sk, fs_item_sk FROM franchise_sales"
+        sold = set(fetch(tmp_path, pairs))
+        sold_later = set(fetch(test_data / "sf0.1", f"{pairs} WHERE fs_sold_date_sk > {END}"))
+        ranking = fetch(tmp_path, "SELECT fs_item_sk FROM franchise_sales GROUP BY 1 ORDER BY sum(fs_quantity) DESC")
+        popular = {
+            pair
+            for store in {store for store, _ in sold}
+            for pair in islice(((store, item) for (item,) in ranking if (store, item) not in sold), 10)
+        }
+        advice = models.recommend_items_for_franchises(spark, str(tmp_path))
+        advised = set(rows_of(advice.select("fs_store_sk", "fs_item_sk")))
+        assert len(advised) == len(popular) and not advised & sold
+        assert len(advised & sold_later) > 1.5 * len(popular & sold_later)

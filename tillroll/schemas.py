@@ -107,6 +107,7 @@ TABLES = {
     "store_sales_text": columns(line_id=KEY, file_name=TEXT, delivered_at=TimestampNTZType(), line=TEXT),
     "store": STORES,
     "store_text": columns(line_id=KEY, line=TEXT),
+    "franchise_sales": columns(fs_store_sk=KEY, fs_item_sk=KEY, fs_sold_date_sk=KEY, fs_quantity=IntegerType()),
     "totals_archive": columns(line_id=KEY, run_id=KEY, kind=TEXT, line=TEXT),
     "report_requests": columns(
         request_id=KEY, report=TEXT, row_limit=IntegerType(), start_date_sk=KEY, end_date_sk=KEY

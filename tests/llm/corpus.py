@@ -35,8 +35,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "x",
     "12 ## !!",
-    "a b   c\u0085 d 　　e",
-    "ΟΔΟΣ. İstanbul, é ́ 日本語の 文 😀\x00",
+    "a\u00a0b \u2003 c\u0085 d \u3000\u3000e",
+    "ΟΔΟΣ. İstanbul, e\u0301 \u0301 日本語の 文 😀\x00",
     "it's  <|endoftext|> said,<|startoftext|>. 'tis\n\n  so ",
     "one line\r\none line\r\n\none line\none line\n",
     "a" * 3_000,

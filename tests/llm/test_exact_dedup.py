@@ -18,7 +18,7 @@ def test_the_sample_matches_the_sql(spark, sample):
 
 @pytest.mark.parametrize("filter_bytes", [1 << 20, 8])
 def test_the_longest_text_stays_and_then_the_first(spark, filter_bytes):
-    docs = documents(spark, [None, "", " \n", "ab c", "a bc", "abc", "a bc", "Abc", LONG_TEXT, f"{LONG_TEXT}\v"])
+    docs = documents(spark, [None, "", " \n", "ab c", "a bc", "abc", "a\u00a0bc", "Abc", LONG_TEXT, f"{LONG_TEXT}\v"])
     marks = mark_exact_duplicates(docs, filter_bytes)
     rows = rows_of(marks)
     assert [row[1:3] for row in rows] == [*[(2, 3)] * 3, *[(3, 3)] * 3, (6, 1), (7, 1), (9, 2), (9, 2)]

@@ -45,7 +45,7 @@ def test_the_sample_meets_every_target_to_the_word(spark, sample, sample_documen
 
 
 def test_odd_sources_and_a_hot_one(spark, configure):
-    odd = [(None, "mute"), (" ", "mute"), ("", "Z"), (LONG_TEXT, "\U0001f600"), ("a b", "")]
+    odd = [(None, "mute"), (" ", "mute"), ("", "Z"), (LONG_TEXT, "\U0001f600"), ("a\u00a0b", "")]
     usual = [("w " * (at % 97 + 1), ["Z", "a", None, "～"][at % 4]) for at in range(800)]
     texts, sources = map(list, zip(*odd, *usual, *[("w " * 50, "é")] * 900))
     docs = documents(spark, texts, sources)

@@ -15,7 +15,7 @@ from tillroll.llm.tokenizer import SpanEncoder, vocabulary_file
 EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 
 # Fragments that change how their neighbours are split into pre-tokens.
-FRAGMENTS = [*"   \n\t.,'s1aZé  ́日", "ll", "the", " word", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t.,'s1aZé\u00a0\u2003\u0301日", "ll", "the", " word", "<|endoftext|>"]
 
 
 def jumble(chance, most):

@@ -28,7 +28,7 @@ from tillroll.workspace import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not mostly in one of the languages that the corpus has labels for.
+    """Drop documents that are not recognised as any of the languages that the corpus has labels for.
 
     Null and empty texts, and others without a letter, go. Nulls elsewhere and repeated rows make no difference.
     If there is no label to learn from, there is no ground to reject anything, and all rows stay.

@@ -69,6 +69,10 @@ def test_the_whole_text_decides(spark, model):
     assert rows_of(keep_identified(docs, model, languages=["shut"]).select("doc_id")) == [(0,)]
 
 
+def test_a_text_in_two_languages_is_kept(spark, model):
+    assert keep_identified(documents(spark, [f"{speech('open', 500)} {speech('shut', 500)}"]), model).count() == 1
+
+
 def test_odd_rows(spark, model):
     result = identify_languages(documents(spark, ODD_TEXTS), model)
     assert rows_of(result.where("lang_pred = 'und'").select("doc_id", "score")) == [(0, 0), (1, 0), (2, 0), (4, 0)]

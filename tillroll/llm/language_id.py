@@ -58,9 +58,12 @@ def identify_languages(docs: DataFrame, model: ByteCnn) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: ByteCnn, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame, model: ByteCnn, min_score: float = 0.4, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows that score at least `min_score` in one of `languages`, by default all that are known."""
+    """The unchanged rows that score at least `min_score` in one of `languages`, by default all that are known.
+
+    A sound text that is half in one language and half in another scores just under 0.5, so the default is below that.
+    """
     prediction = _prediction(docs, model)
     wanted = list(model.labels if languages is None else languages)
     return docs.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))

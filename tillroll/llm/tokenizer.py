@@ -20,7 +20,7 @@ from tillroll.llm.arrays import cut_bytes, flat_bytes
 from tillroll.shipping import ship_library
 
 CONTEXT = 2
-RUN_BYTES = 8 << 20
+RUN_BYTES = 3 << 20
 TOKEN = np.dtype("<u4")
 
 _REMEMBERED_BYTES = 5 << 20

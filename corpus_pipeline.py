@@ -33,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts, and others without a letter, go. Nulls elsewhere and repeated rows make no difference.
     If there is no label to learn from, there is no ground to reject anything, and all rows stay.
     """
+    _limit_batches(spark)
     model = recipe.language_model(docs)
     return keep_identified(docs, model) if model.labels else docs
 
@@ -53,6 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and blank texts are one class. A repeated row stays once, and a row without an id goes.
     """
+    _limit_batches(spark)
     return only_kept(docs, mark_near_duplicates(docs))
 
 
@@ -69,9 +71,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one piece with just the end token. Rows without an id are packed too.
     """
+    _limit_batches(spark)
     return recipe.packing_manifest(docs)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, for the rest of the session. Both sides hold several copies of a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", drop_boilerplate),

@@ -10,7 +10,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_odd_id
 from tests.test_lost_executors import collect_through_losses
 from tillroll.llm import queries
 from tillroll.llm.prefix_free import Parser
-from tillroll.llm.substring_dedup import remove_repeated_passages
+from tillroll.llm.substring_dedup import _in_blocks, remove_repeated_passages
 
 
 def by_brute_force(texts, length=50):
@@ -84,6 +84,15 @@ def test_lost_shuffles_are_made_again_alike(spark, as_if_large, configure):
     assert [row[1] for row in collect_through_losses(result)] == [row[2] for row in by_brute_force(texts)]
 
 
+def test_an_id_that_holds_most_rows_is_spread_over_the_blocks(spark):
+    passage, own = prose(1, 20), prose(2, 20)
+    rows = [(0, passage, None, None), *[(1, f"{passage}|{own}", None, None)] * 400, (2, own, None, None)]
+    docs = frame(spark, DOCUMENTS, rows)
+    assert max(count for _, count in _in_blocks(docs, 8).groupBy("block").count().collect()) < 100
+    first, repeated, last = by_brute_force([passage, f"{passage}|{own}", own])
+    assert results_of(remove_repeated_passages(docs, block_bytes=20_000)) == [first, *[repeated] * 400, last]
+
+
 def test_odd_ids_and_no_rows(spark):
     text = "x" * 60
     extremes = frame(spark, DOCUMENTS, [(2**63 - 1, text, None, None), (-(2**63), "y" * 60, None, None)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import WORD, identified, row_columns, text_of, whole_row
 from tillroll.llm.numbering import with_turns
+from tillroll.llm.shared_ids import SharedIds
 from tillroll.llm.subset_sum import fit_budget
 from tillroll.operators.ranking import PLACE, with_places
 from tillroll.shipping import ship_library
@@ -75,7 +76,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that share an id cannot be told apart, so one of them stands for the copies of all.
     """
     wanted = plan.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies")).where(F.col("copies") > 0)
-    rows = identified(docs, whole_row()).join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+    one_per_id = SharedIds(docs).treat(identified(docs, whole_row()), lambda rows: rows.dropDuplicates(["doc_id"]))
+    rows = one_per_id.join(wanted.hint("merge"), "doc_id")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*row_columns(docs.columns))
 
 

@@ -23,6 +23,7 @@ from tillroll.llm.arrays import ROW_BYTES, text_runs
 from tillroll.llm.columns import identified, text_of
 from tillroll.llm.components import component_roots
 from tillroll.llm.prob_minhash import Bag, band_keys, shingle_bags, signatures, similarities
+from tillroll.llm.shared_ids import SharedIds
 from tillroll.operators.joins import lookup_join, salted_join
 from tillroll.shipping import ship_library
 from tillroll.workspace import pin
@@ -55,14 +56,16 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     of white space do not matter.
 
     A text shorter than a shingle matches only the same words, and null, empty and blank texts form one class.
-    Repeated rows each get the verdict of their id. Rows without an id are left out, other columns are ignored,
-    and no rows give no rows.
+    A repeated row is searched for and compared once, and each repeat gets its verdict. Rows without an id are left
+    out, other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
-    texts = identified(docs, text_of().alias("text"))
+    texts, shared_ids = identified(docs, text_of().alias("text")), SharedIds(docs)
     sketches = _with_originals(pin(_sketches(texts, likeness)))
-    members = pin(_bucket_members(sketches.where(F.col("doc_id") == F.col("class_id"))))
-    candidates = pin(lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "semi"))
+    originals = sketches.where(F.col("doc_id") == F.col("class_id"))
+    members = pin(_bucket_members(shared_ids.treat(originals, lambda rows: rows.distinct())))
+    candidates = lookup_join(texts, members.select("doc_id").distinct(), ["doc_id"], "semi")
+    candidates = pin(shared_ids.treat(candidates, lambda rows: rows.distinct()))
 
     def classes_from(seats: DataFrame) -> DataFrame:
         return component_roots(_verified_links(seats.join(candidates, "doc_id"), likeness))

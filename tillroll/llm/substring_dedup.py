@@ -15,14 +15,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import parcels
 from tillroll.llm.arrays import ROW_BYTES, bounds_of, cut_bytes, flat_bytes
 from tillroll.llm.columns import identified
 from tillroll.llm.prefix_free import Parser, distinct_rows, hash_strings
+from tillroll.llm.shared_ids import SharedIds
 from tillroll.shipping import ship_library
+from tillroll.workspace import pin
 
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, remaining binary"
 
@@ -57,7 +59,7 @@ def remove_repeated_passages(
     size = texts.agg(F.zeroifnull(F.sum(F.length("text").cast("bigint") + ROW_BYTES))).first()[0]
     parts = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     # One plan uses this grouping three times, so Spark shuffles the texts once and reads that shuffle again.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("block")
+    blocks = _in_blocks(texts, parts).groupBy("block")
 
     def send_triggers(rows: pa.Table) -> pa.Table:
         return _Block(parser, rows, parts).trigger_parcels()
@@ -84,6 +86,17 @@ def remove_repeated_passages(
     return blocks.cogroup(replies.groupBy("address")).applyInArrow(remove, _RESULT)
 
 
+def _in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """Add each row's `block`, by its id. Rows that share an id are spread over all blocks."""
+
+    def dealt(rows: DataFrame, key: Column) -> DataFrame:
+        return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+
+    # Row numbers are checkpointed, since a task that is run again must find the same rows in its block.
+    by_id = dealt(texts, F.col("doc_id"))
+    return SharedIds(texts).treat(by_id, lambda rows: pin(dealt(rows, F.monotonically_increasing_id())))
+
+
 class _Block:
     """The parse of some whole documents. Making it again is cheaper than storing it, and gives the same questions."""
 

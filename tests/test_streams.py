@@ -131,6 +131,23 @@ def test_returns_move_items_and_stores_off_the_boards(spark, tmp_path):
     assert "RocksDB" in Path(tmp_path, "items/checkpoint/offsets/0").read_text()
 
 
+def test_all_item_totals_are_read_only_when_a_place_on_the_board_falls_open(spark, tmp_path, output, monkeypatch):
+    read, reads = KeyedTable.read, []
+    monkeypatch.setattr(KeyedTable, "read", lambda table: reads.append(table) or read(table))
+
+    def after(units):
+        reads.clear()
+        rows = [sale(day=START, item=item, quantity=quantity) for item, quantity in units.items()]
+        add_file(tmp_path, "store_sales", arrow_table(TABLES["store_sales"], rows))
+        job = boards.keep_top_items(stream_table(spark, str(tmp_path), "store_sales"), 2, START, END, output)
+        return [item for _, item, _ in rows_of(job.catch_up())], len(reads)
+
+    assert after({7: 50, 8: 20, 1: 10, 2: 5}) == ([7, 8], 0)
+    assert after({7: -29}) == ([7, 8], 0)
+    assert after({8: -15, 2: 25}) == ([2, 7], 0)
+    assert after({7: -11}) == ([2, 1], 1)
+
+
 def test_an_older_change_never_revives_a_cancelled_sale(spark, tmp_path, output):
     state = {"ticket": 1, "item": 1, "day": START}
     sales = sales_of(spark, sale(**state, quantity=2), sale(**state, quantity=2))

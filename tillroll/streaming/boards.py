@@ -28,7 +28,8 @@ def keep_top_items(sales: DataFrame, k: int, start: int, end: int, output: str)
     """Publish the `k` best sellers to `<output>/board` after each batch.
 
     A batch gives only the items it touched, and these are restated in `<output>/totals`. They and the last board
-    are all that can be on the next, unless returns have lowered a leader: only then are all totals read.
+    are all that can be on the next, unless returns have lowered a leader to the board's last total or below and no
+    touched item takes its place. Only then are all totals read.
     """
     _require_rows(k)
     spark, quantity = sales.sparkSession, ITEM_QUANTITY.total
@@ -41,9 +42,8 @@ def keep_top_items(sales: DataFrame, k: int, start: int, end: int, output: str)
         totals.upsert(changed, batch_id)
         if board.exists():
             leaders = board.read().select(ITEM, quantity)
-            moved = changed.join(leaders.withColumnRenamed(quantity, "before"), ITEM)
-            none_fell = moved.where(F.col(quantity) < F.col("before")).isEmpty()
-            contenders = leaders.join(changed, ITEM, "anti").union(changed) if none_fell else totals.read()
+            is_open = _opens_a_place(leaders, changed, quantity)
+            contenders = totals.read() if is_open else leaders.join(changed, ITEM, "anti").union(changed)
         board.publish(top_k(contenders, ITEM, quantity, k))
 
     arguments = {"job": "top_items", "k": k, "start": start, "end": end}
@@ -105,6 +105,19 @@ def keep_item_totals(sales: DataFrame, changes: DataFrame, start: int, end: int,
     return StreamingJob(changes, lambda batch, _: totals().apply(batch), lambda: totals().current(), output, arguments)
 
 
+def _opens_a_place(leaders: DataFrame, changed: DataFrame, total: str) -> bool:
+    """Whether an item that is neither a leader nor changed could reach the board.
+
+    No such item has more than the last leader had. So it stays behind any item above that total, and behind
+    any leader that has not fallen.
+    """
+    last = F.lit(leaders.agg(F.min(total)).first()[0])
+    now, before = F.col(total), F.col("before")
+    sunk, risen = (now < before) & (now <= last), before.isNull() & (now > last)
+    moves = changed.join(leaders.withColumnRenamed(total, "before"), ITEM, "left")
+    return moves.agg(F.count_if(sunk) > F.count_if(risen)).first()[0]
+
+
 def _require_rows(k: int) -> None:
     """Spark would skip the sums behind a board with no rows, and so never save the stream's state."""
     if k < 1:

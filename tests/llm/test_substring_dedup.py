@@ -10,7 +10,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_odd_id
 from tests.test_lost_executors import collect_through_losses
 from tillroll.llm import queries
 from tillroll.llm.prefix_free import Parser
-from tillroll.llm.substring_dedup import _in_blocks, remove_repeated_passages
+from tillroll.llm.substring_dedup import _in_blocks, block_bytes_for, remove_repeated_passages
 
 
 def by_brute_force(texts, length=50):
@@ -93,6 +93,12 @@ def test_an_id_that_holds_most_rows_is_spread_over_the_blocks(spark):
     assert results_of(remove_repeated_passages(docs, block_bytes=20_000)) == [first, *[repeated] * 400, last]
 
 
+def test_parcels_grow_in_proportion_to_the_corpus_while_blocks_stay_bounded():
+    small, large = ((size / block_bytes_for(size)) ** 2 for size in (10**10, 10**12))
+    assert large / small == pytest.approx(100, rel=1e-3)
+    assert [block_bytes_for(size) >> 20 for size in (0, 10**9, 10**14)] == [4, 4, 128]
+
+
 def test_odd_ids_and_no_rows(spark):
     text = "x" * 60
     extremes = frame(spark, DOCUMENTS, [(2**63 - 1, text, None, None), (-(2**63), "y" * 60, None, None)])

@@ -11,6 +11,7 @@ Hashes only screen and route. Repeats are decided on the bytes themselves, so th
 """
 
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,14 @@ _TRIGGER = np.dtype([("tag", np.uint32), ("weight", np.uint16)])
 _VERDICT = np.dtype(np.uint8)
 _UNIQUE, _SHARED, _HOT = range(3)
 
+_TEXT_PER_PARCEL = 4 << 10
+_MIN_BLOCK_BYTES, _MAX_BLOCK_BYTES = 4 << 20, 128 << 20
 _CONTEXTS_PER_SORT = 1 << 13
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, hot_trigger: int = 5_000
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int | None = None, hot_trigger: int = 5_000
 ) -> DataFrame:
     """Remove every byte that lies in a string of `min_bytes` bytes that a document with a smaller id has too.
 
@@ -46,9 +49,8 @@ def remove_repeated_passages(
     Matches never cross documents and are judged on the input, not on what is left of it.
 
     The other arguments only divide the work. The suffixes of a trigger that occurs over `hot_trigger` times are
-    spread over all parts by their own bytes. A task handles about `block_bytes` of text at a time, and sends one
-    parcel to each part. To keep parcels worth their overhead, raise it beyond a terabyte of text, to about 15 times
-    the square root of the corpus's bytes.
+    spread over all parts by their own bytes. A task handles about `block_bytes` of text at a time. By default
+    that grows with the corpus, from 4 MB to at most 128 MB; name a lower value if Python workers lack the memory.
 
     A null text is empty. Repeats within one document stay. Rows that share an id do not remove from each other,
     and each gets its own result. Rows without an id are left out, other columns are ignored, and no rows give no rows.
@@ -57,6 +59,7 @@ def remove_repeated_passages(
     parser = Parser(min_bytes)
     texts = identified(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     size = texts.agg(F.zeroifnull(F.sum(F.length("text").cast("bigint") + ROW_BYTES))).first()[0]
+    block_bytes = block_bytes or block_bytes_for(size)
     parts = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     # One plan uses this grouping three times, so Spark shuffles the texts once and reads that shuffle again.
     blocks = _in_blocks(texts, parts).groupBy("block")
@@ -86,6 +89,15 @@ def remove_repeated_passages(
     return blocks.cogroup(replies.groupBy("address")).applyInArrow(remove, _RESULT)
 
 
+def block_bytes_for(corpus_bytes: int) -> int:
+    """The default size of a block.
+
+    Every block sends a parcel to every part, and there are as many parts as blocks. With blocks of one size the
+    parcels would grow with the square of the corpus, so blocks grow with its square root as far as memory allows.
+    """
+    return min(max(isqrt(corpus_bytes * _TEXT_PER_PARCEL), _MIN_BLOCK_BYTES), _MAX_BLOCK_BYTES)
+
+
 def _in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
     """Add each row's `block`, by its id. Rows that share an id are spread over all blocks."""
 

@@ -5,6 +5,7 @@ class only needs enough links to hold it together. So candidates are verified in
 
 1. Every member of a bucket is compared with its leader. That joins up a group of copies, however large.
 2. Where a bucket still has members of different classes, these are compared with each other, so no link is lost.
+   A bound first takes out those that have too much text of their own to match any other.
 
 Both steps work on tiles: groups of texts of bounded size, in which each probe is compared with the targets
 of other classes. A tile returns only one link for each class that it merges into another.
@@ -22,13 +23,13 @@ from xxhash import xxh3_128_digest
 from tillroll.llm.arrays import ROW_BYTES, text_runs
 from tillroll.llm.columns import identified, text_of
 from tillroll.llm.components import component_roots
-from tillroll.llm.prob_minhash import Bag, band_keys, shingle_bags, signatures, similarities
+from tillroll.llm.overlap_bound import within_reach
+from tillroll.llm.prob_minhash import RUN_BYTES, Bag, band_keys, shingle_bags, signatures, similarities
 from tillroll.llm.shared_ids import SharedIds
 from tillroll.operators.joins import lookup_join, salted_join
 from tillroll.shipping import ship_library
 from tillroll.workspace import pin
 
-_RUN_BYTES = 1 << 20
 _BAGS_IN_CACHE = 32
 _ROUNDING = 1e-9
 
@@ -73,6 +74,7 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     followers = members.where(F.col("doc_id") != F.col("leader"))
     around_leaders = classes_from(_leader_tiles(followers, likeness.tile_bytes))
     followers = _merged(followers.withColumn("class_id", F.col("doc_id")), around_leaders)
+    followers = within_reach(followers, candidates, likeness.shingle_words, likeness.threshold - _ROUNDING)
     among_followers = classes_from(_follower_tiles(followers, likeness.tile_bytes))
     classes = _merged(_merged(sketches.select("doc_id", "class_id"), around_leaders), among_followers)
     return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
@@ -82,7 +84,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each text's size, a fingerprint of its weighted shingles, and the key of each band."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[run] for batch in batches for run in text_runs(batch["text"], _RUN_BYTES)):
+        for rows in (batch[run] for batch in batches for run in text_runs(batch["text"], RUN_BYTES)):
             bags = shingle_bags(rows["text"], likeness.shingle_words)
             few_at_a_time = (bags[at : at + _BAGS_IN_CACHE] for at in range(0, len(bags), _BAGS_IN_CACHE))
             signed = [signatures(few, likeness.bands * likeness.band_registers) for few in few_at_a_time]

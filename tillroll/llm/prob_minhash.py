@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.arrays import GOLDEN, bounds_of, mix
 
+# How much text to cut into shingles at a time.
+RUN_BYTES = 1 << 20
+
 
 class Bag(NamedTuple):
     """The hashes of a text's distinct shingles in ascending order, and how often each occurs."""

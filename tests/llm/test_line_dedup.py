@@ -26,6 +26,13 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
     assert_extras_kept(result, "n_lines")
 
 
+def test_lists_of_boilerplate_of_any_length_are_searched(spark):
+    pages = [(lines, page) for lines in (1, 2, 3, 7, 8, 9, 60_000) for page in range(3)]
+    texts = ["\n".join([*map(str, range(lines)), "", f"own {page}"]) for lines, page in pages]
+    result = drop_boilerplate_lines(documents(spark, texts, [str(lines) for lines, _ in pages]), F.col("source"))
+    assert texts_of(result) == [f"\nown {page}" for _, page in pages]
+
+
 def test_hosts_come_from_urls(spark):
     urls = ["https://WWW.Example.com:8080/a?b", "http://blog.example.com#top", "not a url", None]
     hosts = frame(spark, "url string", [(url,) for url in urls]).select(host_of("url"))

@@ -47,7 +47,7 @@ def drop_boilerplate_lines(
         lookup_join(recurring, totals, ["site"])
         .where(F.col("pages") / F.col("site_pages") > max_share)
         .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )
 
     lines = F.when(F.col("row.text") != "", F.split(text_of("row.text"), "\n")).otherwise(F.array())
@@ -71,5 +71,17 @@ def _key(line: Column) -> Column:
 
 def _sift(lines: Column) -> Column:
     """The number of lines, and those that are not in the row's `boilerplate`."""
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("boilerplate", _key(line)), F.lit(False)))
+    sifted = F.filter(lines, lambda line: ~let(_key(line), _is_boilerplate))
+    kept = F.when(F.col("boilerplate").isNull(), lines).otherwise(sifted)
     return F.struct(F.size(lines).cast("bigint").alias("n_lines"), kept.alias("kept"))
+
+
+def _is_boilerplate(key: Column) -> Column:
+    """A binary search of the row's sorted `boilerplate`. Scanning it would be quadratic in the lines of long pages."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get("boilerplate", further) <= key, further).otherwise(at)
+
+    bits = F.sequence(F.ceil(F.log2(F.size("boilerplate"))).cast("int"), F.lit(0))
+    return F.get("boilerplate", F.aggregate(bits, F.lit(0), advance)).eqNullSafe(key)

@@ -52,7 +52,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates.
 
-    Null and blank texts are one class. A repeated row stays once, and a row without an id goes.
+    Null and blank texts are one class. A repeated row stays once, and a row without an id always stays.
     """
     _limit_batches(spark)
     return only_kept(docs, mark_near_duplicates(docs))
@@ -61,7 +61,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until each source has its weight. A repeat keeps its `doc_id`.
 
-    Null is a source, the last in order. Rows without a word or an id go, and each repeated row is a document.
+    Null is a source, the last in order. Rows without a word go. Any other is a document, even if repeated or
+    without an id.
     """
     return apply_mix(docs, recipe.mix_plan(docs))
 

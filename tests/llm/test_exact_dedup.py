@@ -3,8 +3,8 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of
-from tests.llm.corpus import LONG_TEXT, assert_extras_kept, documents, with_odd_ids
+from tests.builders import frame, rows_of
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, assert_extras_kept, documents, with_odd_ids
 from tests.warehouse import assert_matches_sql
 from tillroll.llm import queries
 from tillroll.llm.bloom import possibly_repeated
@@ -36,7 +36,14 @@ def test_the_filter_holds_every_repeat_and_few_others(spark):
     assert len(repeated) > 300 and repeated <= suspects and len(suspects - repeated) < 100
 
 
+def test_no_text_is_lost_for_sharing_an_id_or_having_none(spark):
+    rows = [(1, "a", "fr"), (1, "a", "de"), (1, "b", None), (2, "b", None), (None, "c", None)]
+    docs = frame(spark, DOCUMENTS, rows)
+    kept = only_kept(docs, mark_exact_duplicates(docs)).drop("source")
+    assert rows_of(kept) == [(None, "c", None), (1, "a", "de"), (1, "b", None)]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     marks = mark_exact_duplicates(with_odd_ids(spark, "x")).drop("text_sha256")
-    assert rows_of(marks) == [(7, 7, 3, True), (7, 7, 3, True), (9, 7, 3, False)]
+    assert rows_of(marks) == [(None, 7, 4, False), (7, 7, 4, True), (7, 7, 4, True), (9, 7, 4, False)]
     assert mark_exact_duplicates(documents(spark, [])).count() == 0

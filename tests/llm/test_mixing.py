@@ -4,8 +4,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.builders import rows_of
-from tests.llm.corpus import LONG_TEXT, assert_extras_kept, documents, with_odd_ids
+from tests.builders import frame, rows_of
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, assert_extras_kept, documents, with_odd_ids
 from tillroll.llm import queries, recipe
 from tillroll.llm.mixing import apply_mix, plan_mix, weights_by_name
 from tillroll.llm.subset_sum import fit_budget, nearest_total
@@ -85,9 +85,16 @@ def test_a_huge_budget_is_met_exactly_with_an_even_share_of_each_size():
     assert sizes @ quotas == budget and np.allclose(quotas / counts, 1 / 3, atol=0.001)
 
 
+def test_rows_that_share_an_id_or_have_none_are_each_taken_as_planned(spark):
+    rows = [(doc_id, text, None, source) for doc_id in (None, 0) for text in ("a", "b") for source in ("in", "out")]
+    docs = frame(spark, DOCUMENTS, rows)
+    mixed = apply_mix(docs, plan_mix(docs, weights_by_name({"in": 1}), 1, 2))
+    assert Counter(rows_of(mixed)) == {row: 2 for row in rows if row[3] == "in"}
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = with_odd_ids(spark, "a b")
     plan = plan_mix(docs, weights_by_name({None: 1}), 2, 2)
-    assert rows_of(plan.select("doc_id", "taken")) == [(7, 4), (7, 4), (9, 4)]
-    assert apply_mix(docs, plan).count() == 6
+    assert rows_of(plan.select("doc_id", "taken")) == [(None, 4), (7, 4), (7, 4), (9, 4)]
+    assert apply_mix(docs, plan).count() == 8
     assert recipe.mix_plan(documents(spark, [])).collect() == []

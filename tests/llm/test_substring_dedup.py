@@ -40,7 +40,8 @@ def patchwork(seed, count):
 
 
 def results_of(result):
-    return [(row.n_bytes, list(map(tuple, row.spans)), bytes(row.remaining)) for row in sorted(result.collect())]
+    rows = sorted(result.collect(), key=lambda row: (row.doc_id is not None, row))
+    return [(row.n_bytes, list(map(tuple, row.spans)), bytes(row.remaining)) for row in rows]
 
 
 def test_the_sample_agrees_with_brute_force(spark, sample, sample_documents):
@@ -103,5 +104,6 @@ def test_odd_ids_and_no_rows(spark):
     text = "x" * 60
     extremes = frame(spark, DOCUMENTS, [(2**63 - 1, text, None, None), (-(2**63), "y" * 60, None, None)])
     result = remove_repeated_passages(with_odd_ids(spark, text).union(extremes))
-    assert [spans for _, spans, _ in results_of(result)] == [[], [], [], [(0, 60)], [(0, 60)]]
+    assert [spans for _, spans, _ in results_of(result)] == [[], [], [], [], [(0, 60)], [(0, 60)]]
+    assert results_of(result)[0] == (60, [], text.encode())
     assert remove_repeated_passages(documents(spark, [])).collect() == []

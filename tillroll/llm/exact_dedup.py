@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom import possibly_repeated
-from tillroll.llm.columns import WHITE_SPACE, identified, text_of
+from tillroll.llm.columns import WHITE_SPACE, text_of
 from tillroll.operators.joins import salted_join
 from tillroll.workspace import pin
 
@@ -20,17 +20,16 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_bytes: int = 64 << 20) ->
     grouped, by their whole digest; the others pass straight through.
 
     Null, empty and blank texts are equal. Rows that repeat an id and its text each count in `group_size`
-    and share their verdict. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    and share their verdict. A null id comes after all others. Other columns are ignored, and no rows give no rows.
     """
     digest = F.unhex(F.sha2(F.regexp_replace(text_of(), f"[{WHITE_SPACE}]+", ""), 256))
-    digests = identified(docs, digest.alias("digest"), F.length(text_of()).alias("length"))
+    digests = docs.select(F.col("doc_id").cast("bigint"), digest.alias("digest"), F.length(text_of()).alias("length"))
     digests = pin(digests).withColumn("hash", F.xxhash64("digest"))
 
     screened = pin(digests.withColumn("suspect", possibly_repeated(digests, "hash", max_filter_bytes)).drop("hash"))
     suspects = screened.where("suspect")
-    groups = suspects.groupBy("digest").agg(
-        F.min(F.struct(-F.col("length"), "doc_id"))["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
-    )
+    best = F.min(F.struct(-F.col("length"), F.isnull("doc_id"), "doc_id"))
+    groups = suspects.groupBy("digest").agg(best["doc_id"].alias("keep_id"), F.count("*").alias("group_size"))
     alone = screened.where(~F.col("suspect")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     return (
         salted_join(suspects, groups, ["digest"])
@@ -39,7 +38,7 @@ def mark_exact_duplicates(docs: DataFrame, max_filter_bytes: int = 64 << 20) ->
             "doc_id",
             "keep_id",
             "group_size",
-            (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            F.equal_null("doc_id", "keep_id").alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
     )

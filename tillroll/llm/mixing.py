@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import WORD, identified, row_columns, text_of, whole_row
+from tillroll.llm.columns import WORD, row_columns, text_of, whole_row
 from tillroll.llm.numbering import with_turns
-from tillroll.llm.shared_ids import SharedIds
+from tillroll.llm.shared_ids import SharedIds, one_row_per
 from tillroll.llm.subset_sum import fit_budget
 from tillroll.operators.ranking import PLACE, with_places
 from tillroll.shipping import ship_library
@@ -42,15 +42,16 @@ def plan_mix(
     rest its documents are counted by size, `fit_budget` says how many of each size fit, and `seed` says which.
     A task sees a source only as those counts, however many documents it has.
 
-    Returns, for every row, `doc_id`, `size`, `source_size`, `target`, `taken` (size times copies), `copies` and
-    `source`. A null source is a source of its own. Null and empty texts have size 0 and are not taken. Each
-    repeated row is a document. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    Returns, for every row, `doc_id`, `size`, `source_size`, `target`, `taken` (size times copies), `copies`,
+    `source`, and the `fingerprint` by which `apply_mix` tells rows of one id apart. A null source is a source of its
+    own. Null and empty texts have size 0 and are not taken. Every row is a document, also one that is repeated or
+    has no id. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     size = F.regexp_count(text_of(), F.lit(WORD)) if size is None else F.greatest(size, F.lit(0))
     # Wrapped in a struct, a null source joins like any other.
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-    sized = pin(identified(docs, origin, size.cast("bigint").alias("size")))
+    sized = pin(docs.select(F.col("doc_id").cast("bigint"), _fingerprint(), origin, size.cast("bigint").alias("size")))
     histogram = pin(sized.groupBy("origin", "size").agg(F.count("*").alias("documents")))
 
     def fit_source(rows: pa.Table) -> pa.Table:
@@ -59,7 +60,7 @@ def plan_mix(
     targeted = histogram.join(_targets(histogram, weight, share, max_epochs), "origin")
     quotas = targeted.groupBy("origin").applyInArrow(fit_source, _QUOTAS)
     copies = F.col("epochs") + (F.col("turn") < F.col("quota")).cast("bigint")
-    return with_turns(sized, ["origin", "size"], ["doc_id"], seed, quotas).select(
+    return with_turns(sized, ["origin", "size"], ["doc_id", "fingerprint"], seed, quotas).select(
         "doc_id",
         "size",
         "source_size",
@@ -67,18 +68,25 @@ def plan_mix(
         (F.col("size") * copies).alias("taken"),
         copies.alias("copies"),
         "origin.source",
+        "fingerprint",
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, each as often as `plan` takes it.
 
-    Rows that share an id cannot be told apart, so one of them stands for the copies of all.
+    Of rows with the same id, source and text, one stands for the copies of all.
     """
-    wanted = plan.groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies")).where(F.col("copies") > 0)
-    one_per_id = SharedIds(docs).treat(identified(docs, whole_row()), lambda rows: rows.dropDuplicates(["doc_id"]))
-    rows = one_per_id.join(wanted.hint("merge"), "doc_id")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*row_columns(docs.columns))
+    # Rows without an id join as id 0. Their fingerprints keep them apart from that document.
+    doc_id, keys = F.zeroifnull(F.col("doc_id").cast("bigint")).alias("doc_id"), ["doc_id", "fingerprint"]
+    wanted = plan.where(F.col("copies") > 0).groupBy(doc_id, "fingerprint").agg(F.sum("copies").alias("copies"))
+    rows = docs.select(doc_id, _fingerprint(), whole_row())
+    taken = SharedIds(rows).treat(rows, lambda shared: one_row_per(shared, *keys)).join(wanted.hint("merge"), keys)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(*row_columns(docs.columns))
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64("doc_id", "source", text_of()).alias("fingerprint")
 
 
 def _targets(histogram: DataFrame, weight: Column, share: float, max_epochs: int) -> DataFrame:

@@ -57,8 +57,8 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     of white space do not matter.
 
     A text shorter than a shingle matches only the same words, and null, empty and blank texts form one class.
-    A repeated row is searched for and compared once, and each repeat gets its verdict. Rows without an id are left
-    out, other columns are ignored, and no rows give no rows.
+    A repeated row is searched for and compared once, and each repeat gets its verdict. No link can name a row
+    without an id, so it has a null class and is kept. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     texts, shared_ids = identified(docs, text_of().alias("text")), SharedIds(docs)
@@ -77,7 +77,9 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     followers = within_reach(followers, candidates, likeness.shingle_words, likeness.threshold - _ROUNDING)
     among_followers = classes_from(_follower_tiles(followers, likeness.tile_bytes))
     classes = _merged(_merged(sketches.select("doc_id", "class_id"), around_leaders), among_followers)
-    return classes.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    without_id = docs.select(F.col("doc_id").cast("bigint")).where(F.isnull("doc_id"))
+    classes = classes.unionByName(without_id, allowMissingColumns=True)
+    return classes.select("doc_id", "class_id", F.equal_null("doc_id", "class_id").alias("kept"))
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:

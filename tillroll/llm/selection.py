@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import identified, row_columns, whole_row
+from tillroll.llm.columns import row_columns, whole_row
+from tillroll.llm.shared_ids import one_row_per
 from tillroll.operators.joins import lookup_join
 from tillroll.workspace import pin
 
 
 def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose verdict is `kept`. Of rows that share an id, one stays.
+    """The rows of `docs`, with all their columns, whose verdict is `kept`.
 
-    `verdicts` has a row for each row of `docs` with an id. Only the exceptions are looked up, since most are kept.
+    `verdicts` has a row for each row of `docs`. Only the exceptions are looked up, since most are kept.
+    If any of the rows that share an id is kept, each of their different texts stays once. No verdict can
+    name a row without an id, so such a row stays.
     """
     per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = pin(per_id.where(~F.col("kept") | (F.col("rows") > 1)))
-    rows = identified(docs, whole_row())
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_row())
     single = lookup_join(rows, exceptions.select("doc_id"), ["doc_id"], "anti")
     repeated = lookup_join(rows, exceptions.where("kept").select("doc_id"), ["doc_id"], "semi")
-    return single.union(repeated.dropDuplicates(["doc_id"])).select(*row_columns(docs.columns))
+    distinct = one_row_per(repeated, "doc_id", F.sha2("row.text", 256)).select("doc_id", "row")
+    return single.union(distinct).select(*row_columns(docs.columns))

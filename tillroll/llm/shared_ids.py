@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import identified
@@ -23,3 +23,8 @@ class SharedIds:
             return rows
         changed = change(lookup_join(rows, self._ids, ["doc_id"], "semi"))
         return lookup_join(rows, self._ids, ["doc_id"], "anti").unionByName(changed)
+
+
+def one_row_per(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """The `keys` with one `row` for each: the one that sorts first as text, so that a rerun picks the same."""
+    return rows.groupBy(*keys).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import parcels
 from tillroll.llm.arrays import ROW_BYTES, bounds_of, cut_bytes, flat_bytes
-from tillroll.llm.columns import identified
 from tillroll.llm.prefix_free import Parser, distinct_rows, hash_strings
 from tillroll.llm.shared_ids import SharedIds
 from tillroll.shipping import ship_library
@@ -53,16 +52,19 @@ def remove_repeated_passages(
     that grows with the corpus, from 4 MB to at most 128 MB; name a lower value if Python workers lack the memory.
 
     A null text is empty. Repeats within one document stay. Rows that share an id do not remove from each other,
-    and each gets its own result. Rows without an id are left out, other columns are ignored, and no rows give no rows.
+    and each gets its own result. A row without an id is neither before nor after any other, so it stays whole and
+    removes nothing. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     parser = Parser(min_bytes)
-    texts = identified(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    size = texts.agg(F.zeroifnull(F.sum(F.length("text").cast("bigint") + ROW_BYTES))).first()[0]
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
+    n_bytes, has_id = F.length("text").cast("bigint"), F.col("doc_id").isNotNull()
+    size, without_id = texts.agg(F.zeroifnull(F.sum(n_bytes + ROW_BYTES)), F.count_if(~has_id)).first()
     block_bytes = block_bytes or block_bytes_for(size)
     parts = max(size // block_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
     # One plan uses this grouping three times, so Spark shuffles the texts once and reads that shuffle again.
-    blocks = _in_blocks(texts, parts).groupBy("block")
+    blocks = _in_blocks(texts.where(has_id), parts).groupBy("block")
 
     def send_triggers(rows: pa.Table) -> pa.Table:
         return _Block(parser, rows, parts).trigger_parcels()
@@ -86,7 +88,8 @@ def remove_repeated_passages(
     contexts = blocks.cogroup(verdicts.groupBy("address")).applyInArrow(send_phrases, parcels.PARCELS)
     matches = contexts.groupBy("address").applyInArrow(compare, parcels.PARCELS)
     replies = verdicts.withColumn("is_verdict", F.lit(True)).union(matches.withColumn("is_verdict", F.lit(False)))
-    return blocks.cogroup(replies.groupBy("address")).applyInArrow(remove, _RESULT)
+    results = blocks.cogroup(replies.groupBy("address")).applyInArrow(remove, _RESULT)
+    return results.union(texts.where(~has_id).select("doc_id", n_bytes, F.array(), "text")) if without_id else results
 
 
 def block_bytes_for(corpus_bytes: int) -> int:

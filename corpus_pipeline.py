@@ -26,6 +26,8 @@ from tillroll.session import build_session
 from tillroll.sources.tables import write_table
 from tillroll.workspace import fresh_folder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not recognised as any of the languages that the corpus has labels for.
@@ -77,8 +79,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, for the rest of the session. Both sides hold several copies of a batch."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    """Send texts to Python 8 MB at a time, since both sides hold several copies of a batch. `run` undoes this."""
+    spark.conf.set(_BATCH_BYTES, "8m")
 
 
 STAGES = [
@@ -93,9 +95,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`. Each writes to a new folder under `output`."""
     output = output or fresh_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    docs, batch_bytes = read_corpus_table(spark, sf_dir, "documents"), spark.conf.get(_BATCH_BYTES)
+    try:
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+    finally:
+        spark.conf.set(_BATCH_BYTES, batch_bytes)
     return docs
 
 

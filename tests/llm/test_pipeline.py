@@ -41,8 +41,10 @@ def test_every_stage_takes_effect(spark, sample_documents, tmp_path):
     assert Counter(row["doc_id"] for row in packed.to_pylist() if row["piece"] == 0) == copies
 
 
-def test_no_documents_give_no_sequences(spark, tmp_path):
+def test_no_documents_give_no_sequences_and_the_session_keeps_its_settings(spark, tmp_path, configure):
+    configure(setting := "spark.sql.execution.arrow.maxBytesPerBatch", "32m")
     assert [len(table) for table in run_on(spark, tmp_path, [])] == [0] * 5
+    assert spark.conf.get(setting) == "32m"
 
 
 def test_without_any_label_no_language_is_rejected(spark):

@@ -144,29 +144,21 @@ def _leader_tiles(followers: DataFrame, tile_bytes: int) -> DataFrame:
 def _follower_tiles(followers: DataFrame, tile_bytes: int) -> DataFrame:
     """Tiles in which any two followers of a bucket meet, unless they are known to be of one class.
 
-    A class that would fill a tile is a part of its bucket, and need not meet itself; smaller classes are pooled in
-    the part null. Parts are cut into chunks, and a tile is two chunks. Buckets with the same followers are done once.
+    The buckets of one leader hold much the same texts, so they are done as one. A class that would fill a tile is
+    a part of its bucket, and need not meet itself; smaller classes are pooled in the part null. Parts are cut into
+    chunks, and a tile is two chunks.
     """
-    sums = [F.sum("size").alias("size"), F.bit_xor("roster").alias("roster")]
-    seated = followers.select("bucket", "doc_id", "class_id", "size").distinct()
-    classes = seated.withColumn("roster", F.xxhash64("doc_id", "size")).groupBy("bucket", "class_id").agg(*sums)
+    seated = pin(followers.select(F.col("leader").alias("bucket"), "doc_id", "class_id", "size").distinct())
+    classes = seated.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
     own_part = F.when(F.col("size") > tile_bytes, F.col("class_id")).alias("part")
-    parts = classes.groupBy("bucket", own_part).agg(*sums, F.count("*").alias("classes"))
-    layout = F.collect_list(F.struct("part", F.ceil(F.col("size") / tile_bytes).alias("chunks"))).alias("parts")
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(layout, F.bit_xor("roster").alias("roster"), F.sum("classes").alias("classes"))
-        .where(F.col("classes") > 1)
-        .groupBy("roster")
-        .agg(F.min(F.struct("bucket", "parts")).alias("first"))
-        .select("first.*")
-    )
+    parts = classes.groupBy("bucket", own_part).agg(F.ceil(F.sum("size") / tile_bytes).alias("chunks"))
+    layouts = parts.groupBy("bucket").agg(F.collect_list(F.struct("part", "chunks")).alias("parts"))
 
     part = F.when(F.array_contains(F.col("parts.part"), F.col("class_id")), F.col("class_id"))
     chunks = F.filter("parts", lambda other: other["part"].eqNullSafe(part))[0]["chunks"]
     own, other = F.col("own"), F.struct("part", "chunk")
     return (
-        lookup_join(followers, mixed, ["bucket"])
+        lookup_join(seated, layouts, ["bucket"])
         .withColumn("own", F.struct(part.alias("part"), _chunk(chunks).alias("chunk")))
         .select("bucket", "doc_id", "class_id", "own", F.inline("parts"))
         .where(F.col("part").isNull() | ~F.col("part").eqNullSafe(own["part"]))

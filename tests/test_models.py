@@ -1,6 +1,7 @@
 """The models by the laws they must keep, and by their accuracy on rows they did not learn from."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import islice, product
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, listed, rows_of, sale, sales_of
+from tests.builders import frame, listed, plan_of, rows_of, sale, sales_of
 from tests.warehouse import fetch
 from tillroll.models.clustering import with_clusters
 from tillroll.models.day_forecast import forecast_day_profit
@@ -240,6 +241,14 @@ class TestRecommendations:
         advice = rows_of(recommend_items(sales_of(spark, *rows), k=2))
         assert [row[:3] for row in advice] == [(1, 1, -1), (2, 1, 1), (2, 2, 10)]
 
+    def test_the_ranges_of_the_stores_are_never_broadcast(self, spark):
+        stores, items = range(30), range(200)
+        rows = [sale(store=store, item=item, quantity=1) for store, item in product(stores, items) if item != store]
+        advice = recommend_items(sales_of(spark, *rows), peer_groups=2)
+        assert [row[:3] for row in rows_of(advice)] == [(store, 1, store) for store in stores]
+        broadcast_rows = re.findall(r"BroadcastQueryStage.*rowCount=([\d.E+]+)", plan_of(advice))
+        assert max(map(float, broadcast_rows)) <= len(stores)
+
     def test_stores_go_on_to_sell_what_is_recommended(self, sales):
         def pairs(rows):
             return {tuple(row) for row in rows.select(STORE, ITEM).dropna().distinct().collect()}
